@@ -39,7 +39,7 @@ def _norm(v):
     if isinstance(v, dict):
         return ("map", tuple(sorted((_norm(k), _norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
