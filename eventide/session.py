@@ -74,3 +74,18 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+def ship_python_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions handed to ``mapInPandas``, ``applyInPandas`` and the stateful
+    streaming operators are pickled; by value, workers need not have the
+    package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    cloudpickle.register_pickle_by_value(package)
