@@ -84,3 +84,54 @@ def keyed_json(df: DataFrame, key_cols: list[str]) -> DataFrame:
     """
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
     return df.select(key.alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
+    jvm, p, fs = _fs(spark, batch_dir)
+    if not fs.exists(p):
+        return None
+    done = sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    return f"{batch_dir}/{done[0]}" if done else None
+
+
+def write_batch_output(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
+                       partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows so that a replayed batch is never counted twice.
+
+    Each attempt writes a new folder under ``root/batch=<id>``; an attempt
+    is complete once Spark has written its ``_SUCCESS`` marker. A replay of
+    a batch that already has a complete attempt writes nothing; readers take
+    exactly one complete attempt per batch, so crashed attempts are ignored
+    without being deleted.
+    """
+    batch_dir = f"{root.rstrip('/')}/batch={batch_id:012d}"
+    spark = df.sparkSession
+    if _complete_attempt(spark, batch_dir) is not None:
+        return
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(f"{batch_dir}/attempt-{uuid.uuid4().hex}")
+
+
+def read_batch_outputs(spark: SparkSession, root: str, schema, fmt: str = "parquet") -> DataFrame:
+    """All committed micro-batch outputs under ``root``, one attempt per batch."""
+    jvm, p, fs = _fs(spark, root)
+    paths = []
+    if fs.exists(p):
+        for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                attempt = _complete_attempt(spark, f"{root.rstrip('/')}/{name}")
+                if attempt:
+                    paths.append(attempt)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(paths)

@@ -33,10 +33,14 @@ def body_value(body, key: str):
     return F.nullif(F.regexp_extract(body, pattern, 1), F.lit(""))
 
 
-def parse_lines(lines: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """One span row per distinct ``line_id``; unusable lines get status 'bad'."""
+def parse_lines(lines: DataFrame, offset: str = LOCAL_OFFSET, dedupe: bool = True) -> DataFrame:
+    """One span row per distinct ``line_id``; unusable lines get status 'bad'.
+
+    ``dedupe=False`` keeps redelivered copies, for consumers that are not
+    changed by them.
+    """
     parts = F.split(F.col("line"), ",", 4)
-    d = lines.dropDuplicates(["line_id"]).withColumn("_p", parts)
+    d = (lines.dropDuplicates(["line_id"]) if dedupe else lines).withColumn("_p", parts)
     body = F.when(F.size("_p") == 4, F.col("_p")[3])
     time_text = F.when(F.size("_p") >= 2, F.col("_p")[1])
     d = d.select("line_id", parse_local_time(time_text, offset).alias("log_time"),
