@@ -10,6 +10,7 @@ of old versions is left to the storage's own life-cycle rules.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,8 +122,12 @@ def write_batch_output(df: DataFrame, root: str, batch_id: int, fmt: str = "parq
     writer.save(f"{batch_dir}/attempt-{uuid.uuid4().hex}")
 
 
-def read_batch_outputs(spark: SparkSession, root: str, schema, fmt: str = "parquet") -> DataFrame:
-    """All committed micro-batch outputs under ``root``, one attempt per batch."""
+def read_batch_outputs(spark: SparkSession, root: str, schema, fmt: str = "parquet",
+                       partitioned: bool = False) -> DataFrame:
+    """All committed micro-batch outputs under ``root``, one attempt per batch.
+
+    ``partitioned`` says the batches were written with ``partition_by``.
+    """
     jvm, p, fs = _fs(spark, root)
     paths = []
     if fs.exists(p):
@@ -134,4 +139,9 @@ def read_batch_outputs(spark: SparkSession, root: str, schema, fmt: str = "parqu
                     paths.append(attempt)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load(paths)
+    if not partitioned:
+        return spark.read.format(fmt).schema(schema).load(paths)
+    # Partition folders sit below each attempt, so each attempt is its own base path.
+    parts = [spark.read.format(fmt).schema(schema).option("basePath", path).load(path)
+             for path in paths]
+    return functools.reduce(DataFrame.unionByName, parts)

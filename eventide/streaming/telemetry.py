@@ -28,7 +28,8 @@ def telemetry_ingest_stream(spark: SparkSession, landing: str, out_root: str, ch
     """Parse each micro-batch of lines and append its points, rejects and counts.
 
     A redelivered line is dropped by a ``line_id`` de-duplication kept in the
-    stream's state, so replays add no rows.
+    stream's state, so replays add no rows. That state holds one entry per
+    line ever seen; on a cluster it belongs in the RocksDB state store.
     """
     readings = parse_readings(landing_stream(spark, landing, LINE_SCHEMA,
                                              files_per_batch=files_per_batch))
@@ -54,7 +55,8 @@ def telemetry_ingest_stream(spark: SparkSession, landing: str, out_root: str, ch
 def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     """Stored points and quarantined rows, in the batch result's columns."""
     stored = sinks.read_batch_outputs(spark, f"{out_root}/points",
-                                      T.StructType([*POINT_SCHEMA.fields, T.StructField("day", T.DateType())]))
+                                      T.StructType([*POINT_SCHEMA.fields, T.StructField("day", T.DateType())]),
+                                      partitioned=True)
     rejected = sinks.read_batch_outputs(spark, f"{out_root}/quarantine", POINT_SCHEMA)
     return stored.select(*POINT_COLUMNS).unionByName(rejected.select(*POINT_COLUMNS))
 
