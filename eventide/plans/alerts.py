@@ -43,9 +43,13 @@ def alarm_clear_or_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_clear_or_timeout(read_table(spark, data_dir, "alarm_events"))
 
 
-def decode_netsec(messages: DataFrame) -> DataFrame:
-    """Sensor messages with an object ``payload``, once per offset, as typed rows."""
-    parsed = (messages.dropDuplicates(["msg_offset"])
+def decode_netsec(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Sensor messages with an object ``payload``, once per offset, as typed rows.
+
+    ``dedupe=False`` keeps redelivered copies, for streams that drop them in
+    their own bounded state.
+    """
+    parsed = ((messages.dropDuplicates(["msg_offset"]) if dedupe else messages)
               .withColumn("_m", F.from_json("value", NETSEC_SCHEMA)))
     return (parsed.where(F.col("_m.payload").isNotNull())
             .select("msg_offset", F.col("_m.sensor").alias("sensor"),

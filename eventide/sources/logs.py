@@ -25,15 +25,18 @@ DECODED_COLUMNS = ["msg_offset", "recv_time", "status", "level", "source", "tag"
                    "event_time", "content", "raw"]
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
+def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decode ``(msg_offset, recv_time, value)`` rows, once per offset.
 
+    ``dedupe=False`` keeps redelivered copies, for streams that drop them in
+    their own bounded state.
+
     ``status`` is 'ok' for a JSON object with string ``level``, ``source`` and
     ``tag``, an object ``content`` of strings and an ISO-8601 ``dateTime`` with
     an offset; otherwise 'bad', with the decoded columns null and the original
     text in ``raw``.
     """
-    once = raw.dropDuplicates(["msg_offset"])
+    once = raw.dropDuplicates(["msg_offset"]) if dedupe else raw
     parsed = once.withColumn("_m", F.from_json("value", LOG_VALUE_SCHEMA,
                                                {"mode": "PERMISSIVE"}))
     event_time = parse_iso_instant(F.col("_m.dateTime"))
@@ -57,9 +60,9 @@ def decode_messages(raw: DataFrame) -> DataFrame:
         F.when(~F.col("_ok"), F.col("value")).alias("raw"))
 
 
-def ok_logs(raw: DataFrame) -> DataFrame:
+def ok_logs(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """The well-formed decoded logs."""
-    return decode_messages(raw).where(F.col("status") == "ok").drop("status", "raw")
+    return decode_messages(raw, dedupe).where(F.col("status") == "ok").drop("status", "raw")
 
 
 def field(name: str):
