@@ -93,6 +93,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     jvm, p, fs = _fs(spark, batch_dir)
     if not fs.exists(p):
