@@ -67,7 +67,7 @@ def period_rollup(minutes: DataFrame, max_period: int = MAX_PERIOD_SECONDS) -> D
     ``max_period / 60`` per period, and the copies are summed per end.
     """
     per_period = minutes.select("rule_id", "dims", "minute", "rt", "count", "success_count",
-                                F.explode("periods").alias("period"))
+                                F.explode(F.array_distinct("periods")).alias("period"))
     reach = F.floor(F.least(F.col("period"), F.lit(max_period)) / 60).cast("int")
     spread = (per_period.where(reach >= 1)
               .withColumn("_k", F.explode(F.sequence(F.lit(1), reach)))
