@@ -96,3 +96,34 @@ def neighbour(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequenc
         raise ValueError("direction is 'previous' or 'next'")
     d = _join_on_key_bucket(d, across, keys)
     return d.withColumn(out, F.coalesce("_near", "_far")).drop("_bkt", "_near", "_far")
+
+
+def gap_sessions(df: DataFrame, keys: Sequence[str], bucket: Column, ts: str, gap, out: str) -> DataFrame:
+    """Add ``out``: the 1-based session number of each row within its key.
+
+    A session starts at a key's first row and at every row more than ``gap``
+    (in ``ts`` units) after the previous one. Rows are numbered inside each
+    (key, bucket) with one ordered window; a one-row-per-bucket summary then
+    says whether a bucket's first row starts a session and how many sessions
+    began in earlier buckets. Rows equal in ``ts`` always share a session.
+    """
+    d = df.withColumn("_bkt", bucket)
+    local_w = Window.partitionBy(*keys, "_bkt").orderBy(ts)
+    running_w = local_w.rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.lag(ts).over(local_w)
+    d = d.withColumn("_inner", F.when(prev.isNotNull() & (F.col(ts) - prev > gap), 1)
+                     .otherwise(0).cast("long"))
+    d = d.withColumn("_local", F.sum("_inner").over(running_w))
+    summary = d.groupBy(*keys, "_bkt").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                          F.sum("_inner").alias("_inner_n"))
+    bucket_w = Window.partitionBy(*keys).orderBy("_bkt")
+    before = bucket_w.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last").over(bucket_w)
+    opens = (F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), 1)
+             .otherwise(0).cast("long"))
+    summary = summary.withColumn("_opens", opens).withColumn("_n", F.col("_opens") + F.col("_inner_n"))
+    summary = summary.select(*keys, "_bkt", "_opens",
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior"))
+    d = _join_on_key_bucket(d, summary, keys)
+    return (d.withColumn(out, F.col("_prior") + F.col("_opens") + F.col("_local"))
+             .drop("_bkt", "_inner", "_local", "_opens", "_prior"))

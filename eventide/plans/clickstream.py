@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide import sinks
 from eventide.functions.time import floor_ts, seconds_to_ts
+from eventide.operators import ordered
 from eventide.operators.ranking import top_n, top_n_per_group
 from eventide.operators.windows import sliding_window
 from eventide.sources.tables import read_clickstream
@@ -95,22 +96,28 @@ def item_unique_viewers_approx(spark: SparkSession, data_dir: str,
             .agg(F.approx_count_distinct("user_id", relative_error).alias("viewers")))
 
 
-def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 30) -> DataFrame:
-    """Sessions per user, closed by more than ``gap_seconds`` of inactivity.
+def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 30,
+                  bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions per user: a new session starts after more than ``gap_seconds``
+    without events, so events exactly ``gap_seconds`` apart share one.
 
-    Spark's session windows merge sessions inside each task before the
-    shuffle, so a very active user arrives at the final merge as session
-    fragments, not as raw rows. Events exactly ``gap`` apart share a session,
-    because a session spans ``[first, last + gap)``.
+    Sessions are numbered over a user's distinct event seconds with the
+    bucketed gap-session operator, which splits each user by hour, so a user
+    holding a large share of the clickstream still spreads over many tasks
+    and no bucket holds more than an hour of seconds. Rows are then joined
+    to their session on (user, second) and summed with partial aggregation.
     """
-    clicks = read_clickstream(spark, data_dir).withColumn("event_time", seconds_to_ts("ts"))
-    sessions = (clicks.groupBy("user_id", F.session_window("event_time", f"{gap_seconds} seconds"))
-                .agg(F.min("event_time").alias("session_start"),
-                     F.max("event_time").alias("session_end"),
-                     F.count(F.lit(1)).alias("event_count"),
-                     F.count_distinct("item_id").alias("distinct_items")))
-    return sessions.select("user_id", "session_start", "session_end", "event_count",
-                           "distinct_items")
+    clicks = read_clickstream(spark, data_dir)
+    hour = F.floor(F.col("ts") / F.lit(bucket_seconds))
+    instants = clicks.select("user_id", "ts").distinct()
+    numbered = ordered.gap_sessions(instants, ["user_id"], hour, "ts", gap_seconds, "session_no")
+    sessions = clicks.join(numbered, on=["user_id", "ts"])
+    return (sessions.groupBy("user_id", "session_no")
+            .agg(seconds_to_ts(F.min("ts")).alias("session_start"),
+                 seconds_to_ts(F.max("ts")).alias("session_end"),
+                 F.count(F.lit(1)).alias("event_count"),
+                 F.count_distinct("item_id").alias("distinct_items"))
+            .drop("session_no"))
 
 
 def hourly_item_views_early(spark: SparkSession, data_dir: str, every: int = 11,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from eventide import sinks
 from eventide.functions.severity import band_severity
 from eventide.functions.time import floor_div, floor_ts, utc_day
-from eventide.operators.joins import bounded_broadcast
 from eventide.operators.sequences import count_windows, sliding_count_sums
 from eventide.operators.timeseries import downsample, export_batches, query_metric, series_rate
 from eventide.sources.sensors import POINT_COLUMNS, parse_readings, valid_points
@@ -103,13 +102,15 @@ def fan_integer_mean_every_3(spark: SparkSession, data_dir: str, n: int = 3) ->
 def fuselage_temp_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each fuselage temperature against its turbine's mean.
 
-    The per-turbine means form a table with one row per turbine; it is
-    broadcast once its size is checked, so a busy turbine is never gathered
-    into one task.
+    The per-turbine means form a table with one row per turbine, computed
+    with a partial aggregation. Adaptive execution measures it after its
+    stage and broadcasts it when it is small; otherwise its skew-join
+    splitting keeps a busy turbine's readings from landing in one task. The
+    readings are scanned once either way.
     """
     temps = _points(spark, data_dir).where(F.col("metric") == FUSELAGE)
     means = temps.groupBy("fan_number").agg(F.avg("value").alias("mean_value"))
-    graded = temps.join(bounded_broadcast(means), on="fan_number")
+    graded = temps.join(means, on="fan_number")
     return graded.select("line_id", "fan_number", "timestamp", "value", "mean_value",
                          band_severity(F.col("value"), F.col("mean_value")).alias("severity"))
 
