@@ -34,11 +34,26 @@ from eventide.session import ship_python_code
 
 @dataclass(frozen=True)
 class Accumulator:
+    """A user aggregation: ``add`` folds one row (a dict of the value columns)
+    into the state; ``add_frame``, when given, folds a whole pandas frame of
+    one group's rows at once and is used instead of ``add``."""
+
     zero: Callable[[], Any]
     add: Callable[[Any, dict], Any]
     merge: Callable[[Any, Any], Any]
     finish: Callable[[Any], Any]
     result_type: T.DataType
+    add_frame: Callable[[Any, pd.DataFrame], Any] | None = None
+
+
+def _plain_key(k, width: int) -> tuple:
+    parts = k if isinstance(k, tuple) else (k,)
+    out = []
+    for v in parts[:width]:
+        if hasattr(v, "item"):
+            v = v.item()
+        out.append(None if v is None or (isinstance(v, float) and v != v) else v)
+    return tuple(out)
 
 
 def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, value_cols: Sequence[str],
@@ -53,6 +68,11 @@ def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, value_cols:
     def fold(batches):
         states: dict[tuple, Any] = {}
         for pdf in batches:
+            if acc.add_frame is not None:
+                for k, group in pdf.groupby(keys, dropna=False, sort=False):
+                    k = _plain_key(k, len(keys))
+                    states[k] = acc.add_frame(states.get(k, acc.zero()), group[value_cols])
+                continue
             columns = [[None if pd.isna(v) else v for v in pdf[c].tolist()] for c in keys + value_cols]
             for row in zip(*columns):
                 k = row[:len(keys)]

@@ -45,9 +45,16 @@ def _merge(a, b):
     return [a[0] + b[0], min(firsts) if firsts else None, max(lasts) if lasts else None]
 
 
+def _add_frame(state, frame):
+    t = frame["t"].dropna()
+    if t.empty:
+        return [state[0] + len(frame), state[1], state[2]]
+    return _merge(state, [len(frame), int(t.min()), int(t.max())])
+
+
 # Events, earliest and latest epoch microseconds of a group.
 SPAN = Accumulator(zero=lambda: [0, None, None], add=_add, merge=_merge,
-                   finish=lambda s: tuple(s), result_type=SPAN_TYPE)
+                   finish=lambda s: tuple(s), result_type=SPAN_TYPE, add_frame=_add_frame)
 
 
 def _window_span(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -60,3 +60,17 @@ def test_custom_aggregations_match_builtins(spark, sf001):
     got = out.where("input = 'user_behavior'").drop("input")
     assert sorted(got.collect()) == sorted(expect.select(*got.columns).collect())
     assert out.where("input = 'log_messages'").count() > 0
+
+
+def test_row_and_frame_accumulators_agree(spark, odd):
+    import dataclasses
+
+    from eventide.operators.custom import accumulate
+
+    clicks = spark.read.parquet(f"{odd}/user_behavior.parquet").select(
+        F.col("behavior").alias("group"), (F.col("ts") * 1_000_000).alias("t"))
+    by_frame = accumulate(clicks, ["group"], extensions.SPAN, ["t"], out="span")
+    by_row = accumulate(clicks, ["group"], dataclasses.replace(extensions.SPAN, add_frame=None),
+                        ["t"], out="span")
+    assert sorted(by_frame.collect(), key=str) == sorted(by_row.collect(), key=str)
+    assert by_frame.where(F.col("group").isNull()).count() == 1
