@@ -7,7 +7,7 @@ same offset, so decoding keeps one row per ``msg_offset``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,22 @@ LOG_VALUE_SCHEMA = T.StructType([
     T.StructField("content", T.MapType(T.StringType(), T.StringType())),
 ])
 
+# How messages are read: text fields as variants, so that their JSON type can
+# be checked (reading a number or an object into a string field would
+# silently turn it into text).
+_TYPED_VALUE_SCHEMA = T.StructType([
+    T.StructField("level", T.VariantType()),
+    T.StructField("dateTime", T.VariantType()),
+    T.StructField("source", T.VariantType()),
+    T.StructField("tag", T.VariantType()),
+    T.StructField("content", T.MapType(T.StringType(), T.VariantType())),
+])
+
+
+def _is_text(value) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
+
+
 DECODED_COLUMNS = ["msg_offset", "recv_time", "status", "level", "source", "tag",
                    "event_time", "content", "raw"]
 
@@ -32,15 +48,21 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     their own bounded state.
 
     ``status`` is 'ok' for a JSON object with string ``level``, ``source`` and
-    ``tag``, an object ``content`` of strings and an ISO-8601 ``dateTime`` with
-    an offset; otherwise 'bad', with the decoded columns null and the original
-    text in ``raw``.
+    ``tag``, an object ``content`` whose values are all strings, and a string
+    ISO-8601 ``dateTime`` with an offset; otherwise 'bad', with the decoded
+    columns null and the original text in ``raw``. A number, boolean, null or
+    object where text belongs makes the message bad.
     """
     once = raw.dropDuplicates(["msg_offset"]) if dedupe else raw
-    parsed = once.withColumn("_m", F.from_json("value", LOG_VALUE_SCHEMA,
-                                               {"mode": "PERMISSIVE"}))
+    parsed = once.withColumn("_v", F.from_json("value", _TYPED_VALUE_SCHEMA, {"mode": "PERMISSIVE"}))
+    text_fields = ["level", "dateTime", "source", "tag"]
+    parsed = parsed.withColumn("_m", F.struct(
+        *[F.when(_is_text(F.col(f"_v.{name}")), F.col(f"_v.{name}").cast("string")).alias(name)
+          for name in text_fields],
+        F.when(F.forall(F.map_values("_v.content"), _is_text),
+               F.transform_values("_v.content", lambda _, v: v.cast("string"))).alias("content")))
     event_time = parse_iso_instant(F.col("_m.dateTime"))
-    ok = (F.col("value").isNotNull() & F.col("_m").isNotNull()
+    ok = (F.col("value").isNotNull() & F.col("_v").isNotNull()
           & F.col("_m.level").isNotNull() & F.col("_m.source").isNotNull()
           & F.col("_m.tag").isNotNull() & F.col("_m.content").isNotNull()
           & event_time.isNotNull())

@@ -83,3 +83,21 @@ def test_filters_all_versus_last(spark):
     both = sorted(r.msg_offset for r in match_rules(ok, versions, "all").collect())
     last = sorted(r.msg_offset for r in match_rules(ok, versions, "last").collect())
     assert both == [3] and last == [2, 3]
+
+
+def test_decode_requires_text_where_text_belongs(spark):
+    t = dt.datetime(2025, 9, 1)
+    head = '{"level":"INFO","dateTime":"2025-09-01T00:00:00Z","source":"s",'
+    # Made-up log lines for the test: only the first carries text everywhere.
+    rows = [
+        (1, t, head + '"tag":"t","content":{"rt":"12","status":"200"}}'),
+        (2, t, head + '"tag":"t","content":{"rt":12}}'),
+        (3, t, head + '"tag":"t","content":{"rt":null}}'),
+        (4, t, head + '"tag":"t","content":{"q":{"a":"b"}}}'),
+        (5, t, head + '"tag":7,"content":{}}'),
+        (6, t, '{"level":true,"dateTime":"2025-09-01T00:00:00Z","source":"s","tag":"t","content":{}}'),
+        (7, t, head + '"tag":"t","content":["x"]}'),
+    ]
+    out = {r.msg_offset: r for r in decode_messages(_raw(spark, rows)).collect()}
+    assert out[1].status == "ok" and out[1].content == {"rt": "12", "status": "200"}
+    assert [out[i].status for i in range(2, 8)] == ["bad"] * 6
