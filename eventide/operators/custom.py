@@ -12,15 +12,16 @@ Two forms:
 
 ``apply_per_window``
     A function that sees a whole group (for example one key's rows in one
-    window) as a pandas DataFrame and returns any number of rows, through
-    ``applyInPandas``. Every row of a group goes to one task, so it suits
-    groups of bounded size; unbounded groups belong in an ``Accumulator``.
+    window) and returns any number of rows, through ``applyInPandas``. The
+    group arrives as a stream of Arrow batches, so memory stays bounded, but
+    every row of a group goes to one task: very large groups belong in an
+    ``Accumulator``, which merges partial states.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -97,13 +98,20 @@ def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, value_cols:
 
 
 def apply_per_window(df: DataFrame, keys: Sequence[str], ts: str, window_seconds: int,
-                     fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
+                     fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                     schema: T.StructType) -> DataFrame:
     """Run ``fn`` on each key's rows of each tumbling window.
 
-    ``fn`` receives the group with ``window_start`` and ``window_end`` columns
-    added and returns rows of ``schema``.
+    ``fn`` receives the group's rows as an iterator of pandas frames (Arrow
+    batches, with ``window_start`` and ``window_end`` columns added) and
+    yields rows of ``schema``; a window therefore streams through the
+    function instead of being loaded whole.
     """
     ship_python_code()
     w = F.window(ts, f"{window_seconds} seconds")
     framed = df.withColumn("window_start", w["start"]).withColumn("window_end", w["end"])
-    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(batches)
+
+    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)

@@ -7,6 +7,8 @@ the same figures per log source and hour. Both return one row per group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,12 +59,21 @@ SPAN = Accumulator(zero=lambda: [0, None, None], add=_add, merge=_merge,
                    finish=lambda s: tuple(s), result_type=SPAN_TYPE, add_frame=_add_frame)
 
 
-def _window_span(pdf: pd.DataFrame) -> pd.DataFrame:
-    times = pdf["event_time"]
-    return pd.DataFrame({
-        "input": ["log_messages"], "group": [pdf["source"].iloc[0]],
-        "window_start": [pdf["window_start"].iloc[0]], "events": [len(pdf)],
-        "first_time": [times.min()], "last_time": [times.max()]})
+def _window_span(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    events, first, last, head = 0, None, None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        head = pdf.iloc[0] if head is None else head
+        times = pdf["event_time"]
+        events += len(pdf)
+        first = times.min() if first is None else min(first, times.min())
+        last = times.max() if last is None else max(last, times.max())
+    if head is not None:
+        yield pd.DataFrame({
+            "input": ["log_messages"], "group": [head["source"]],
+            "window_start": [head["window_start"]], "events": [events],
+            "first_time": [first], "last_time": [last]})
 
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import alerts, documents, extensions, orders, reference_sql
+from eventide.sources.logs import ok_logs
 from tests.helpers import assert_same, duck
 
 EXACT = [(alerts, "alarm_clear_or_timeout"), (alerts, "decode_netsec_messages"),
@@ -59,7 +60,13 @@ def test_custom_aggregations_match_builtins(spark, sf001):
                    F.timestamp_seconds(F.max("ts")).alias("last_time")))
     got = out.where("input = 'user_behavior'").drop("input")
     assert sorted(got.collect()) == sorted(expect.select(*got.columns).collect())
-    assert out.where("input = 'log_messages'").count() > 0
+    logs = ok_logs(spark.read.parquet(f"{sf001}/log_messages.parquet"))
+    expect_logs = (logs.groupBy(F.col("source").alias("group"),
+                                F.window("event_time", "1 hour")["start"].alias("window_start"))
+                   .agg(F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first_time"),
+                        F.max("event_time").alias("last_time")))
+    got_logs = out.where("input = 'log_messages'").drop("input")
+    assert sorted(got_logs.collect()) == sorted(expect_logs.select(*got_logs.columns).collect())
 
 
 def test_row_and_frame_accumulators_agree(spark, odd):
