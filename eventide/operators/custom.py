@@ -47,6 +47,11 @@ class Accumulator:
     add_frame: Callable[[Any, pd.DataFrame], Any] | None = None
 
 
+def dump_state(state: Any) -> str:
+    """A state as JSON; numpy scalars (as pandas code tends to produce) become numbers."""
+    return json.dumps(state, default=lambda v: v.item() if hasattr(v, "item") else str(v))
+
+
 def _plain_key(k, width: int) -> tuple:
     parts = k if isinstance(k, tuple) else (k,)
     out = []
@@ -57,9 +62,13 @@ def _plain_key(k, width: int) -> tuple:
     return tuple(out)
 
 
-def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, value_cols: Sequence[str],
-               out: str = "value") -> DataFrame:
-    """Aggregate ``value_cols`` per ``keys`` with a user accumulator."""
+def partial_states(df: DataFrame, keys: Sequence[str], acc: Accumulator,
+                   value_cols: Sequence[str]) -> DataFrame:
+    """Fold each input partition's rows into one JSON state per group.
+
+    Returns ``keys`` and ``_state``; this is the map-side half of
+    ``accumulate``, and what a stream merges into its window state.
+    """
     ship_python_code()
     keys = list(keys)
     value_cols = list(value_cols)
@@ -80,10 +89,18 @@ def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, value_cols:
                 values = dict(zip(value_cols, row[len(keys):]))
                 states[k] = acc.add(states.get(k, acc.zero()), values)
         if states:
-            yield pd.DataFrame([(*k, json.dumps(s)) for k, s in states.items()],
+            yield pd.DataFrame([(*k, dump_state(s)) for k, s in states.items()],
                                columns=[*keys, "_state"])
 
-    partial = df.select(*keys, *value_cols).mapInPandas(fold, partial_schema)
+    return df.select(*keys, *value_cols).mapInPandas(fold, partial_schema)
+
+
+def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, value_cols: Sequence[str],
+               out: str = "value") -> DataFrame:
+    """Aggregate ``value_cols`` per ``keys`` with a user accumulator."""
+    keys = list(keys)
+    key_fields = [df.schema[k] for k in keys]
+    partial = partial_states(df, keys, acc, value_cols)
     result_schema = T.StructType([*key_fields, T.StructField(out, acc.result_type)])
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -86,3 +86,47 @@ def test_alarm_stream_equals_batch(spark, folder):
     assert spark_rows(got) == spark_rows(want)
     statuses = {r["event_number"]: r["status"] for r in got.collect()}
     assert statuses == {1: "match", 3: "timeout", 7: "match", 9: "timeout"}
+
+
+def test_window_accumulator_stream_equals_batch(spark, folder):
+    from pyspark.sql import functions as F
+
+    from eventide.operators.custom import accumulate
+    from eventide.plans.extensions import SPAN
+    from eventide.streaming.aggregates import accumulate_windows_stream
+    from eventide.streaming.common import landing_stream, run
+
+    def clicks(rows):
+        return pd.DataFrame(rows, columns=["user_id", "item_id", "category_id", "behavior", "ts"]).astype(
+            {"category_id": "int32"})
+
+    base = 1_756_684_800
+    first = [(1, 10, 1, "pv", base + 100), (2, 10, 1, "pv", base + 3_590), (1, 11, 2, None, base + 3_700),
+             (3, 12, 2, "buy", base + 50)]
+    # The row at 3_599 arrives after one at 3_700: out of order, but within the 200 s delay.
+    second = [(1, 10, 1, "pv", base + 3_650), (2, 13, 1, "pv", base + 7_300), (4, 10, 1, "pv", base + 3_599)]
+    closing = [(0, 0, 0, "pv", base + 10_000_000)]
+    schema = "user_id long, item_id long, category_id int, behavior string, ts long"
+    land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
+
+    def go():
+        stream = (landing_stream(spark, land, spark.createDataFrame([], schema).schema, files_per_batch=1)
+                  .withColumn("event_time", F.timestamp_seconds("ts"))
+                  .withColumn("t", F.unix_micros("event_time")))
+        spans = accumulate_windows_stream(stream, ["behavior"], "event_time", 3600, SPAN, ["t"],
+                                          delay_seconds=200, out="span")
+        run(spans.writeStream.format("parquet").option("path", out).option("checkpointLocation", chk)
+            .trigger(availableNow=True).start())
+
+    _land(land, "a.parquet", clicks(first))
+    go()
+    _land(land, "b.parquet", clicks(second))
+    _land(land, "c.parquet", clicks(closing))
+    go()
+    got = spark.read.parquet(out).select("behavior", "window_start", "span")
+    batch = (spark.createDataFrame(clicks(first + second), schema)
+             .withColumn("event_time", F.timestamp_seconds("ts"))
+             .withColumn("window_start", F.window("event_time", "3600 seconds")["start"])
+             .withColumn("t", F.unix_micros("event_time")))
+    want = accumulate(batch, ["behavior", "window_start"], SPAN, ["t"], "span")
+    assert spark_rows(got) == spark_rows(want)
