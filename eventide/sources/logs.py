@@ -21,9 +21,8 @@ LOG_VALUE_SCHEMA = T.StructType([
     T.StructField("content", T.MapType(T.StringType(), T.StringType())),
 ])
 
-# How messages are read: text fields as variants, so that their JSON type can
-# be checked (reading a number or an object into a string field would
-# silently turn it into text).
+# The same fields as variants, read only to check their JSON types: reading a
+# number, boolean or object into a string field silently turns it into text.
 _TYPED_VALUE_SCHEMA = T.StructType([
     T.StructField("level", T.VariantType()),
     T.StructField("dateTime", T.VariantType()),
@@ -54,18 +53,16 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     object where text belongs makes the message bad.
     """
     once = raw.dropDuplicates(["msg_offset"]) if dedupe else raw
-    parsed = once.withColumn("_v", F.from_json("value", _TYPED_VALUE_SCHEMA, {"mode": "PERMISSIVE"}))
-    text_fields = ["level", "dateTime", "source", "tag"]
-    parsed = parsed.withColumn("_m", F.struct(
-        *[F.when(_is_text(F.col(f"_v.{name}")), F.col(f"_v.{name}").cast("string")).alias(name)
-          for name in text_fields],
-        F.when(F.forall(F.map_values("_v.content"), _is_text),
-               F.transform_values("_v.content", lambda _, v: v.cast("string"))).alias("content")))
+    parsed = (once.withColumn("_m", F.from_json("value", LOG_VALUE_SCHEMA, {"mode": "PERMISSIVE"}))
+              .withColumn("_v", F.from_json("value", _TYPED_VALUE_SCHEMA, {"mode": "PERMISSIVE"})))
+    all_text = (_is_text(F.col("_v.level")) & _is_text(F.col("_v.dateTime"))
+                & _is_text(F.col("_v.source")) & _is_text(F.col("_v.tag"))
+                & F.coalesce(F.forall(F.map_values("_v.content"), _is_text), F.lit(False)))
     event_time = parse_iso_instant(F.col("_m.dateTime"))
-    ok = (F.col("value").isNotNull() & F.col("_v").isNotNull()
+    ok = (F.col("value").isNotNull() & F.col("_m").isNotNull()
           & F.col("_m.level").isNotNull() & F.col("_m.source").isNotNull()
           & F.col("_m.tag").isNotNull() & F.col("_m.content").isNotNull()
-          & event_time.isNotNull())
+          & event_time.isNotNull() & all_text)
     decoded = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
     def keep(c):
