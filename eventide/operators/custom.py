@@ -97,21 +97,28 @@ def partial_states(df: DataFrame, keys: Sequence[str], acc: Accumulator,
 
 def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, value_cols: Sequence[str],
                out: str = "value") -> DataFrame:
-    """Aggregate ``value_cols`` per ``keys`` with a user accumulator."""
+    """Aggregate ``value_cols`` per ``keys`` with a user accumulator.
+
+    Partial states are hash-partitioned by key, so all states of a key meet
+    in one partition, and each partition's states are merged in one Python
+    call rather than one call per group.
+    """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
     partial = partial_states(df, keys, acc, value_cols)
     result_schema = T.StructType([*key_fields, T.StructField(out, acc.result_type)])
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = acc.zero()
-        for s in pdf["_state"]:
-            state = acc.merge(state, json.loads(s))
-        first = pdf.iloc[0]
-        return pd.DataFrame([[*[first[k] for k in keys], acc.finish(state)]],
-                            columns=[*keys, out])
+    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict[tuple, Any] = {}
+        for pdf in batches:
+            key_values = [[None if pd.isna(v) else v for v in pdf[c].tolist()] for c in keys]
+            for *k, text in zip(*key_values, pdf["_state"].tolist()):
+                k = tuple(k)
+                states[k] = acc.merge(states[k], json.loads(text)) if k in states else json.loads(text)
+        if states:
+            yield pd.DataFrame([(*k, acc.finish(s)) for k, s in states.items()], columns=[*keys, out])
 
-    return partial.groupBy(*keys).applyInPandas(combine, result_schema)
+    return partial.repartition(*keys).mapInPandas(merge_partition, result_schema)
 
 
 def apply_per_window(df: DataFrame, keys: Sequence[str], ts: str, window_seconds: int,
