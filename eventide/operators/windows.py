@@ -72,3 +72,24 @@ def sliding_window(df: DataFrame, keys: Sequence[str], ts, size_seconds: int,
         F.timestamp_micros(F.col("_end") - F.lit(size_seconds * MICROS)).alias("window_start"),
         F.timestamp_micros(F.col("_end")).alias("window_end"),
         *measures.keys())
+
+
+def window_details(df: DataFrame, keys: Sequence[str], ts: str, size_seconds: int,
+                   order: Sequence[str], label, prefix: str = "Details :",
+                   sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per key and tumbling window: the row count, optional sums, and a details text.
+
+    ``details`` is ``prefix`` followed, for each row in ``order``, by one
+    space and the row's ``label`` as text. Returns ``keys``,
+    ``window_start``, ``event_count``, the ``sums`` and ``details``.
+    """
+    w = F.window(col_of(ts), f"{size_seconds} seconds")
+    entry = F.struct(*[F.col(c) for c in order], col_of(label).cast("string").alias("_label"))
+    grouped = (df.groupBy(*keys, w["start"].alias("window_start"))
+               .agg(F.count(F.lit(1)).alias("event_count"),
+                    *[agg.alias(name) for name, agg in (sums or {}).items()],
+                    F.array_sort(F.collect_list(entry)).alias("_seq")))
+    details = F.concat(F.lit(prefix), F.array_join(
+        F.transform("_seq", lambda e: F.concat(F.lit(" "), e["_label"])), ""))
+    return grouped.select(*keys, "window_start", "event_count", *(sums or {}).keys(),
+                          details.alias("details"))

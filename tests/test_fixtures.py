@@ -189,3 +189,25 @@ def test_scaling_function_and_strict_table(spark):
     broken = spark.createDataFrame([('{"id": 1004, "name": "x"}',)], "value string")
     with pytest.raises(Exception, match="age"):
         decode_json(broken, schema, fail_on_missing=True).collect()
+
+
+def test_change_and_details_per_window(spark):
+    from eventide.operators.windows import window_details
+
+    t0 = dt.datetime(2025, 9, 1)
+    edits = spark.createDataFrame([("ann", t0, 1, 5), ("ann", t0 + dt.timedelta(seconds=2), 2, -2),
+                                   ("ann", t0 + dt.timedelta(seconds=6), 3, 4)],
+                                  "user string, ts timestamp, seq long, byte_diff int")
+    out = window_details(edits, ["user"], "ts", 5, ["ts", "seq"], "byte_diff",
+                         sums={"total": F.sum("byte_diff")})
+    got = sorted((r.window_start.second, r.event_count, r.total, r.details) for r in out.collect())
+    assert got == [(0, 2, 3, "Details : 5 -2"), (5, 1, 4, "Details : 4")]
+
+
+def test_iterate_until_not_positive(spark):
+    from eventide.operators.iterate import iterate_until
+
+    values = spark.range(0, 11).withColumnRenamed("id", "value")
+    out = iterate_until(values, lambda df: df.withColumn("value", F.col("value") - 1), F.col("value") > 0)
+    got = sorted(r.value for r in out.collect())
+    assert got == [-1] + [0] * 10
