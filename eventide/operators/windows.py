@@ -7,7 +7,9 @@ Sliding windows are computed from pre-aggregated slots: rows are first
 summed per key and slide-sized slot (a partial aggregate that runs before any
 shuffle), and only those slot totals are copied into the ``size / slide``
 windows that contain them. Copying raw rows instead would multiply the
-shuffled data by ``size / slide``.
+shuffled data by ``size / slide``. The slot totals are partitioned by key
+before they are copied, so the window totals are summed without a further
+shuffle of the copies.
 """
 
 from __future__ import annotations
@@ -61,6 +63,10 @@ def sliding_window(df: DataFrame, keys: Sequence[str], ts, size_seconds: int,
     partial = (df.groupBy(*keys, slot.alias("_slot"))
                  .agg(*[_partial(kind, value).alias(name)
                         for name, (kind, value) in measures.items()]))
+    if keys:
+        # One row per key and slot: hash them by key alone, so the copies into
+        # windows are merged where they are made and only window totals move on.
+        partial = partial.repartition(*keys)
     # A slot [s, s + slide) lies in the windows that end at s + j * slide, j = 1..copies.
     spread = partial.withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     end_us = (F.col("_slot") + F.col("_j")) * F.lit(slot_us)
