@@ -66,8 +66,11 @@ def period_rollup(minutes: DataFrame, max_period: int = MAX_PERIOD_SECONDS) -> D
     Each minute row is copied to the window ends that cover it, at most
     ``max_period / 60`` per period, and the copies are summed per end.
     """
-    per_period = minutes.select("rule_id", "dims", "minute", "rt", "count", "success_count",
-                                F.explode(F.array_distinct("periods")).alias("period"))
+    # One row per rule, dims and minute: partitioned by rule and dims, the
+    # copies into window ends are summed where they are made.
+    per_period = (minutes.repartition("rule_id", "dims")
+                  .select("rule_id", "dims", "minute", "rt", "count", "success_count",
+                          F.explode(F.array_distinct("periods")).alias("period")))
     reach = F.floor(F.least(F.col("period"), F.lit(max_period)) / 60).cast("int")
     spread = (per_period.where(reach >= 1)
               .withColumn("_k", F.explode(F.sequence(F.lit(1), reach)))
