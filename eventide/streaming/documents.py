@@ -12,21 +12,25 @@ from eventide.streaming.common import landing_stream, run
 
 DOC_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+REJECTED_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
 
 def word_count_side_output(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
                            files_per_batch: int | None = 1) -> None:
-    """Count kept words and rejected texts per micro-batch (the arrival window)
-    and append them to two outputs, ``kept`` and ``rejected``."""
+    """Count kept words per micro-batch (the arrival window) into ``kept``, and
+    send every longer word to the side output ``rejected``, one record per
+    occurrence, as the text 'rejected: ' followed by the word."""
     docs = landing_stream(spark, landing, DOC_SCHEMA, files_per_batch=files_per_batch)
     routed = route_words(tokens(docs))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("route", "word").agg(F.count(F.lit(1)).alias("count")).persist()
-        for route in ("kept", "rejected"):
-            sinks.write_batch_output(counts.where(F.col("route") == route).select("word", "count"),
-                                     f"{out_root}/{route}", batch_id)
-        counts.unpersist()
+        batch = batch.persist()
+        kept = (batch.where(F.col("route") == "kept").groupBy("word")
+                .agg(F.count(F.lit(1)).alias("count")))
+        sinks.write_batch_output(kept, f"{out_root}/kept", batch_id)
+        sinks.write_batch_output(batch.where(F.col("route") == "rejected").select("word"),
+                                 f"{out_root}/rejected", batch_id)
+        batch.unpersist()
 
     query = (routed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -35,7 +39,9 @@ def word_count_side_output(spark: SparkSession, landing: str, out_root: str, che
 
 def read_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """Totals over all arrival windows: route, word, count."""
-    parts = [sinks.read_batch_outputs(spark, f"{out_root}/{route}", COUNT_SCHEMA)
-             .withColumn("route", F.lit(route)) for route in ("kept", "rejected")]
-    return (parts[0].unionByName(parts[1]).groupBy("route", "word")
-            .agg(F.sum("count").alias("count")))
+    kept = sinks.read_batch_outputs(spark, f"{out_root}/kept", COUNT_SCHEMA)
+    rejected = sinks.read_batch_outputs(spark, f"{out_root}/rejected", REJECTED_SCHEMA)
+    return (kept.withColumn("route", F.lit("kept"))
+            .unionByName(rejected.withColumn("count", F.lit(1).cast("long"))
+                         .withColumn("route", F.lit("rejected")))
+            .groupBy("route", "word").agg(F.sum("count").alias("count")))
