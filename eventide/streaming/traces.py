@@ -56,9 +56,19 @@ def nodes_from_latest(latest: DataFrame) -> DataFrame:
 
 def trace_topology_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
                           delay_seconds: int = 30, files_per_batch: int | None = 1) -> None:
-    """Run the trace-topology stream over ``landing`` until all files are read."""
+    """Run the trace-topology stream over ``landing`` until all files are read.
+
+    Tree counts are appended under ``out_root``; lines that cannot be used
+    are set aside in ``out_root/quarantine`` by a second query, whose
+    checkpoint sits beside ``checkpoint``.
+    """
     spans = parse_lines(landing_stream(spark, landing, LINE_SCHEMA, files_per_batch=files_per_batch),
                         dedupe=False)
+    bad = (spans.where(F.col("status") == "bad").writeStream.format("parquet").outputMode("append")
+           .option("checkpointLocation", f"{checkpoint.rstrip('/')}-quarantine")
+           .option("path", f"{out_root.rstrip('/')}/quarantine")
+           .trigger(availableNow=True).start())
+    run(bad)
     latest = latest_calls(spans, delay_seconds)
 
     def count_closed(batch: DataFrame, batch_id: int) -> None:
