@@ -16,14 +16,19 @@ def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(read_table(spark, data_dir, "rpc_log_lines"))
 
 
-def parse_rpc_logs(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Typed span rows, one per line; published partitioned by status, so the
+def _publish_spans(spark: SparkSession, data_dir: str, out_root: str | None) -> DataFrame:
+    """Parse the lines once and publish them partitioned by status, so the
     ``status=bad`` partition is the quarantine of unusable lines."""
     path = sinks.publish(_spans(spark, data_dir), spark, "rpc_spans", out_root,
                          partition_by=["status"])
     return spark.read.parquet(path).select(*SPAN_COLUMNS)
 
 
+def parse_rpc_logs(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Typed span rows, one per line, published with bad lines set aside."""
+    return _publish_spans(spark, data_dir, out_root)
+
+
 def rpc_span_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call-tree nodes per request and 10-second window."""
     return T.pair_spans(_spans(spark, data_dir))
@@ -39,8 +44,13 @@ def compute_trace_topology(lines: DataFrame) -> DataFrame:
 
 
 def trace_topology(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """How many requests share each call tree per 10-second window (published)."""
-    shapes = compute_trace_topology(read_table(spark, data_dir, "rpc_log_lines"))
+    """How many requests share each call tree per 10-second window (published).
+
+    The parsed lines are published first, bad ones set aside, and the trees
+    are built from the published rows.
+    """
+    spans = _publish_spans(spark, data_dir, out_root)
+    shapes = T.count_tree_shapes(T.assemble_trees(T.pair_spans(spans)))
     return sinks.publish_and_read(shapes, spark, "trace_topology", out_root)
 
 
