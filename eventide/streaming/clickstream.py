@@ -1,4 +1,8 @@
-"""Hot items as a stream: each window's top items emitted once, when it closes."""
+"""Clickstream streams: hot items per sliding window, and user sessions.
+
+Each window's top items, and each session, are emitted once, when the
+watermark has passed them.
+"""
 
 from __future__ import annotations
 
@@ -62,3 +66,40 @@ def hot_items_stream(spark: SparkSession, landing: str, out_root: str, checkpoin
 
 def read_hot_items(spark: SparkSession, out_root: str) -> DataFrame:
     return sinks.read_batch_outputs(spark, out_root, RANKING_SCHEMA)
+
+
+SESSION_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()),
+    T.StructField("event_count", T.LongType()),
+    T.StructField("distinct_items", T.LongType()),
+])
+
+
+def user_sessions_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
+                         gap_seconds: int = 30, delay_seconds: int = 0,
+                         files_per_batch: int | None = 1) -> None:
+    """Append each user's sessions (closed by more than ``gap_seconds`` without
+    events) once the watermark passes the session's last event plus the gap.
+
+    Events exactly ``gap_seconds`` apart share a session, as in the batch job.
+    Distinct items are counted from the session's set of items, since a
+    stream cannot run a distinct count.
+    """
+    clicks = (landing_stream(spark, landing, CLICKSTREAM_SCHEMA, files_per_batch=files_per_batch)
+              .withColumn("event_time", seconds_to_ts("ts"))
+              .withWatermark("event_time", f"{delay_seconds} seconds"))
+    sessions = (clicks.groupBy("user_id", F.session_window("event_time", f"{gap_seconds} seconds"))
+                .agg(F.min("event_time").alias("session_start"),
+                     F.max("event_time").alias("session_end"),
+                     F.count(F.lit(1)).alias("event_count"),
+                     F.size(F.collect_set("item_id")).cast("long").alias("distinct_items")))
+    query = (sessions.select(*SESSION_SCHEMA.fieldNames()).writeStream.format("parquet")
+             .outputMode("append").option("checkpointLocation", checkpoint).option("path", out_path)
+             .trigger(availableNow=True).start())
+    run(query)
+
+
+def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(SESSION_SCHEMA).parquet(out_path).select(*SESSION_SCHEMA.fieldNames())

@@ -130,3 +130,27 @@ def test_window_accumulator_stream_equals_batch(spark, folder):
              .withColumn("t", F.unix_micros("event_time")))
     want = accumulate(batch, ["behavior", "window_start"], SPAN, ["t"], "span")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_session_stream_equals_batch(spark, folder):
+    from eventide.streaming.clickstream import read_sessions, user_sessions_stream
+
+    base = 1_756_684_800
+
+    def clicks(rows):
+        return pd.DataFrame(rows, columns=["user_id", "item_id", "category_id", "behavior", "ts"]).astype(
+            {"category_id": "int32"})
+
+    # Exactly 30 s apart shares a session; 31 s apart starts a new one.
+    first = [(1, 10, 1, "pv", base), (1, 11, 1, "cart", base + 30), (2, 5, 2, None, base + 5)]
+    second = [(1, 10, 1, "pv", base + 61), (1, 10, 1, "pv", base + 61), (2, 6, 2, "pv", base + 20)]
+    closing = [(9, 9, 9, "pv", base + 10**6)]
+    land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
+    _land(land, "a.parquet", clicks(first))
+    user_sessions_stream(spark, land, out, chk)
+    _land(land, "b.parquet", clicks(second))
+    _land(land, "c.parquet", clicks(closing))
+    user_sessions_stream(spark, land, out, chk)
+    got = sorted((r.user_id, r.session_start.timestamp() - base, r.event_count, r.distinct_items)
+                 for r in read_sessions(spark, out).collect())
+    assert got == [(1, 0, 2, 2), (1, 61, 2, 1), (2, 5, 2, 2)]
