@@ -87,6 +87,9 @@ def user_sessions_stream(spark: SparkSession, landing: str, out_path: str, check
     Distinct items are counted from the session's set of items, since a
     stream cannot run a distinct count.
     """
+    # Merge each partition's sessions before the shuffle, so a very active
+    # user's rows do not all travel to one task.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     clicks = (landing_stream(spark, landing, CLICKSTREAM_SCHEMA, files_per_batch=files_per_batch)
               .withColumn("event_time", seconds_to_ts("ts"))
               .withWatermark("event_time", f"{delay_seconds} seconds"))
