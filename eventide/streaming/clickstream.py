@@ -44,7 +44,7 @@ def closed_window_counts(clicks: DataFrame, delay_seconds: int = 0, size_seconds
 
 
 def hot_items_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-                     delay_seconds: int = 0, n: int = 3, files_per_batch: int | None = 1) -> None:
+                     delay_seconds: int = 0, n: int = 3, files_per_batch: int | None = None) -> None:
     """Run the hot-items stream over the files in ``landing`` until it has read them all.
 
     Closed windows are ranked per micro-batch (a window's counts all close in
@@ -79,7 +79,7 @@ SESSION_SCHEMA = T.StructType([
 
 def user_sessions_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                          gap_seconds: int = 30, delay_seconds: int = 0,
-                         files_per_batch: int | None = 1) -> None:
+                         files_per_batch: int | None = None) -> None:
     """Append each user's sessions (closed by more than ``gap_seconds`` without
     events) once the watermark passes the session's last event plus the gap.
 

@@ -16,7 +16,7 @@ REJECTED_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
 
 def word_count_side_output(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-                           files_per_batch: int | None = 1) -> None:
+                           files_per_batch: int | None = None) -> None:
     """Count kept words per micro-batch (the arrival window) into ``kept``, and
     send every longer word to the side output ``rejected``, one record per
     occurrence, as the text 'rejected: ' followed by the word."""

@@ -63,7 +63,7 @@ MINUTE_US = 60_000_000
 
 def rule_match_stream(spark: SparkSession, landing: str, rules_path: str, partials_root: str,
                       checkpoint: str, delay_seconds: int = 60,
-                      files_per_batch: int | None = 1) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Match logs to the rules in force and write per-batch minute sums."""
     raw = landing_stream(spark, landing, LOG_SCHEMA, files_per_batch=files_per_batch)
     logs = (L.ok_logs(raw, dedupe=False)

@@ -27,7 +27,7 @@ MATCH_SCHEMA = T.StructType([
 
 def order_payment_matches_stream(spark: SparkSession, orders_landing: str, payments_landing: str,
                                  out_path: str, checkpoint: str, delay_seconds: int = 10,
-                                 files_per_batch: int | None = 1) -> None:
+                                 files_per_batch: int | None = None) -> None:
     """Join the two streams within one hour either side; append matches to ``out_path``.
 
     Both sides carry a watermark, so Spark keeps each row in join state only

@@ -165,7 +165,7 @@ def _write(results: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def login_fail_pairs_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                            delay_seconds: int = 10, files_per_batch: int | None = 1) -> None:
+                            delay_seconds: int = 10, files_per_batch: int | None = None) -> None:
     """Warn on two failed logins of a user in a row within one second, as they happen."""
     ship_python_code()
     raw = landing_stream(spark, landing, LOG_SCHEMA, files_per_batch=files_per_batch)
@@ -183,7 +183,7 @@ def login_fail_pairs_stream(spark: SparkSession, landing: str, out_path: str, ch
 
 def alarm_clear_or_timeout_stream(spark: SparkSession, landing: str, out_path: str,
                                   checkpoint: str, delay_seconds: int = 5,
-                                  files_per_batch: int | None = 1) -> None:
+                                  files_per_batch: int | None = None) -> None:
     """Judge each CRITICAL alarm once its next alarm, or the timeout, is known."""
     ship_python_code()
     alarms = (landing_stream(spark, landing, ALARM_SCHEMA, files_per_batch=files_per_batch)
@@ -195,7 +195,7 @@ def alarm_clear_or_timeout_stream(spark: SparkSession, landing: str, out_path: s
 
 
 def scan_then_callback_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                              delay_seconds: int = 60, files_per_batch: int | None = 1) -> None:
+                              delay_seconds: int = 60, files_per_batch: int | None = None) -> None:
     """Report hosts scanned and then calling out within 30 minutes, once the callback is in order."""
     ship_python_code()
     alerts = decode_netsec(landing_stream(spark, landing, NETSEC_SCHEMA,

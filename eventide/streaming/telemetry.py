@@ -24,7 +24,7 @@ REPORT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
 
 
 def telemetry_ingest_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-                            files_per_batch: int | None = 1) -> None:
+                            files_per_batch: int | None = None) -> None:
     """Parse each micro-batch of lines and append its points, rejects and counts.
 
     A redelivered line is dropped by a ``line_id`` de-duplication kept in the

@@ -55,7 +55,7 @@ def nodes_from_latest(latest: DataFrame) -> DataFrame:
 
 
 def trace_topology_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-                          delay_seconds: int = 30, files_per_batch: int | None = 1) -> None:
+                          delay_seconds: int = 30, files_per_batch: int | None = None) -> None:
     """Run the trace-topology stream over ``landing`` until all files are read.
 
     Tree counts are appended under ``out_root``; lines that cannot be used

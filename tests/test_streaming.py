@@ -45,10 +45,10 @@ def test_login_pairs_stream_equals_batch(spark, folder):
     closing[0]["value"] = closing[0]["value"].replace("2025-09-01", "2100-01-01")
     land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
     _land(land, "a.parquet", pd.DataFrame(first))
-    patterns.login_fail_pairs_stream(spark, land, out, chk)
+    patterns.login_fail_pairs_stream(spark, land, out, chk, files_per_batch=1)
     _land(land, "b.parquet", pd.DataFrame(second))
     _land(land, "c.parquet", pd.DataFrame(closing))
-    patterns.login_fail_pairs_stream(spark, land, out, chk)
+    patterns.login_fail_pairs_stream(spark, land, out, chk, files_per_batch=1)
     got = patterns.read_results(spark, out, patterns.LOGIN_WARNING_SCHEMA)
     rows = pd.DataFrame(first + second)
     raw = spark.createDataFrame(rows, "msg_offset long, recv_time timestamp, value string")
@@ -75,10 +75,10 @@ def test_alarm_stream_equals_batch(spark, folder):
     closing = [_alarm(10, 10**12, "zz", "CLEAR")]
     land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
     _land(land, "a.parquet", _alarms(first))
-    patterns.alarm_clear_or_timeout_stream(spark, land, out, chk)
+    patterns.alarm_clear_or_timeout_stream(spark, land, out, chk, files_per_batch=1)
     _land(land, "b.parquet", _alarms(second))
     _land(land, "c.parquet", _alarms(closing))
-    patterns.alarm_clear_or_timeout_stream(spark, land, out, chk)
+    patterns.alarm_clear_or_timeout_stream(spark, land, out, chk, files_per_batch=1)
     got = patterns.read_results(spark, out, patterns.ClearOrTimeout.output)
     schema = ("event_number long, resource_id string, severity string, probable_cause int, "
               "specific_problem string, event_time long")
@@ -147,10 +147,10 @@ def test_session_stream_equals_batch(spark, folder):
     closing = [(9, 9, 9, "pv", base + 10**6)]
     land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
     _land(land, "a.parquet", clicks(first))
-    user_sessions_stream(spark, land, out, chk)
+    user_sessions_stream(spark, land, out, chk, files_per_batch=1)
     _land(land, "b.parquet", clicks(second))
     _land(land, "c.parquet", clicks(closing))
-    user_sessions_stream(spark, land, out, chk)
+    user_sessions_stream(spark, land, out, chk, files_per_batch=1)
     got = sorted((r.user_id, r.session_start.timestamp() - base, r.event_count, r.distinct_items)
                  for r in read_sessions(spark, out).collect())
     assert got == [(1, 0, 2, 2), (1, 61, 2, 1), (2, 5, 2, 2)]
