@@ -40,9 +40,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = "#", row_sep: str = "$"
 
     With ``comment`` set, one comment line is placed among the data rows of
     the first output file; readers given the same comment character skip it.
-    Rows keep their partitioning: the comment rides on a hash partitioning of
-    the rows, and its position inside the file is fixed by a sort on the
-    same hash, so it lies between data rows.
+    The comment rides on a hash partitioning of the rows (as many parts as
+    the session's shuffle partitions), and its position inside the file is
+    fixed by a sort on the same hash, so it lies between data rows.
     """
     options = delimited_options(sep, row_sep, header, comment or "#")
     options.pop("comment")
@@ -52,7 +52,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "#", row_sep: str = "$"
         df.write.options(**options).csv(path)
         return
     cols = df.columns
-    parts = max(df.rdd.getNumPartitions(), 1)
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     key = F.xxhash64(*[F.col(c) for c in cols])
     data = df.withColumn("_k", key).withColumn("_p", F.pmod(F.col("_k"), F.lit(parts)))
     first, *rest = df.schema.fields
