@@ -211,3 +211,32 @@ def test_iterate_until_not_positive(spark):
     out = iterate_until(values, lambda df: df.withColumn("value", F.col("value") - 1), F.col("value") > 0)
     got = sorted(r.value for r in out.collect())
     assert got == [-1] + [0] * 10
+
+
+def test_delimited_export_format_and_round_trip(spark, tmp_path):
+    import glob
+
+    from eventide.sources.files import write_delimited
+
+    schema = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("amount", T.LongType()),
+                           T.StructField("order_time", T.TimestampType())])
+    rows = [(f"o{i}", i, dt.datetime(2025, 9, 1, 0, 0, i, 123456)) for i in range(40)] + [("o-null", None, None)]
+    df = spark.createDataFrame(rows, schema)
+    target = str(tmp_path / "export")
+    write_delimited(df, target)
+    records = []
+    for path in sorted(glob.glob(f"{target}/part-*")):
+        text = open(path, encoding="utf-8").read()
+        parts = [p for p in text.split("$") if p != ""]
+        if not parts:
+            continue
+        assert parts[0] == "order_id#amount#order_time"
+        records.append(parts[1:])
+    comments = [(i, len(body)) for body in records for i, r in enumerate(body) if r.startswith("%")]
+    assert len(comments) == 1
+    position, size = comments[0]
+    assert 0 < position < size - 1
+    flat = [r for body in records for r in body if not r.startswith("%")]
+    assert "o-null##" in flat and "o1#1#2025-09-01T00:00:01.123456Z" in flat
+    back = read_delimited(spark, target, schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
