@@ -154,3 +154,38 @@ def test_session_stream_equals_batch(spark, folder):
     got = sorted((r.user_id, r.session_start.timestamp() - base, r.event_count, r.distinct_items)
                  for r in read_sessions(spark, out).collect())
     assert got == [(1, 0, 2, 2), (1, 61, 2, 1), (2, 5, 2, 2)]
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_login_pairs_stream_on_random_disordered_input(spark, folder, seed):
+    import random
+
+    rnd = random.Random(seed)
+    base = pd.Timestamp("2025-09-01", tz="UTC")
+    events = []
+    for i in range(100):
+        user = rnd.choice(["hot"] * 4 + ["u1", "u2"])
+        millis = i * 300 + rnd.randint(0, 250)
+        stamp = (base + pd.Timedelta(milliseconds=millis)).strftime("%Y-%m-%dT%H:%M:%S.") + f"{millis % 1000:03d}Z"
+        value = json.dumps({"level": "INFO", "dateTime": stamp, "source": "auth-service", "tag": "login",
+                            "content": {"user": user, "ip": f"10.0.0.{i}",
+                                        "result": rnd.choice(["fail", "fail", "success"])}})
+        events.append({"msg_offset": i, "recv_time": base, "value": value})
+    land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
+    files = [events[k:k + 25] for k in range(0, 100, 25)]
+    for k, rows in enumerate(files):
+        rows = rows[:]
+        rnd.shuffle(rows)
+        if k > 0:
+            rows.append(rnd.choice(files[k - 1]))  # a redelivered copy of an earlier message
+        _land(land, f"{k}.parquet", pd.DataFrame(rows))
+        if k == 1:
+            patterns.login_fail_pairs_stream(spark, land, out, chk, files_per_batch=1)
+    closing = _login(1000, 0, "zed", "success")
+    closing["value"] = closing["value"].replace("2025-09-01", "2100-01-01")
+    _land(land, "9.parquet", pd.DataFrame([closing]))
+    patterns.login_fail_pairs_stream(spark, land, out, chk, files_per_batch=1)
+    got = patterns.read_results(spark, out, patterns.LOGIN_WARNING_SCHEMA)
+    raw = spark.createDataFrame(pd.DataFrame(events), "msg_offset long, recv_time timestamp, value string")
+    want = detect_login_fail_pairs(login_events(ok_logs(raw)))
+    assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 5
