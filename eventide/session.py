@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stream state (windows, joins, keyed patterns, de-duplication) lives in
+    # RocksDB, off the JVM heap, so large state spills to local disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Streaming session windows merge a partition's sessions before the
     # shuffle, so a very active user's rows do not all travel to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
