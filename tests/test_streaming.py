@@ -189,3 +189,32 @@ def test_login_pairs_stream_on_random_disordered_input(spark, folder, seed):
     raw = spark.createDataFrame(pd.DataFrame(events), "msg_offset long, recv_time timestamp, value string")
     want = detect_login_fail_pairs(login_events(ok_logs(raw)))
     assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 5
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_alarm_stream_on_random_disordered_input(spark, folder, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows, millis = [], 0
+    for number in range(1, 121):
+        millis += rnd.choice([200, 700, 1500, 2900, 3000, 3100, 6000])
+        rows.append(_alarm(number, millis, rnd.choice(["r1", "r1", "r2", "r3"]),
+                           rnd.choice(["CRITICAL", "CRITICAL", "CLEAR", "MAJOR", "clear", None])))
+    land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
+    # Times rise from file to file and the watermark moves only between
+    # micro-batches, so shuffling inside a file puts no alarm behind it.
+    files = [rows[k:k + 10] for k in range(0, 120, 10)]
+    for k, chunk in enumerate(files):
+        chunk = chunk[:]
+        rnd.shuffle(chunk)
+        _land(land, f"{k:02d}.parquet", _alarms(chunk))
+        if k == 5:
+            patterns.alarm_clear_or_timeout_stream(spark, land, out, chk, files_per_batch=1)
+    _land(land, "99.parquet", _alarms([_alarm(999, 10**12, "zz", "CLEAR")]))
+    patterns.alarm_clear_or_timeout_stream(spark, land, out, chk, files_per_batch=1)
+    got = patterns.read_results(spark, out, patterns.ClearOrTimeout.output)
+    schema = ("event_number long, resource_id string, severity string, probable_cause int, "
+              "specific_problem string, event_time long")
+    want = detect_clear_or_timeout(spark.createDataFrame(_alarms(rows), schema))
+    assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 5
