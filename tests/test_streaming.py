@@ -218,3 +218,39 @@ def test_alarm_stream_on_random_disordered_input(spark, folder, seed):
               "specific_problem string, event_time long")
     want = detect_clear_or_timeout(spark.createDataFrame(_alarms(rows), schema))
     assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 5
+
+
+@pytest.mark.parametrize("seed", [31, 32])
+def test_scan_stream_on_random_disordered_input(spark, folder, seed):
+    import random
+
+    from eventide.plans.alerts import decode_netsec, detect_scan_then_callback
+
+    rnd = random.Random(seed)
+    rows, millis = [], 1_756_684_800_000
+    for offset in range(150):
+        millis += rnd.choice([1_000, 60_000, 300_000, 900_000])
+        host, other = rnd.choice(["v1", "v1", "v2"]), rnd.choice(["a", "b", "c"])
+        rule = rnd.choice([41472, 41472, 41533, 1000])
+        sip, dip = (other, host) if rule == 41472 else (host, other)
+        payload = {"ruleid": rule, "sip": sip, "dip": dip, "timestamp": millis}
+        rows.append({"msg_offset": offset, "value": json.dumps({"sensor": "s", "payload": payload})})
+    rows.append({"msg_offset": 150, "value": '{"sensor": "s"}'})
+    land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
+    files = [rows[k:k + 15] for k in range(0, len(rows), 15)]
+    for k, chunk in enumerate(files):
+        chunk = chunk[:]
+        rnd.shuffle(chunk)
+        if k > 0:
+            chunk.append(rnd.choice(files[k - 1]))  # a redelivered copy of an earlier message
+        _land(land, f"{k:02d}.parquet", pd.DataFrame(chunk))
+        if k == 4:
+            patterns.scan_then_callback_stream(spark, land, out, chk, files_per_batch=1)
+    closing = {"msg_offset": 999, "value": json.dumps({"sensor": "s", "payload": {
+        "ruleid": 41533, "sip": "zz", "dip": "zz", "timestamp": 4_102_444_800_000}})}
+    _land(land, "99.parquet", pd.DataFrame([closing]))
+    patterns.scan_then_callback_stream(spark, land, out, chk, files_per_batch=1)
+    got = patterns.read_results(spark, out, patterns.SCAN_MATCH_SCHEMA)
+    want = detect_scan_then_callback(decode_netsec(spark.createDataFrame(pd.DataFrame(rows),
+                                                                         "msg_offset long, value string")))
+    assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 3
