@@ -254,3 +254,52 @@ def test_scan_stream_on_random_disordered_input(spark, folder, seed):
     want = detect_scan_then_callback(decode_netsec(spark.createDataFrame(pd.DataFrame(rows),
                                                                          "msg_offset long, value string")))
     assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 3
+
+
+@pytest.mark.parametrize("seed", [41])
+def test_purchase_path_stream_on_random_disordered_input(spark, folder, seed):
+    import random
+
+    from eventide.plans.shop import compute_purchase_paths, paths_to_alerts
+    from eventide.sources import shop as S
+    from eventide.streaming import shop as stream_shop
+
+    rnd = random.Random(seed)
+    start = 1_756_684_800_000
+    events, millis = [], start
+    for event_id in range(160):
+        millis += rnd.choice([500, 5_000, 60_000])
+        events.append((event_id, rnd.choice(["u1", "u1", "u2", None]), rnd.choice(["APP", "WEB", "TV"]),
+                       rnd.choice(["VIEW_PRODUCT", "ADD_TO_CART", "PURCHASE", "purchase", "CHECKOUT"]),
+                       millis, None))
+    configs = pd.DataFrame(
+        [(1, "APP", "2018-01-01", 0, 1, pd.Timestamp(start - 1000, unit="ms")),
+         (2, "WEB", None, 3, 2, pd.Timestamp(start - 1000, unit="ms")),
+         (3, "WEB", None, 20, 2, pd.Timestamp(start + 3_600_000, unit="ms"))],
+        columns=S.CHANNEL_CONFIG_SCHEMA.fieldNames()).astype(
+        {"config_id": "int64", "history_purchase_times": "int32", "max_purchase_path_length": "int32"})
+    configs["updated_at"] = configs["updated_at"].dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+
+    def frame(rows):
+        df = pd.DataFrame(rows, columns=S.USER_EVENT_SCHEMA.fieldNames())
+        return df.astype({"event_id": "int64", "event_time": "int64"})
+
+    land, hist, out, chk = f"{folder}/events", f"{folder}/history", f"{folder}/out", f"{folder}/chk"
+    _land(f"{folder}/configs", "c.parquet", configs)
+    stream_shop.config_history_stream(spark, f"{folder}/configs", hist, f"{folder}/configs-chk")
+    files = [events[k:k + 20] for k in range(0, len(events), 20)]
+    for k, chunk in enumerate(files):
+        chunk = chunk[:]
+        rnd.shuffle(chunk)
+        if k > 0:
+            chunk.append(rnd.choice(files[k - 1]))  # a redelivered copy of an earlier event
+        _land(land, f"{k:02d}.parquet", frame(chunk))
+        if k == 3:
+            stream_shop.purchase_path_alerts_stream(spark, land, hist, out, chk, files_per_batch=1)
+    _land(land, "99.parquet", frame([(999, "zz", "zz", "PURCHASE", start + 10**10, None)]))
+    stream_shop.purchase_path_alerts_stream(spark, land, hist, out, chk, files_per_batch=1)
+    got = stream_shop.read_alerts(spark, out)
+    batch_events = S.valid_events(spark.createDataFrame(frame(events), S.USER_EVENT_SCHEMA))
+    want = paths_to_alerts(compute_purchase_paths(batch_events),
+                           spark.createDataFrame(configs, S.CHANNEL_CONFIG_SCHEMA))
+    assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 3
