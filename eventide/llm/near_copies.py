@@ -6,8 +6,8 @@ when both prefixes are ``k - 1`` longer. Three steps use that:
 
 1. One pass counts shingles in a table of fixed size (which gives the order), each
    document's set size, and a 128-bit name of its set, so exact copies count as one.
-2. A second pass lists prefix shingles. Documents sharing one gather at the smallest
-   document that has it, so a family of copies brings a row per document, not per pair.
+2. A second pass lists prefix shingles. Documents of similar size sharing one gather at the
+   smallest of them, so a family of copies brings a row per document, not per pair.
 3. Each gathering is joined with prefixes of adaptive length: every document takes the
    length whose estimated cost of candidates is least, and a pair is verified on its whole
    sets once it shares as many prefix shingles as the shorter extension asks for.
@@ -34,7 +34,7 @@ from eventide.llm.components import connected_components
 from eventide.session import ship_python_code
 
 #: The counting table has 2**SLOT_BITS entries at every input size.
-SLOT_BITS = 20
+SLOT_BITS = 22
 CHUNKS = 16
 #: A gathering with more shingles than this is cut into blocks of about this many.
 BLOCK_SHINGLES = 400_000
@@ -64,7 +64,7 @@ def prefix_length(size: int, percent: int) -> int:
 def _describe(docs: DataFrame, words_each: int) -> DataFrame:
     """Per document its id, set size and set name; per task the shingle counts in chunks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        counts = np.zeros(1 << SLOT_BITS, np.int32)
         for batch in batches:
             sets = [shingle_set(t, words_each) for t in texts(batch.column("text"))]
             if sets:
@@ -91,7 +91,7 @@ def _total_counts(described: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
+                totals[chunk] = totals.get(chunk, np.int64(0)) + np.frombuffer(zlib.decompress(counts), np.int32)
         yield pa.RecordBatch.from_arrays([
             pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
             names=["chunk", "counts"])
@@ -109,26 +109,27 @@ def _prefix_keys(docs: DataFrame, counts: np.ndarray, words_each: int, percent:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners: dict[bytes, tuple[int, np.ndarray]] = {}
+            owners: dict[bytes, tuple[int, int, np.ndarray]] = {}
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text"))):
                 s = shingle_set(text, words_each)
                 if doc is None or not len(s):
                     continue
                 name = xxhash.xxh3_128_digest(s.tobytes())
                 if name in owners:  # exact copies list their set once
-                    owners[name] = (min(doc, owners[name][0]), owners[name][1])
+                    owners[name] = (min(doc, owners[name][0]), *owners[name][1:])
                     continue
                 often = shared.value[s >> np.uint64(64 - SLOT_BITS)].astype(np.int64)
                 keys = (often << 40) | (s & np.uint64((1 << 40) - 1)).astype(np.int64)
                 length = prefix_length(len(s), percent)
-                owners[name] = (doc, np.partition(keys, length - 1)[:length])
+                owners[name] = (doc, len(s), np.partition(keys, length - 1)[:length])
             if owners:
-                ids, keys = zip(*owners.values())
+                ids, sizes, keys = zip(*owners.values())
+                lengths = [len(k) for k in keys]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(ids, np.int64), [len(k) for k in keys]))],
-                    names=["key", "doc_id"])
+                    pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(ids, np.int64), lengths)),
+                    pa.array(np.repeat(np.array(sizes, np.int64), lengths))], names=["key", "doc_id", "size"])
 
-    return docs.mapInArrow(run, "key long, doc_id long")
+    return docs.mapInArrow(run, "key long, doc_id long, size long")
 
 
 def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -179,10 +180,15 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
-def _gatherings(keys: DataFrame, described: DataFrame, copies: DataFrame) -> DataFrame:
+def _gatherings(keys: DataFrame, described: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     """``(unit, doc_id)``: who meets where. Every similar pair of different sets meets in a unit."""
-    at = Window.partitionBy("key")
-    met = (keys.withColumn("leader", F.min("doc_id").over(at)).where("doc_id <> leader")
+    by_size = Window.partitionBy("key").orderBy("size", "doc_id")
+    near_below = F.coalesce(100 * F.lag("size").over(by_size) >= percent * F.col("size"), F.lit(False))
+    near_above = F.coalesce(100 * F.col("size") >= percent * F.lead("size").over(by_size), F.lit(False))
+    runs = (keys.select("*", near_below.alias("near_below"), near_above.alias("near_above"))
+            .where("near_below or near_above")
+            .withColumn("run", F.sum(F.when(F.col("near_below"), 0).otherwise(1)).over(by_size)))
+    met = (runs.withColumn("leader", F.min("doc_id").over(Window.partitionBy("key", "run"))).where("doc_id <> leader")
            .select("leader", "doc_id").distinct().join(copies.select("doc_id"), "doc_id", "left_anti"))
     met = stored(met.unionByName(met.select("leader", F.col("leader").alias("doc_id")).distinct()), "gatherings")
     sized = met.join(described.select("doc_id", "n_shingles").distinct(), "doc_id")
@@ -233,7 +239,8 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     first = described.where("set_name is not null").groupBy("set_name").agg(F.min("doc_id").alias("first"))
     named = stored(described.join(first, "set_name", "left")
                    .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "first-copies")
-    visits = _gatherings(_prefix_keys(docs, counts, words_each, percent), named, named.where("doc_id <> first"))
+    visits = _gatherings(_prefix_keys(docs, counts, words_each, percent), named,
+                         named.where("doc_id <> first"), percent)
     components = connected_components(_links_in_units(visits, docs, words_each, percent))
     return (named.join(components, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
