@@ -210,16 +210,17 @@ def tokenize(docs: DataFrame, rank_file: str, text: str = "text", digests_only:
     ``ids_sha256`` and ``decoded_sha256``, and leaves the text out.
     """
     with open(rank_file, "rb") as file:
-        given = docs.sparkSession.sparkContext.broadcast((file.read(), character_classes()))
-    made: list[ByteTokenizer] = []
+        # The broadcast value stays with a worker between tasks, and so does its piece cache.
+        shared = docs.sparkSession.sparkContext.broadcast({"ranks": file.read(), "classes": character_classes()})
 
     def compute(values: list[bytes | None]) -> list:
-        if not made:
-            made.append(ByteTokenizer(read_ranks(given.value[0]), given.value[1]))
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = ByteTokenizer(read_ranks(shared.value["ranks"]), shared.value["classes"])
+        tokenizer = shared.value["tokenizer"]
         counts, ids, decoded = [], [], []
         for group in _together(values):
-            for encoded in made[0].encode(group):
-                back = made[0].decode(encoded)
+            for encoded in tokenizer.encode(group):
+                back = tokenizer.decode(encoded)
                 counts.append(len(encoded) // 4)
                 ids.append(hashlib.sha256(encoded).hexdigest() if digests_only else encoded)
                 decoded.append(hashlib.sha256(back).hexdigest() if digests_only else back)
