@@ -54,18 +54,29 @@ def guess_languages(documents: list[np.ndarray]) -> np.ndarray:
 
 
 class ConvolutionalClassifier:
-    def __init__(self, dimensions: int = 8, filters: int = 8, least_documents: int = 3, seed: int = 5):
-        self.dimensions, self.filters, self.least, self.seed = dimensions, filters, least_documents, seed
+    """``vocabulary`` words, those most unevenly spread over the two labels, get embeddings."""
+
+    def __init__(self, dimensions: int = 8, filters: int = 8, vocabulary: int = 1024, seed: int = 5):
+        self.dimensions, self.filters, self.vocabulary, self.seed = dimensions, filters, vocabulary, seed
         self.rows = np.zeros(BUCKETS, np.int32)  # a word's row in the embedding; 0 for unknown words
         self.cutoffs = np.full(len(LANGUAGE_IDS), np.inf)
         self.table = None
 
     def _laid(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of all words in a line, with unknown ones between texts, and where texts start."""
-        gap = np.zeros(max(WIDTHS), np.int64)
-        sizes = np.array([len(d) + len(gap) for d in documents])
+        """Rows of all words in a line, with unknown ones between texts, and where texts start.
+
+        Words that share no window with a known one are left out: filters are silent there.
+        """
+        reach = max(WIDTHS) - 1
+        gap = np.full(reach + 1, -1)
         line = np.concatenate([x for d in documents for x in (self.rows[d], gap)])
-        return line, np.cumsum(sizes) - sizes
+        near = line != 0
+        for step in range(1, reach + 1):
+            near[step:] |= line[:-step] > 0
+            near[:-step] |= line[step:] > 0
+        stops = np.cumsum([len(d) + len(gap) for d in documents])
+        starts = np.append(0, np.cumsum(near)[stops[:-1] - 1])
+        return np.maximum(line[near], 0), starts
 
     def _responses(self, line: np.ndarray) -> np.ndarray:
         """Every filter's response at every word; ``table`` holds a block for each width and place."""
@@ -82,13 +93,15 @@ class ConvolutionalClassifier:
     def _tabulate(self) -> None:
         self.table = np.concatenate([self.embedding @ w for w in self.weights], axis=1)
 
-    def fit(self, documents: list[np.ndarray], labels: np.ndarray, rounds: int = 12, rate: float = 0.05) -> None:
+    def fit(self, documents: list[np.ndarray], labels: np.ndarray, rounds: int = 25, rate: float = 0.05) -> None:
         if len(set(labels.tolist())) < 2:
             return
         rng = np.random.default_rng(self.seed)
         seen = [np.bincount(np.concatenate([np.unique(d) for d, l in zip(documents, labels) if l == k] + [[]]).astype(np.int64),
                             minlength=BUCKETS) for k in (0, 1)]
-        known = np.flatnonzero(seen[0] + seen[1] >= self.least)
+        often, share = seen[0] + seen[1], labels.mean()
+        surprise = np.abs(seen[1] - often * share) / np.sqrt(often * share * (1 - share) + 0.5)
+        known = np.sort(np.argsort(-surprise, kind="stable")[:min(self.vocabulary, np.count_nonzero(often > 2))])
         self.rows[known] = np.arange(1, len(known) + 1)
         # The first dimension starts as the word's log odds, so training begins near a word list.
         self.embedding = rng.normal(0, 0.05, (len(known) + 1, self.dimensions)).astype(np.float32)
@@ -188,7 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str, sample: int) -> Convol
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "toxic",
-                   sample: int = 8000) -> DataFrame:
+                   sample: int = 16000) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for all of ``docs(doc_id, text)``.
 
     ``labels(doc_id, label)`` teach the model, but for rows that ``held_out`` marks.
