@@ -12,6 +12,7 @@ from eventide.session import new_run_folder, ship_python_code
 
 #: One word, as every text operator counts them: a run free of ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+TOGETHER = 2_000_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +32,19 @@ def texts(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
+def together(values: list[bytes | None]) -> Iterator[list[bytes]]:
+    """The texts, null ones empty, in groups of about ``TOGETHER`` bytes, to bound memory."""
+    group, size = [], 0
+    for value in values:
+        group.append(value or b"")
+        size += len(group[-1])
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def append_columns(df: DataFrame, column: str, fields: list[StructField],
                    compute: Callable[[list[bytes | None]], list], drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``fields``, computed from the texts of ``column`` one Arrow batch at a time.

@@ -17,7 +17,6 @@ import base64
 import hashlib
 import os
 import unicodedata
-from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
-from eventide.llm.batches import append_columns, table
+from eventide.llm.batches import append_columns, table, together
 
 # Symbols. A white-space character that a text character follows stands apart from its run.
 END, LETTER, NUMBER, OTHER, LAST_BLANK, LAST_SPACE, SPACE, SUFFIX_1, SUFFIX_2 = range(9)
@@ -35,8 +34,6 @@ STATES = 8
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 BLOCK = 64
-#: Texts are taken together up to about this many characters, to bound memory.
-TOGETHER = 2_000_000
 #: The piece cache is emptied at this size; results don't depend on it.
 CACHED_PIECES = 400_000
 
@@ -192,18 +189,6 @@ class ByteTokenizer:
         return self.all_tokens[shift + np.arange(len(shift))].tobytes()
 
 
-def _together(values: list[bytes | None]) -> Iterator[list[bytes]]:
-    group, size = [], 0
-    for value in values:
-        group.append(value or b"")
-        size += len(group[-1])
-        if size >= TOGETHER:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def tokenize(docs: DataFrame, rank_file: str, text: str = "text", digests_only: bool = False) -> DataFrame:
     """Add ``n_tokens``, ``token_ids`` (little-endian unsigned 32-bit) and ``decoded``, the
     bytes that the ids decode to. ``digests_only`` gives the SHA-256 of both instead, as
@@ -218,7 +203,7 @@ def tokenize(docs: DataFrame, rank_file: str, text: str = "text", digests_only:
             shared.value["tokenizer"] = ByteTokenizer(read_ranks(shared.value["ranks"]), shared.value["classes"])
         tokenizer = shared.value["tokenizer"]
         counts, ids, decoded = [], [], []
-        for group in _together(values):
+        for group in together(values):
             for encoded in tokenizer.encode(group):
                 back = tokenizer.decode(encoded)
                 counts.append(len(encoded) // 4)

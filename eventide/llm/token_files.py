@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.batches import stored, table, texts
+from eventide.llm.batches import stored, table, texts, together
 from eventide.session import ship_python_code
 
 #: No code is longer; the decoding table has 2**LONGEST entries.
@@ -32,7 +32,7 @@ LONGEST = 18
 BLOCK_IDS = 1 << 20
 LANE = 256
 #: The worker's word cache is emptied at this size; results don't depend on it.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 BLOCK_SCHEMA = ("part int, ids_before long, n_ids long, doc_ids binary, lengths binary, "
                 "checkpoints binary, codes binary")
@@ -71,9 +71,9 @@ class WordTokenizer:
                 found = encoded[form] = b"".join(ids)
             self.known[word] = found
 
-    def encode(self, values: list[bytes | None], end_id: int) -> list[bytes]:
+    def encode(self, values: list[bytes], end_id: int) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text, closed by ``end_id``."""
-        documents = [(value or b"").split() for value in values]
+        documents = [value.split() for value in values]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         self._learn(list({w for words in documents for w in words if w not in self.known}))
@@ -162,7 +162,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
         if "tokenizer" not in shared.value:
             shared.value["tokenizer"] = WordTokenizer(shared.value["definition"])
         for batch in batches:
-            ids = shared.value["tokenizer"].encode(texts(batch.column("text")), end_id)
+            groups = together(texts(batch.column("text")))
+            ids = [x for group in groups for x in shared.value["tokenizer"].encode(group, end_id)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())],
                                              names=["doc_id", "ids"])
 
