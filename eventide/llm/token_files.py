@@ -44,7 +44,8 @@ class WordTokenizer:
     For files whose normalizer and pre-tokenizer never look across ASCII white space.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kind: str = "<u4"):
+        self.kind = kind
         self.whole = Tokenizer.from_str(definition)
         self.added = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
@@ -53,7 +54,7 @@ class WordTokenizer:
         # A word with an added token or the joining character goes through the tokenizer alone.
         odd = [w for w in words if b"\x00" in w or any(a in w for a in self.added)]
         for word, found in zip(odd, self.whole.encode_batch([w.decode() for w in odd], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
         plain = [w for w in words if w not in self.known]
         if not plain:
             return
@@ -64,20 +65,25 @@ class WordTokenizer:
             found = encoded.get(form)
             if found is None:
                 ids = []
-                for piece, _ in split(form):
+                if form.isascii() and form[:-1].isalpha() and (form[-1].isalpha() or form[-1] in ".,;:!?"):
+                    # Letters, perhaps with a closing mark, which the pre-tokenizer parts from them.
+                    parts = [form] if form[-1].isalpha() else [form[:-1], form[-1]]
+                else:
+                    parts = [piece for piece, _ in split(form)]
+                for piece in parts:
                     if piece not in pieces:
-                        pieces[piece] = np.array([t.id for t in tokenize(piece)], "<u4").tobytes()
+                        pieces[piece] = np.array([t.id for t in tokenize(piece)], self.kind).tobytes()
                     ids.append(pieces[piece])
                 found = encoded[form] = b"".join(ids)
             self.known[word] = found
 
     def encode(self, values: list[bytes], end_id: int) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of every text, closed by ``end_id``."""
+        """The ids of every text as little-endian numbers, closed by ``end_id``."""
         documents = [value.split() for value in values]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self._learn(list({w for words in documents for w in words if w not in self.known}))
-        end, look_up = int(end_id).to_bytes(4, "little"), self.known.__getitem__
+        self._learn(list(set().union(*(set(words).difference(self.known) for words in documents))))
+        end, look_up = np.array([end_id], self.kind).tobytes(), self.known.__getitem__
         return [b"".join(map(look_up, words)) + end for words in documents]
 
 
@@ -151,8 +157,8 @@ class HuffmanCode:
         return lanes.T.ravel()[:n_ids]
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)`` with ids as little-endian unsigned 32-bit integers."""
+def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str = "<u4") -> DataFrame:
+    """``(doc_id, ids)`` with ids as little-endian unsigned integers, ``<u2`` where the vocabulary allows."""
     ship_python_code()
     with open(tokenizer_file, encoding="utf-8") as file:
         # The broadcast value stays with a worker between tasks, and so does its word cache.
@@ -160,7 +166,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "tokenizer" not in shared.value:
-            shared.value["tokenizer"] = WordTokenizer(shared.value["definition"])
+            shared.value["tokenizer"] = WordTokenizer(shared.value["definition"], kind)
         for batch in batches:
             groups = together(texts(batch.column("text")))
             ids = [x for group in groups for x in shared.value["tokenizer"].encode(group, end_id)]
@@ -170,12 +176,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
+def count_ids(encoded: DataFrame, kind: str = "<u4") -> np.ndarray:
     """How often every id occurs in the corpus; as long as the largest id asks for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[:len(found)] += found
         used = np.flatnonzero(total)
@@ -188,17 +194,17 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
     return counts
 
 
-def pack_blocks(encoded: DataFrame, lengths: np.ndarray) -> DataFrame:
+def pack_blocks(encoded: DataFrame, lengths: np.ndarray, kind: str = "<u4") -> DataFrame:
     """Blocks of ``(doc_id, ids)`` in ascending order of ``doc_id``; one file part per range of ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part, before = HuffmanCode(lengths), TaskContext.get().partitionId(), 0
-        docs, held, size = [], [], 0
+        docs, held, size, width = [], [], 0, np.dtype(kind).itemsize
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.frombuffer(b"".join(held), kind)
             packed, checkpoints = code.pack(ids)
             made = [part, before, len(ids), np.array(docs, "<i8").tobytes(),
-                    np.array([len(h) // 4 for h in held], "<i8").tobytes(), checkpoints.astype("<i8").tobytes(),
+                    np.array([len(h) // width for h in held], "<i8").tobytes(), checkpoints.astype("<i8").tobytes(),
                     packed.astype("<u8").tobytes()]
             kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
             return pa.RecordBatch.from_arrays([pa.array([m], k) for m, k in zip(made, kinds)],
@@ -208,7 +214,7 @@ def pack_blocks(encoded: DataFrame, lengths: np.ndarray) -> DataFrame:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 docs.append(doc)
                 held.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= BLOCK_IDS:
                     yield block()
                     before += size
@@ -252,6 +258,6 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Write all documents' ids, read the files back, and give each document's place and digest."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     encoded = stored(encode_documents(table(spark, data_dir, "documents"),
-                                      os.path.join(folder, "word_bpe_49k.json"), end_id=1), "token-ids")
-    lengths = code_lengths(count_ids(encoded))
-    return read_documents(stored(pack_blocks(encoded, lengths), "token-files"), lengths, digests_only=True)
+                                      os.path.join(folder, "word_bpe_49k.json"), end_id=1, kind="<u2"), "token-ids")
+    lengths = code_lengths(count_ids(encoded, "<u2"))
+    return read_documents(stored(pack_blocks(encoded, lengths, "<u2"), "token-files"), lengths, digests_only=True)
