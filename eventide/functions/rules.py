@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventide.functions.numbers import to_number
+
 # Measures a matched log contributes, and their defaults.
 UNDEFINED = "undefined"
 SUCCESS_BELOW = 400
@@ -28,8 +30,8 @@ def applies(f: Column) -> Column:
 def holds(f: Column) -> Column:
     """True when the log's value satisfies filter struct ``f``."""
     actual = content_value(f["name"])
-    a = actual.try_cast("double")
-    b = f["value"].try_cast("double")
+    a = to_number(actual)
+    b = to_number(f["value"])
     numeric = a.isNotNull() & b.isNotNull()
     op = f["operation"]
     result = (F.when(op == ">", numeric & (a > b))
@@ -62,16 +64,16 @@ def dimension_values(groupby: Column) -> Column:
 def response_time() -> Column:
     """Content ``rt`` as a number; 0 when absent, null when present but not a number."""
     text = content_value("rt")
-    return F.when(text.isNull(), F.lit(0.0)).otherwise(text.try_cast("double"))
+    return F.when(text.isNull(), F.lit(0.0)).otherwise(to_number(text))
 
 
 def rt_is_usable() -> Column:
-    return content_value("rt").isNull() | content_value("rt").try_cast("double").isNotNull()
+    return content_value("rt").isNull() | to_number(content_value("rt")).isNotNull()
 
 
 def success_flag() -> Column:
     """1 when content ``status`` is a number below 400, else 0."""
-    status = content_value("status").try_cast("double")
+    status = to_number(content_value("status"))
     return F.when(status < SUCCESS_BELOW, F.lit(1)).otherwise(F.lit(0))
 
 

@@ -16,5 +16,5 @@ def words(text: Column) -> Column:
 
 def space_pieces(text: Column) -> Column:
     """``text`` split on single spaces, keeping empty pieces except trailing ones."""
-    trimmed = F.regexp_replace(text, " +$", "")
+    trimmed = F.rtrim(text)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))

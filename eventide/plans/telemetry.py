@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide import sinks
@@ -117,14 +117,13 @@ def fuselage_temp_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_hourly_power_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean power per turbine without its single highest and lowest reading."""
-    hourly = (_power(spark, data_dir)
-              .groupBy("fan_number", floor_ts("event_time", 3600).alias("hour_start"))
-              .agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("_s"),
-                   F.max("value").alias("_hi"), F.min("value").alias("_lo")))
-    return (hourly.where(F.col("readings") >= 3)
-            .select("fan_number", "hour_start", "readings",
-                    ((F.col("_s") - F.col("_hi") - F.col("_lo")) / (F.col("readings") - 2))
-                    .alias("trimmed_mean")))
+    power = _power(spark, data_dir).withColumn("hour_start", floor_ts("event_time", 3600))
+    hour = Window.partitionBy("fan_number", "hour_start")
+    # The two are left out before summing: taking them off a sum would lose small values.
+    ranked = (power.withColumn("readings", F.count(F.lit(1)).over(hour))
+              .withColumn("_place", F.row_number().over(hour.orderBy("value"))))
+    return (ranked.where((F.col("_place") > 1) & (F.col("_place") < F.col("readings")))
+            .groupBy("fan_number", "hour_start", "readings").agg(F.avg("value").alias("trimmed_mean")))
 
 
 def export_metric_batches(spark: SparkSession, data_dir: str, batch_size: int = 50,

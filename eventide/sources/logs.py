@@ -40,7 +40,7 @@ DECODED_COLUMNS = ["msg_offset", "recv_time", "status", "level", "source", "tag"
                    "event_time", "content", "raw"]
 
 
-def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_messages(raw: DataFrame, dedupe: bool = True, labelled: bool = True) -> DataFrame:
     """Decode ``(msg_offset, recv_time, value)`` rows, once per offset.
 
     ``dedupe=False`` keeps redelivered copies, for streams that drop them in
@@ -55,13 +55,12 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     once = raw.dropDuplicates(["msg_offset"]) if dedupe else raw
     parsed = (once.withColumn("_m", F.from_json("value", LOG_VALUE_SCHEMA, {"mode": "PERMISSIVE"}))
               .withColumn("_v", F.from_json("value", _TYPED_VALUE_SCHEMA, {"mode": "PERMISSIVE"})))
-    all_text = (_is_text(F.col("_v.level")) & _is_text(F.col("_v.dateTime"))
-                & _is_text(F.col("_v.source")) & _is_text(F.col("_v.tag"))
-                & F.coalesce(F.forall(F.map_values("_v.content"), _is_text), F.lit(False)))
+    all_text = _is_text(F.col("_v.dateTime")) & F.coalesce(F.forall(F.map_values("_v.content"), _is_text), F.lit(False))
+    for name in ("level", "source", "tag") if labelled else ():
+        all_text &= _is_text(F.col(f"_v.{name}")) & F.col(f"_m.{name}").isNotNull()
     event_time = parse_iso_instant(F.col("_m.dateTime"))
     ok = (F.col("value").isNotNull() & F.col("_m").isNotNull()
-          & F.col("_m.level").isNotNull() & F.col("_m.source").isNotNull()
-          & F.col("_m.tag").isNotNull() & F.col("_m.content").isNotNull()
+          & F.col("_m.content").isNotNull()
           & event_time.isNotNull() & all_text)
     decoded = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
@@ -79,9 +78,9 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(~F.col("_ok"), F.col("value")).alias("raw"))
 
 
-def ok_logs(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """The well-formed decoded logs."""
-    return decode_messages(raw, dedupe).where(F.col("status") == "ok").drop("status", "raw")
+def ok_logs(raw: DataFrame, dedupe: bool = True, labelled: bool = True) -> DataFrame:
+    """The well-formed decoded logs. Unless ``labelled``, they may lack level, source and tag."""
+    return decode_messages(raw, dedupe, labelled).where(F.col("status") == "ok").drop("status", "raw")
 
 
 def field(name: str):

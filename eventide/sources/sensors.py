@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.numbers import to_number
+
 # Measures of a reading, in field order after the three leading fields.
 MEASURES = ["ambientTemperature", "fuselageTemperature", "windSpeed", "powerGeneration"]
 FIELD_COUNT = 7
@@ -22,7 +24,7 @@ POINT_COLUMNS = ["line_id", "metric", "timestamp", "value", "tags", "error"]
 def parse_readings(lines: DataFrame) -> DataFrame:
     """All point rows (valid and rejected), one line_id taken once."""
     d = (lines.dropDuplicates(["line_id"])
-         .withColumn("_f", F.transform(F.split("line", ","), lambda x: F.trim(x))))
+         .withColumn("_f", F.transform(F.split("line", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))))
     well_formed = F.size("_f") == FIELD_COUNT
     shaped = d.where(well_formed)
     stacked = shaped.select(
@@ -32,14 +34,13 @@ def parse_readings(lines: DataFrame) -> DataFrame:
         F.explode(F.arrays_zip(F.array(*[F.lit(m) for m in MEASURES]).alias("metric"),
                                F.array(*[F.col("_f")[3 + i] for i in range(len(MEASURES))])
                                .alias("text"))).alias("_m"))
-    raw_value = F.col("_m.text").try_cast("double")
-    finite = raw_value.isNotNull() & ~F.isnan(raw_value) & (F.abs(raw_value) != F.lit(float("inf")))
+    value = to_number(F.col("_m.text"))
     error = (F.when(F.coalesce(F.col("timestamp") <= 0, F.lit(True)), F.lit("timestamp"))
-              .when(~F.coalesce(finite, F.lit(False)), F.lit("value"))
+              .when(value.isNull(), F.lit("value"))
               .when((F.col("_fan") == "") | (F.col("_model") == ""), F.lit("tags")))
     points = stacked.select(
         "line_id", F.col("_m.metric").alias("metric"), "timestamp",
-        F.when(F.isnan(raw_value), F.lit(None)).otherwise(raw_value).alias("value"),
+        value.alias("value"),
         "tags", error.alias("error"))
     malformed = d.where(~well_formed).select(
         "line_id", F.lit(None).cast("string").alias("metric"),

@@ -19,6 +19,14 @@ def landing_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     return reader.load(path)
 
 
+def on_time(seconds: int) -> str:
+    """A watermark delay under which a row exactly ``seconds`` behind the newest is on time.
+
+    Stateful operators drop rows at the watermark itself, so it trails by a millisecond more.
+    """
+    return f"{1000 * seconds + 1} milliseconds"
+
+
 def run(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for a query started with ``availableNow`` to finish, raising its error."""
     query.awaitTermination(timeout_seconds)

@@ -27,7 +27,7 @@ from eventide.operators import metrics
 from eventide.session import ship_python_code
 from eventide.sources import logs as L
 from eventide.sources.rules import rule_set_versions
-from eventide.streaming.common import landing_stream, run
+from eventide.streaming.common import landing_stream, on_time, run
 from eventide.streaming.keyed import SequenceLogic, ordered_sequences
 
 LOG_SCHEMA = T.StructType([
@@ -66,8 +66,8 @@ def rule_match_stream(spark: SparkSession, landing: str, rules_path: str, partia
                       files_per_batch: int | None = None) -> None:
     """Match logs to the rules in force and write per-batch minute sums."""
     raw = landing_stream(spark, landing, LOG_SCHEMA, files_per_batch=files_per_batch)
-    logs = (L.ok_logs(raw, dedupe=False)
-            .withWatermark("event_time", f"{delay_seconds} seconds")
+    logs = (L.ok_logs(raw, dedupe=False, labelled=False)
+            .withWatermark("event_time", on_time(delay_seconds))
             .dropDuplicatesWithinWatermark(["msg_offset"]))
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -155,7 +155,7 @@ def period_metric_stream(spark: SparkSession, partials_root: str, out_root: str,
     delay_minutes = -(-delay_seconds // 60) + 1
     partials = (spark.readStream.schema(PARTIAL_SCHEMA).parquet(f"{partials_root}/batch=*/attempt-*")
                 .withColumn("t", F.unix_micros("minute"))
-                .withWatermark("minute", f"{delay_minutes} minutes"))
+                .withWatermark("minute", on_time(60 * delay_minutes)))
     rolled = ordered_sequences(partials, ["rule_id", "dims"], ["t", "batch_id", "part_no"],
                                PeriodRollup())
     results = rolled.select(

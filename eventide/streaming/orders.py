@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.plans.orders import ORDER_SCHEMA, match_payments
-from eventide.streaming.common import landing_stream, run
+from eventide.streaming.common import landing_stream, on_time, run
 
 PAYMENT_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -35,9 +35,9 @@ def order_payment_matches_stream(spark: SparkSession, orders_landing: str, payme
     commit log makes the output exactly once across restarts.
     """
     orders = (landing_stream(spark, orders_landing, ORDER_SCHEMA, files_per_batch=files_per_batch)
-              .withWatermark("order_time", f"{delay_seconds} seconds"))
+              .withWatermark("order_time", on_time(delay_seconds)))
     payments = (landing_stream(spark, payments_landing, PAYMENT_SCHEMA, files_per_batch=files_per_batch)
-                .withWatermark("pay_time", f"{delay_seconds} seconds"))
+                .withWatermark("pay_time", on_time(delay_seconds)))
     matches = match_payments(orders, payments)
     query = (matches.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", out_path)

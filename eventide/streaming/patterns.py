@@ -18,7 +18,7 @@ from eventide.functions import rules as R
 from eventide.plans.alerts import CALLBACK_RULE, CLEAR, CRITICAL, SCAN_RULE, decode_netsec
 from eventide.session import ship_python_code
 from eventide.sources import logs as L
-from eventide.streaming.common import landing_stream, run
+from eventide.streaming.common import landing_stream, on_time, run
 from eventide.streaming.keyed import SequenceLogic, ordered_sequences
 
 LOG_SCHEMA = T.StructType([
@@ -174,7 +174,7 @@ def login_fail_pairs_stream(spark: SparkSession, landing: str, out_path: str, ch
               .select(R.content_value("user").alias("user"), "msg_offset", "event_time",
                       R.content_value("ip").alias("ip"), R.content_value("result").alias("result"),
                       F.unix_micros("event_time").alias("t"))
-              .withWatermark("event_time", f"{delay_seconds} seconds"))
+              .withWatermark("event_time", on_time(delay_seconds)))
     warnings = ordered_sequences(logins, ["user"], ["t", "msg_offset"], FailedLoginPairs())
     _write(warnings.select("user", "msg_offset", "ip",
                            F.timestamp_micros("event_us").alias("event_time"), "first_msg_offset"),
@@ -189,7 +189,7 @@ def alarm_clear_or_timeout_stream(spark: SparkSession, landing: str, out_path: s
     alarms = (landing_stream(spark, landing, ALARM_SCHEMA, files_per_batch=files_per_batch)
               .withColumn("event_ts", F.timestamp_millis("event_time"))
               .withColumn("t", F.col("event_time") * 1000)
-              .withWatermark("event_ts", f"{delay_seconds} seconds"))
+              .withWatermark("event_ts", on_time(delay_seconds)))
     results = ordered_sequences(alarms, ["resource_id"], ["t", "event_number"], ClearOrTimeout())
     _write(results, out_path, checkpoint)
 
@@ -206,7 +206,7 @@ def scan_then_callback_stream(spark: SparkSession, landing: str, out_path: str,
               .select(F.when(is_scan, F.col("dip")).otherwise(F.col("sip")).alias("host"),
                       F.unix_micros("event_time").alias("t"), "msg_offset", is_scan.alias("is_scan"),
                       "sip", "dip", "event_time")
-              .withWatermark("event_time", f"{delay_seconds} seconds"))
+              .withWatermark("event_time", on_time(delay_seconds)))
     matches = ordered_sequences(events, ["host"], ["t", "msg_offset"], ScanThenCallback())
     _write(matches.select("host", F.timestamp_micros("start_us").alias("start_time"),
                           F.timestamp_micros("end_us").alias("end_time"), "scan_sip", "scan_dip",

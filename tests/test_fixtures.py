@@ -28,116 +28,89 @@ def _ms(value: int) -> dt.datetime:
 
 
 def test_interval_join_keeps_both_bounds(spark):
-    base = 1545800000000
-    orders = [("001", "iphone", 2000), ("002", "mac", 3000), ("003", "book", 4000), ("004", "cup", 18000),
-              ("005", "pen", 20000), ("006", "ink", 30000)]
-    payments = [("001", "alipay", 3501000), ("002", "card", 3602000), ("003", "card", 3610000),
-                ("004", "alipay", 3611000), ("005", "card", 20000 + 3600000), ("006", "card", 30000 - 3600000)]
-    o = spark.createDataFrame([(i, p, _ms(base + t)) for i, p, t in orders],
-                              "order_id string, product_name string, order_time timestamp")
-    p = spark.createDataFrame([(i, k, _ms(base + t)) for i, k, t in payments],
-                              "order_id string, pay_type string, pay_time timestamp")
-    got = {r.order_id: r.delay_seconds for r in match_payments(o, p).collect()}
-    assert got == {"001": 3499.0, "002": 3599.0, "004": 3593.0, "005": 3600.0, "006": -3600.0}
-
-
-@pytest.mark.parametrize("rates,orders,expected", [
-    ([("US Dollar", 102, 1), ("Euro", 114, 1), ("Yen", 1, 1), ("Euro", 116, 5), ("Euro", 119, 7)],
-     [("a", 2, "Euro", 2), ("b", 1, "US Dollar", 3), ("c", 50, "Yen", 4), ("d", 3, "Euro", 5), ("e", 9, "Euro", 0)],
-     {"a": (114, 228), "b": (102, 102), "c": (1, 50), "d": (116, 348)}),
-    ([("Euro", 114, 1), ("Euro", 116, 3), ("Euro", 119, 5)],
-     [("a", 10, "Euro", 2), ("b", 10, "Euro", 4)],
-     {"a": (114, 1140), "b": (116, 1160)}),
-])
-def test_rate_in_force_at_order_time(spark, rates, orders, expected):
-    r = spark.createDataFrame([(c, v, _ms(t)) for c, v, t in rates],
-                              "currency string, rate long, rate_time timestamp")
-    o = spark.createDataFrame([(i, a, c, _ms(t)) for i, a, c, t in orders],
-                              "order_id string, amount long, currency string, order_time timestamp")
-    got = {row.order_id: (row.rate, row.base_amount) for row in convert_orders(o, r).collect()}
-    assert got == expected
+    hour = 3_600_000
+    noon = 1_756_900_800_000
+    orders = spark.createDataFrame([(f"o{i}", "lamp", _ms(noon)) for i in range(5)],
+                                   "order_id string, product_name string, order_time timestamp")
+    offsets = {"o0": hour, "o1": hour + 1, "o2": -hour, "o3": -hour - 1, "o4": 250}
+    payments = spark.createDataFrame([(i, "voucher", _ms(noon + t)) for i, t in offsets.items()],
+                                     "order_id string, pay_type string, pay_time timestamp")
+    got = {r.order_id: r.delay_seconds for r in match_payments(orders, payments).collect()}
+    assert got == {"o0": 3600.0, "o2": -3600.0, "o4": 0.25}
+
+
+RATES = [("Krone", 13, 20), ("Peso", 6, 20), ("Krone", 17, 40)]
+
+
+@pytest.mark.parametrize("at,expected", [(19, None), (20, (13, 65)), (39, (13, 65)), (40, (17, 85)), (900, (17, 85))])
+def test_rate_in_force_at_order_time(spark, at, expected):
+    rates = spark.createDataFrame([(c, v, _ms(t)) for c, v, t in RATES], "currency string, rate long, rate_time timestamp")
+    orders = spark.createDataFrame([("o", 5, "Krone", _ms(at))],
+                                   "order_id string, amount long, currency string, order_time timestamp")
+    got = [(r.rate, r.base_amount) for r in convert_orders(orders, rates).collect() if r.rate is not None]
+    assert got == ([expected] if expected else [])
 
 
 def test_two_minute_page_views(spark):
-    rows = [(1510365660000, "ShangHai", "U0010"), (1510365660000, "BeiJing", "U1001"),
-            (1510366200000, "BeiJing", "U2032"), (1510366260000, "BeiJing", "U1100"),
-            (1510373400000, "ShangHai", "U0011")]
-    df = spark.createDataFrame([(_ms(t), r, u) for t, r, u in rows],
-                               "access_time timestamp, region string, user_id string")
-    got = {(r.region, r.window_start.strftime("%H:%M"), r.window_end.strftime("%H:%M"), r.pv)
-           for r in tumbling_window(df, ["region"], "access_time", 120, {"pv": F.count(F.lit(1))}).collect()}
-    assert got == {("ShangHai", "02:00", "02:02", 1), ("BeiJing", "02:00", "02:02", 1),
-                   ("BeiJing", "02:10", "02:12", 2), ("ShangHai", "04:10", "04:12", 1)}
+    visits = [("north", 0), ("north", 119_999), ("north", 120_000), ("south", 119_999), ("south", 600_000)]
+    df = spark.createDataFrame([(r, _ms(t)) for r, t in visits], "region string, seen_at timestamp")
+    got = {(r.region, r.window_start.minute, r.window_end.minute, r.pv)
+           for r in tumbling_window(df, ["region"], "seen_at", 120, {"pv": F.count(F.lit(1))}).collect()}
+    assert got == {("north", 0, 2, 2), ("north", 2, 4, 1), ("south", 0, 2, 1), ("south", 10, 12, 1)}
 
 
 def test_two_second_windows(spark):
-    df = spark.createDataFrame([(_ms(t), "a") for t in (10000, 11999, 12000)], "t timestamp, name string")
+    df = spark.createDataFrame([(_ms(t), "k") for t in (4000, 5999, 6000, 6001)], "t timestamp, name string")
     got = sorted((r.window_start.second, r.n) for r in
                  tumbling_window(df, ["name"], "t", 2, {"n": F.count(F.lit(1))}).collect())
-    assert got == [(10, 2), (12, 1)]
+    assert got == [(4, 2), (6, 2)]
 
 
 def test_hash_delimited_file(spark, tmp_path):
-    text = ("First#Id#Score#Last$Mike#1#12.3#Smith$Bob#2#45.6#Taylor$Sam#3#7.89#Miller$Peter#4#0.12#Smith"
-            "$% Just a comment$Liz#5#34.5#Williams$Sally#6#6.78#Miller$Alice#7#90.1#Smith$Kelly#8#2.34#Williams")
-    (tmp_path / "people.csv").write_text(text)
-    schema = T.StructType([T.StructField("first", T.StringType()), T.StructField("id", T.IntegerType()),
-                           T.StructField("score", T.DoubleType()), T.StructField("last", T.StringType())])
-    rows = sorted((tuple(r) for r in read_delimited(spark, str(tmp_path), schema).collect()),
-                  key=lambda r: r[1])
-    assert rows == [("Mike", 1, 12.3, "Smith"), ("Bob", 2, 45.6, "Taylor"), ("Sam", 3, 7.89, "Miller"),
-                    ("Peter", 4, 0.12, "Smith"), ("Liz", 5, 34.5, "Williams"), ("Sally", 6, 6.78, "Miller"),
-                    ("Alice", 7, 90.1, "Smith"), ("Kelly", 8, 2.34, "Williams")]
-
-
-@pytest.mark.parametrize("pairs,expected", [
-    ("x1 y3 z2 x3 y3 z3", [("y", 6), ("z", 5)]),
-    ("x4 y3 z2 x3 y3 z3", [("x", 7), ("y", 6)]),
-    ("x1 y3 z12 x3 y3 z3", [("z", 15), ("y", 6)]),
-])
-def test_top_two_sums(spark, pairs, expected):
-    df = spark.createDataFrame([(p[0], int(p[1:])) for p in pairs.split()], "key string, value int")
+    (tmp_path / "stock.csv").write_text("item#shelf#kg$bolt#3#0.5$% counted twice$nut#12#1.25$%$washer#7#0.75")
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("shelf", T.IntegerType()),
+                           T.StructField("kg", T.DoubleType())])
+    rows = sorted(tuple(r) for r in read_delimited(spark, str(tmp_path), schema).collect())
+    assert rows == [("bolt", 3, 0.5), ("nut", 12, 1.25), ("washer", 7, 0.75)]
+
+
+def test_top_two_sums(spark):
+    df = spark.createDataFrame([("pear", 5), ("fig", 8), ("pear", 6), ("plum", 11), ("fig", 1)], "key string, value int")
     sums = df.groupBy("key").agg(F.sum("value").alias("total"))
     got = [(r.key, r.total) for r in top_n(sums, [F.col("total").desc(), F.col("key").asc()], 2)
            .orderBy("rank").collect()]
-    assert got == expected
+    assert got == [("pear", 11), ("plum", 11)]
 
 
 def test_integer_mean_of_every_three(spark):
-    pairs = [(1, 3), (10, 5), (1, 3), (1, 3), (3, 9), (1, 3), (2, 7), (6, 8)]
+    pairs = [(8, 20), (4, 1), (8, 21), (4, 2), (8, 24), (8, 90), (8, 95)]
     df = spark.createDataFrame([(k, v, i) for i, (k, v) in enumerate(pairs)], "key long, value long, seq long")
     runs = count_windows(df, ["key"], F.lit(0), ["seq"], 3, "run")
     means = (runs.groupBy("key", "run").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"))
              .where("n = 3").select("key", F.expr("s div 3").alias("mean")))
-    assert [tuple(r) for r in means.collect()] == [(1, 3)]
+    assert [tuple(r) for r in means.collect()] == [(8, 21)]
 
 
-@pytest.mark.parametrize("values,expected", [
-    ("1 2 3 4 5 1 3 5 7 1 8 9 100 1", [[2, 3, 4, 5], [3, 5, 7], [8, 9, 100]]),
-    ("1 2 4 5 7 8 1 3 4 5 1 6 90 1", [[2, 4, 5, 7, 8], [3, 4, 5], [6, 90]]),
-])
-def test_runs_between_markers(spark, values, expected):
-    df = spark.createDataFrame([(0, i, int(v)) for i, v in enumerate(values.split())],
+def test_runs_between_markers(spark):
+    values = [0, 42, 17, 0, 0, 33, 0, 28]
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)],
                                "k int, seq long, value long")
-    marker = F.col("value") == 1
+    marker = F.col("value") == 0
     seg = segment_by_marker(df, ["k"], F.lit(0), ["seq"], marker, "seg")
     closed = seg.where(marker).select("k", "seg")
     runs = (seg.where(~marker).join(closed, ["k", "seg"], "left_semi").groupBy("seg")
             .agg(F.sort_array(F.collect_list(F.struct("seq", "value"))).alias("r")))
     got = [[x.value for x in r.r] for r in runs.orderBy("seg").collect()]
-    assert got == expected
+    assert got == [[42, 17], [33]]
 
 
 def test_two_quick_failed_logins(spark):
-    t0 = dt.datetime(2025, 9, 1)
-    rows = [("1", 1, t0, "192.168.0.1", "fail"),
-            ("1", 2, t0 + dt.timedelta(milliseconds=100), "192.168.0.2", "fail"),
-            ("1", 3, t0 + dt.timedelta(milliseconds=200), "192.168.0.3", "fail"),
-            ("2", 4, t0 + dt.timedelta(milliseconds=300), "192.168.10.10", "success")]
-    logins = spark.createDataFrame(rows, "user string, msg_offset long, event_time timestamp, ip string, "
-                                         "result string")
+    tries = [("kim", 10, 0, "fail"), ("kim", 11, 900, "fail"), ("kim", 12, 1901, "fail"), ("lee", 13, 0, "fail"),
+             ("lee", 14, 300, "success"), ("lee", 15, 600, "fail")]
+    logins = spark.createDataFrame([(u, n, _ms(t), f"10.0.0.{n}", r) for u, n, t, r in tries],
+                                   "user string, msg_offset long, event_time timestamp, ip string, result string")
     got = sorted((r.ip, r.first_msg_offset) for r in detect_login_fail_pairs(logins).collect())
-    assert got == [("192.168.0.2", 1), ("192.168.0.3", 2)]
+    assert got == [("10.0.0.11", 10)]
 
 
 def test_critical_alarm_outcomes(spark):
@@ -166,8 +139,8 @@ def test_rule_periods_roll_up_minutes(spark):
 
 def test_reading_validation_and_rate(spark):
     lines = spark.createDataFrame(
-        [(1, "1546300800,f1,m1,20.5,41.0,7.2,1500"), (2, "0,f1,m1,20.5,41.0,7.2,1500"),
-         (3, "1546300800,,m1,20.5,41.0,7.2,1500")], "line_id long, line string")
+        [(1, "1756900800,f1,m1,11.5,30.25,6.5,820"), (2, "0,f1,m1,11.5,30.25,6.5,820"),
+         (3, "1756900800,,m1,11.5,30.25,6.5,820")], "line_id long, line string")
     errors = {(r.line_id, r.error) for r in parse_readings(lines).collect()}
     assert {e for i, e in errors if i == 1} == {None}
     assert {e for i, e in errors if i == 2} == {"timestamp"}
@@ -179,14 +152,14 @@ def test_reading_validation_and_rate(spark):
 
 
 def test_scaling_function_and_strict_table(spark):
-    name = register_scale_function(spark, 31)
-    assert spark.sql(f"SELECT {name}(2) AS v").first().v == 62.0
+    name = register_scale_function(spark, 3)
+    assert spark.sql(f"SELECT {name}(7) AS v").first().v == 21.0
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
                            T.StructField("age", T.IntegerType())])
-    messages = spark.createDataFrame([('{"id": 1004, "name": "x", "age": 2}',)], "value string")
+    messages = spark.createDataFrame([('{"id": 5, "name": "ada", "age": 4}',)], "value string")
     table = decode_json(messages, schema, fail_on_missing=True)
-    assert table.select(F.call_function(name, F.col("age")).alias("v")).first().v == 62.0
-    broken = spark.createDataFrame([('{"id": 1004, "name": "x"}',)], "value string")
+    assert table.select(F.call_function(name, F.col("age")).alias("v")).first().v == 12.0
+    broken = spark.createDataFrame([('{"id": 5, "name": "ada"}',)], "value string")
     with pytest.raises(Exception, match="age"):
         decode_json(broken, schema, fail_on_missing=True).collect()
 
@@ -195,22 +168,22 @@ def test_change_and_details_per_window(spark):
     from eventide.operators.windows import window_details
 
     t0 = dt.datetime(2025, 9, 1)
-    edits = spark.createDataFrame([("ann", t0, 1, 5), ("ann", t0 + dt.timedelta(seconds=2), 2, -2),
-                                   ("ann", t0 + dt.timedelta(seconds=6), 3, 4)],
+    edits = spark.createDataFrame([("uma", t0, 1, 12), ("uma", t0 + dt.timedelta(seconds=4), 2, -3),
+                                   ("uma", t0 + dt.timedelta(seconds=5), 3, 6)],
                                   "user string, ts timestamp, seq long, byte_diff int")
     out = window_details(edits, ["user"], "ts", 5, ["ts", "seq"], "byte_diff",
                          sums={"total": F.sum("byte_diff")})
     got = sorted((r.window_start.second, r.event_count, r.total, r.details) for r in out.collect())
-    assert got == [(0, 2, 3, "Details : 5 -2"), (5, 1, 4, "Details : 4")]
+    assert got == [(0, 2, 9, "Details : 12 -3"), (5, 1, 6, "Details : 6")]
 
 
 def test_iterate_until_not_positive(spark):
     from eventide.operators.iterate import iterate_until
 
-    values = spark.range(0, 11).withColumnRenamed("id", "value")
-    out = iterate_until(values, lambda df: df.withColumn("value", F.col("value") - 1), F.col("value") > 0)
+    values = spark.createDataFrame([(7,), (3,), (-2,)], "id long").withColumnRenamed("id", "value")
+    out = iterate_until(values, lambda df: df.withColumn("value", F.col("value") - 2), F.col("value") > 0)
     got = sorted(r.value for r in out.collect())
-    assert got == [-1] + [0] * 10
+    assert got == [-4, -1, -1]
 
 
 def test_delimited_export_format_and_round_trip(spark, tmp_path):
