@@ -14,6 +14,7 @@ written each; documents stand in ascending order of id; an empty table gives no
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -33,6 +34,10 @@ BLOCK_IDS = 1 << 20
 LANE = 256
 #: The worker's word cache is emptied at this size; results don't depend on it.
 CACHED_WORDS = 500_000
+#: Latin letters, perhaps with closing marks: the pre-tokenizer parts just these two.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]+)?")
+#: Byte-level vocabularies write white space, control bytes and the soft hyphen as characters from 256 on.
+HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 BLOCK_SCHEMA = ("part int, ids_before long, n_ids long, doc_ids binary, lengths binary, "
                 "checkpoints binary, codes binary")
@@ -41,41 +46,38 @@ BLOCK_SCHEMA = ("part int, ids_before long, n_ids long, doc_ids binary, lengths
 class WordTokenizer:
     """Encodes texts as the tokenizer file says, one distinct word at a time.
 
-    For files whose normalizer and pre-tokenizer never look across ASCII white space.
+    For byte-level files whose normalizer and pre-tokenizer never look across ASCII white space.
     """
 
     def __init__(self, definition: str, kind: str = "<u4"):
-        self.kind = kind
         self.whole = Tokenizer.from_str(definition)
         self.added = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
+        self.id_bytes = [i.tobytes() for i in np.arange(self.whole.get_vocab_size(), dtype=kind)]
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        # A word with an added token or the joining character goes through the tokenizer alone.
-        odd = [w for w in words if b"\x00" in w or any(a in w for a in self.added)]
-        for word, found in zip(odd, self.whole.encode_batch([w.decode() for w in odd], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        plain = [w for w in words if w not in self.known]
-        if not plain:
+        joined, id_bytes = b"\x00".join(words), self.id_bytes
+        if joined.count(b"\x00") >= len(words) or any(a in joined for a in self.added):
+            # A word with an added token or the joining character goes through the tokenizer alone.
+            odd = [w for w in words if b"\x00" in w or any(a in w for a in self.added)]
+            for word, found in zip(odd, self.whole.encode_batch([w.decode() for w in odd], add_special_tokens=False)):
+                self.known[word] = b"".join([id_bytes[i] for i in found.ids])
+            words = [w for w in words if w not in self.known]
+            joined = b"\x00".join(words)
+        if not words:
             return
-        normal = self.whole.normalizer.normalize_str(b"\x00".join(plain).decode()).split("\x00")
         split, tokenize, pieces = self.whole.pre_tokenizer.pre_tokenize_str, self.whole.model.tokenize, {}
-        encoded: dict[str, bytes] = {}
-        for word, form in zip(plain, normal, strict=True):
-            found = encoded.get(form)
-            if found is None:
-                ids = []
-                if form.isascii() and form[:-1].isalpha() and (form[-1].isalpha() or form[-1] in ".,;:!?"):
-                    # Letters, perhaps with a closing mark, which the pre-tokenizer parts from them.
-                    parts = [form] if form[-1].isalpha() else [form[:-1], form[-1]]
-                else:
-                    parts = [piece for piece, _ in split(form)]
-                for piece in parts:
-                    if piece not in pieces:
-                        pieces[piece] = np.array([t.id for t in tokenize(piece)], self.kind).tobytes()
-                    ids.append(pieces[piece])
-                found = encoded[form] = b"".join(ids)
-            self.known[word] = found
+        for word, form in zip(words, self.whole.normalizer.normalize_str(joined.decode()).split("\x00"), strict=True):
+            plain = PLAIN_WORD.fullmatch(form)
+            if plain:
+                parts = [p if p.isascii() else p.encode().decode("latin-1").translate(HIDDEN_BYTES)
+                         for p in plain.groups() if p]
+            else:
+                parts = [piece for piece, _ in split(form)]
+            for part in parts:
+                if part not in pieces:
+                    pieces[part] = b"".join([id_bytes[t.id] for t in tokenize(part)])
+            self.known[word] = b"".join([pieces[part] for part in parts])
 
     def encode(self, values: list[bytes], end_id: int) -> list[bytes]:
         """The ids of every text as little-endian numbers, closed by ``end_id``."""
@@ -83,7 +85,7 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         self._learn(list(set().union(*(set(words).difference(self.known) for words in documents))))
-        end, look_up = np.array([end_id], self.kind).tobytes(), self.known.__getitem__
+        end, look_up = self.id_bytes[end_id], self.known.__getitem__
         return [b"".join(map(look_up, words)) + end for words in documents]
 
 
