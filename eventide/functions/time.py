@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
+#: Timestamps are microseconds in a signed 64-bit number.
+LARGEST = 2**63 - 1
 
 
 def col_of(c) -> Column:
@@ -17,13 +19,13 @@ def col_of(c) -> Column:
 
 
 def seconds_to_ts(c) -> Column:
-    """Epoch seconds (long) to a timestamp."""
-    return F.timestamp_seconds(col_of(c))
+    """Epoch seconds (long) to a timestamp; null beyond what one can hold."""
+    return F.when(col_of(c).between(-LARGEST // MICROS + 1, LARGEST // MICROS), F.timestamp_seconds(col_of(c)))
 
 
 def millis_to_ts(c) -> Column:
-    """Epoch milliseconds (long) to a timestamp."""
-    return F.timestamp_millis(col_of(c))
+    """Epoch milliseconds (long) to a timestamp; null beyond what one can hold."""
+    return F.when(col_of(c).between(-LARGEST // 1000 + 1, LARGEST // 1000), F.timestamp_millis(col_of(c)))
 
 
 def floor_div(value, divisor: int) -> Column:

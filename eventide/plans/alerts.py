@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from eventide.functions.time import floor_div, millis_remainder_stamp as stamp_of, millis_to_ts
 from eventide.operators import ordered
 from eventide.operators.patterns import followed_within, pair_or_timeout
+from eventide.sources.json import whole_objects
 from eventide.sources.tables import read_table
 
 CRITICAL, CLEAR = "CRITICAL", "CLEAR"
@@ -50,7 +51,8 @@ def decode_netsec(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     their own bounded state.
     """
     parsed = ((messages.dropDuplicates(["msg_offset"]) if dedupe else messages)
-              .withColumn("_m", F.from_json("value", NETSEC_SCHEMA)))
+              .withColumn("_a", whole_objects("value", NETSEC_SCHEMA))
+              .withColumn("_m", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))))
     return (parsed.where(F.col("_m.payload").isNotNull())
             .select("msg_offset", F.col("_m.sensor").alias("sensor"),
                     F.col("_m.payload.ruleid").alias("rule_id"),

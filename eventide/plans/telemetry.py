@@ -89,11 +89,12 @@ def fan_power_sliding_100(spark: SparkSession, data_dir: str, size: int = 100,
 
 def fan_integer_mean_every_3(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """After every ``n`` readings of a turbine, their integer mean power."""
-    groups = count_windows(_power(spark, data_dir), ["fan_number"], _bucket(), ORDER, n,
-                           "group_index")
+    # A reading too large for an integer is left out.
+    readings = _power(spark, data_dir).where(F.col("value").try_cast("long").isNotNull())
+    groups = count_windows(readings, ["fan_number"], _bucket(), ORDER, n, "group_index")
     totals = (groups.groupBy("fan_number", "group_index")
               .agg(F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("last_timestamp"),
-                   F.sum(F.col("value").cast("long")).alias("_sum")))
+                   F.sum(F.col("value").try_cast("long")).alias("_sum")))
     return (totals.where(F.col("_n") == n)
             .select("fan_number", "group_index", "last_timestamp",
                     F.expr(f"_sum div {n}").alias("mean_power")))

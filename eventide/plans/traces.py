@@ -30,8 +30,11 @@ def parse_rpc_logs(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 
 def rpc_span_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call-tree nodes per request and 10-second window."""
-    return T.pair_spans(_spans(spark, data_dir))
+    """Call-tree nodes per request and 10-second window.
+
+    A pair takes the latest span of each side, so redelivered lines can stay.
+    """
+    return T.pair_spans(parse_lines(read_table(spark, data_dir, "rpc_log_lines"), dedupe=False))
 
 
 def call_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,19 +18,22 @@ def delimited_options(sep: str = "#", row_sep: str = "$", header: bool = True,
                       comment: str = "%") -> dict[str, str]:
     """Options for delimited text: ``sep`` between fields, ``row_sep`` after rows.
 
-    Empty fields are null; timestamps are ISO-8601 UTC with microseconds.
-    Quoted values may contain either separator.
+    Empty fields are null and quoted empty ones are empty text; white space counts.
+    Timestamps are ISO-8601 UTC with microseconds. Quoted values may contain
+    either separator.
     """
     return {"sep": sep, "lineSep": row_sep, "header": str(header).lower(), "comment": comment,
-            "nullValue": "", "timestampFormat": ISO_MICROS, "multiLine": "true",
+            "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "timestampFormat": ISO_MICROS, "multiLine": "true",
             "mode": "FAILFAST"}
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "#",
                    row_sep: str = "$", header: bool = True, comment: str = "%") -> DataFrame:
     """Read delimited text with a declared schema, skipping header and comment lines."""
+    # The reader puts this mark in place of unquoted empty fields only, then reads it as null.
     return (spark.read.schema(schema).options(**delimited_options(sep, row_sep, header, comment))
-            .csv(path))
+            .option("nullValue", "\0").csv(path))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "#", row_sep: str = "$",

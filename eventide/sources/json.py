@@ -10,11 +10,20 @@ a JSON object) are left to the caller, as null rows with their raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def whole_objects(value: str, schema: T.StructType) -> Column:
+    """``value`` as an array of the JSON objects it lists, with one item for a proper message.
+
+    Parsing between brackets makes text after the object an error; alone, the
+    parser stops at the object's end and ignores the rest.
+    """
+    return F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(schema))
+
+
 def decode_json(df: DataFrame, schema: T.StructType, value: str = "value",
                 fail_on_missing: bool = False, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns of ``df``, then one column per field of ``schema``.

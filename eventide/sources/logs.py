@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import parse_iso_instant
+from eventide.sources.json import whole_objects
 
 LOG_VALUE_SCHEMA = T.StructType([
     T.StructField("level", T.StringType()),
@@ -52,8 +53,9 @@ def decode_messages(raw: DataFrame, dedupe: bool = True, labelled: bool = True)
     columns null and the original text in ``raw``. A number, boolean, null or
     object where text belongs makes the message bad.
     """
-    once = raw.dropDuplicates(["msg_offset"]) if dedupe else raw
-    parsed = (once.withColumn("_m", F.from_json("value", LOG_VALUE_SCHEMA, {"mode": "PERMISSIVE"}))
+    rows = once(raw) if dedupe else raw
+    parsed = (rows.withColumn("_a", whole_objects("value", LOG_VALUE_SCHEMA))
+              .withColumn("_m", F.when(F.size("_a") == 1, F.get("_a", F.lit(0))))
               .withColumn("_v", F.from_json("value", _TYPED_VALUE_SCHEMA, {"mode": "PERMISSIVE"})))
     all_text = _is_text(F.col("_v.dateTime")) & F.coalesce(F.forall(F.map_values("_v.content"), _is_text), F.lit(False))
     for name in ("level", "source", "tag") if labelled else ():
@@ -79,8 +81,18 @@ def decode_messages(raw: DataFrame, dedupe: bool = True, labelled: bool = True)
 
 
 def ok_logs(raw: DataFrame, dedupe: bool = True, labelled: bool = True) -> DataFrame:
-    """The well-formed decoded logs. Unless ``labelled``, they may lack level, source and tag."""
-    return decode_messages(raw, dedupe, labelled).where(F.col("status") == "ok").drop("status", "raw")
+    """The well-formed decoded logs. Unless ``labelled``, they may lack level, source and tag.
+
+    Copies are dropped after decoding, so no raw message is shuffled. Jobs that need few
+    columns or rows pass ``dedupe=False``, narrow the logs, and then call ``once``.
+    """
+    ok = decode_messages(raw, False, labelled).where(F.col("status") == "ok").drop("status", "raw")
+    return once(ok) if dedupe else ok
+
+
+def once(logs: DataFrame) -> DataFrame:
+    """One row per offset; redelivered copies are equal."""
+    return logs.dropDuplicates(["msg_offset"])
 
 
 def field(name: str):
