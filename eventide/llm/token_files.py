@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from eventide.llm.batches import stored, table, texts, together
 from eventide.session import ship_python_code
@@ -34,8 +37,8 @@ BLOCK_IDS = 1 << 20
 LANE = 256
 #: The worker's word cache is emptied at this size; results don't depend on it.
 CACHED_WORDS = 500_000
-#: Latin letters, perhaps with closing marks: the pre-tokenizer parts just these two.
-PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]+)?")
+#: Such a word, perhaps with closing ASCII marks, needs no normalizer or pre-tokenizer: these part just the two.
+LATIN_WORD = re.compile(r"[a-zß-öø-ÿ]+")
 #: Byte-level vocabularies write white space, control bytes and the soft hyphen as characters from 256 on.
 HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -46,7 +49,8 @@ BLOCK_SCHEMA = ("part int, ids_before long, n_ids long, doc_ids binary, lengths
 class WordTokenizer:
     """Encodes texts as the tokenizer file says, one distinct word at a time.
 
-    For byte-level files whose normalizer and pre-tokenizer never look across ASCII white space.
+    For byte-level files that mark word ends with ``</w>`` and whose normalizer and
+    pre-tokenizer never look across ASCII white space.
     """
 
     def __init__(self, definition: str, kind: str = "<u4"):
@@ -54,6 +58,11 @@ class WordTokenizer:
         self.added = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
         self.id_bytes = [i.tobytes() for i in np.arange(self.whole.get_vocab_size(), dtype=kind)]
         self.known: dict[bytes, bytes] = {}
+        # Pieces hold no white space, so many go through the merges in one call; each one's last id closes it.
+        self.kind, self.pieces = kind, Tokenizer(self.whole.model)
+        self.pieces.pre_tokenizer = WhitespaceSplit()
+        self.closes = np.zeros(len(self.id_bytes), bool)
+        self.closes[[i for piece, i in self.whole.get_vocab(False).items() if piece.endswith("</w>")]] = True
 
     def _learn(self, words: list[bytes]) -> None:
         joined, id_bytes = b"\x00".join(words), self.id_bytes
@@ -66,18 +75,30 @@ class WordTokenizer:
             joined = b"\x00".join(words)
         if not words:
             return
-        split, tokenize, pieces = self.whole.pre_tokenizer.pre_tokenize_str, self.whole.model.tokenize, {}
-        for word, form in zip(words, self.whole.normalizer.normalize_str(joined.decode()).split("\x00"), strict=True):
-            plain = PLAIN_WORD.fullmatch(form)
-            if plain:
-                parts = [p if p.isascii() else p.encode().decode("latin-1").translate(HIDDEN_BYTES)
-                         for p in plain.groups() if p]
-            else:
-                parts = [piece for piece, _ in split(form)]
-            for part in parts:
-                if part not in pieces:
-                    pieces[part] = b"".join([id_bytes[t.id] for t in tokenize(part)])
-            self.known[word] = b"".join([pieces[part] for part in parts])
+        split, normalize = self.whole.pre_tokenizer.pre_tokenize_str, self.whole.normalizer.normalize_str
+        forms = joined.decode().lower().split("\x00")
+        stems = [form.rstrip(string.punctuation) for form in forms]
+        marks = [form[len(stem):] for form, stem in zip(forms, stems, strict=True)]
+        odd = {}
+        for at, stem in enumerate(stems):
+            if not (stem.isascii() and stem.isalpha()):
+                if LATIN_WORD.fullmatch(stem):
+                    stems[at] = stem.encode().decode("latin-1").translate(HIDDEN_BYTES)
+                else:
+                    odd[words[at]] = [piece for piece, _ in split(normalize(words[at].decode()))]
+                    stems[at] = marks[at] = ""
+        ids_of = self._merge({*stems, *marks, *(piece for parts in odd.values() for piece in parts)} - {""})
+        self.known.update(zip(words, map(add, map(ids_of.__getitem__, stems), map(ids_of.__getitem__, marks))))
+        for word, parts in odd.items():
+            self.known[word] = b"".join([ids_of[piece] for piece in parts])
+
+    def _merge(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of every piece; none for the empty one."""
+        ids = np.array(self.pieces.encode_batch_fast([" ".join(pieces)])[0].ids, self.kind)
+        stops = ((np.flatnonzero(self.closes[ids]) + 1) * ids.itemsize).tolist()
+        packed = ids.tobytes()
+        spans = zip(pieces, [0, *stops][:-1], stops, strict=True)
+        return {"": b""} | {piece: packed[start:stop] for piece, start, stop in spans}
 
     def encode(self, values: list[bytes], end_id: int) -> list[bytes]:
         """The ids of every text as little-endian numbers, closed by ``end_id``."""
@@ -167,6 +188,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, kind: st
         shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core already
         if "tokenizer" not in shared.value:
             shared.value["tokenizer"] = WordTokenizer(shared.value["definition"], kind)
         for batch in batches:

@@ -5,8 +5,8 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from eventide.llm.token_files import (LONGEST, HuffmanCode, code_lengths, count_ids, encode_documents, pack_blocks,
-                                      read_documents)
+from eventide.llm.token_files import (LATIN_WORD, LONGEST, HuffmanCode, WordTokenizer, code_lengths, count_ids,
+                                      encode_documents, pack_blocks, read_documents)
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ROWS = [(5, "The  cat's  hat — ÉTÉ 12³!!"), (1, None), (2, ""), (9, "<|endoftext|> a<|endoftext|>b \x00 ΣΑΣ x y\x1cz é"),
@@ -44,3 +44,16 @@ def test_empty_table(spark):
     encoded = encode_documents(spark.createDataFrame([], "doc_id long, text string"), FILE, end_id=1)
     lengths = code_lengths(count_ids(encoded))
     assert read_documents(pack_blocks(encoded, lengths), lengths).count() == 0
+
+
+def test_lower_case_latin_words_equal_the_normalizers():
+    known = Tokenizer.from_file(FILE).normalizer
+    plain = [c for c in map(chr, range(1, 0x110000)) if LATIN_WORD.fullmatch(c.lower())]
+    assert len(plain) > 100 and all(known.normalize_str(c) == c.lower() for c in plain)
+
+
+def test_words_with_marks_get_the_librarys_ids():
+    known, words = Tokenizer.from_file(FILE), WordTokenizer(open(FILE, encoding="utf-8").read())
+    texts = ["Straße, NAÏVE!! can't it's' 's -- ... Ÿes. K Å² ẞ a1b2 _x_ 日本語。 Ωmega", "été, \xadsoft\xad \x85 a\xa0b", "'re'd.'"]
+    got = [np.frombuffer(found, "<u4").tolist() for found in words.encode([t.encode() for t in texts], 1)]
+    assert got == [known.encode(t, add_special_tokens=False).ids + [1] for t in texts]
