@@ -5,16 +5,49 @@ step once, and rows for which ``condition`` still holds get it again, round
 after round, until no row needs another one. Finished rows leave the loop
 and are kept aside as a written table, so each round works only on the rows
 still in it and no round's plan grows with the number of rounds before it.
+
+``iterate_values`` is for steps that need nothing but the value itself: all
+rounds of a batch of values run inside its task, without a job per round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.session import new_run_folder
+from eventide.session import new_run_folder, ship_python_code
+
+#: Takes an array of whole numbers and gives one entry for each.
+ValueStep = Callable[[np.ndarray], np.ndarray]
+
+
+def iterate_values(values: Column, step: ValueStep, condition: ValueStep) -> Column:
+    """``struct(result, rounds)`` for each whole number: ``step`` once, and again while ``condition`` holds.
+
+    Equal values of a batch go through the loop together. Null leaves as null after no round.
+    """
+    ship_python_code()
+
+    @F.pandas_udf("result long, rounds long")
+    def loop(batch: pd.Series) -> pd.DataFrame:
+        present = batch.notna().to_numpy()
+        starts, place = np.unique(batch[present].to_numpy(np.int64), return_inverse=True)
+        results, rounds = starts.copy(), np.zeros(len(starts), np.int64)
+        looping = np.arange(len(starts))
+        while len(looping):
+            results[looping] = step(results[looping])
+            rounds[looping] += 1
+            looping = looping[condition(results[looping])]
+        out = pd.DataFrame({"result": pd.array([None] * len(batch), "Int64"),
+                            "rounds": pd.array([0] * len(batch), "Int64")})
+        out.loc[present, "result"], out.loc[present, "rounds"] = results[place], rounds[place]
+        return out
+
+    return loop(values)
 
 
 def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], condition: Column,

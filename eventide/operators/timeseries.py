@@ -7,9 +7,11 @@ series is a metric together with its tag values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div, floor_ts
@@ -64,6 +66,59 @@ def query_metric(points: DataFrame, metric: str, group_tags: Sequence[str],
                  F.count(F.lit(1)).alias("series_count")))
 
 
+@dataclass(frozen=True)
+class Subquery:
+    """One part of a request: choose series of a metric, reduce each per bucket, combine them per group.
+
+    A filter is exact text, text with ``*`` for anything, or ``regexp(...)`` on the whole value.
+    """
+
+    metric: str
+    bucket_seconds: int
+    per_series: str
+    across: str
+    filters: Mapping[str, str] = field(default_factory=dict)
+    group_tags: Sequence[str] = ()
+
+    def accepts(self) -> Column:
+        chosen = F.col("metric") == self.metric
+        for tag, wanted in self.filters.items():
+            if wanted.startswith("regexp(") and wanted.endswith(")"):
+                pattern = wanted[len("regexp("):-1]
+            else:
+                pattern = ".*".join(re.escape(part) for part in wanted.split("*"))
+            chosen &= F.col("tags")[tag].rlike(rf"(?s)\A(?:{pattern})\z")
+        return chosen
+
+
+def answer_request(points: DataFrame, subqueries: Sequence[Subquery], start: int, end: int | None = None) -> DataFrame:
+    """All subqueries over the points from ``start`` to ``end`` (epoch seconds, inclusive) in one pass.
+
+    Series are combined without interpolation: a bucket holds those with points in it.
+    """
+    if start is None or not subqueries:
+        raise ValueError("a request needs a start and at least one subquery")
+    chosen = points.where(F.col("timestamp") >= start)
+    if end is not None:
+        chosen = chosen.where(F.col("timestamp") <= end)
+    asked = [F.when(q.accepts(), F.struct(
+        F.lit(number).alias("subquery"),
+        F.array(*[F.col("tags")[tag] for tag in q.group_tags]).cast("array<string>").alias("group_values"),
+        floor_ts("event_time", q.bucket_seconds).alias("bucket_start"))) for number, q in enumerate(subqueries)]
+
+    def reduced(value: str, kinds: Sequence[str]) -> Column:
+        return F.coalesce(*[F.when(F.col("subquery") == number, AGGREGATORS[kind](value).cast("double"))
+                            for number, kind in enumerate(kinds)])
+
+    keys = ["subquery", "group_values", "bucket_start"]
+    series = F.array_sort(F.map_entries("tags")).alias("series")
+    return (chosen.select("value", series, F.explode(F.array_compact(F.array(*asked))).alias("_q"))
+            .select("value", "series", "_q.*")
+            .groupBy(*keys, "series").agg(reduced("value", [q.per_series for q in subqueries]).alias("_v"))
+            .groupBy(*keys).agg(reduced("_v", [q.across for q in subqueries]).alias("value"),
+                                F.count(F.lit(1)).alias("series_count")))
+
+
 def series_rate(points: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Change per second from each series' previous point; null for equal times."""
     with_prev = ordered.neighbour(points, SERIES, floor_div(F.col("timestamp"), bucket_seconds),

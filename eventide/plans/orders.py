@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.udfs import register_scale_function
+from eventide.operators.iterate import ValueStep, iterate_values
 from eventide.operators.joins import asof_join, interval_join, seconds_between, validity_intervals
 from eventide.session import new_run_folder
 from eventide.sources.files import read_delimited, write_delimited
@@ -47,6 +48,28 @@ def payment_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("delay_seconds").alias("max_delay_seconds")))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order id of either table: the order, its payments, and whether the two agree."""
+    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "amount", "currency", "order_time")
+    payments = (read_table(spark, data_dir, "order_payments").distinct().groupBy("order_id")
+                .agg(F.count(F.lit(1)).alias("payments"), F.min("pay_time").alias("first_pay_time"),
+                     F.max("pay_time").alias("last_pay_time")))
+    both = orders.withColumn("_known", F.lit(True)).join(payments, "order_id", "full_outer")
+    n = F.coalesce("payments", F.lit(0).cast("long"))
+    status = (F.when(F.col("_known").isNull(), "no order").when(n == 0, "unpaid")
+              .when(n == 1, "paid").otherwise("paid again"))
+    return both.select("order_id", "amount", "currency", "order_time", n.alias("payments"),
+                       "first_pay_time", "last_pay_time", status.alias("status"))
+
+
+def amounts_counted_down(spark: SparkSession, data_dir: str, step: ValueStep = lambda amounts: amounts - 1,
+                         condition: ValueStep = lambda amounts: amounts > 0) -> DataFrame:
+    """Every order's amount as it leaves the loop of ``step`` while ``condition`` holds, and its rounds."""
+    looped = iterate_values(F.col("amount"), step, condition)
+    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "amount", looped.alias("_l"))
+    return orders.select("order_id", "amount", "_l.result", "_l.rounds")
+
+
 def rate_intervals(rates: DataFrame) -> DataFrame:
     """Exchange rates as validity intervals; at equal times the larger rate wins."""
     return validity_intervals(rates.select("currency", "rate", "rate_time"), ["currency"],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from eventide import sinks
 from eventide.functions.severity import band_severity
 from eventide.functions.time import floor_div, floor_ts, utc_day
 from eventide.operators.sequences import count_windows, sliding_count_sums
-from eventide.operators.timeseries import downsample, export_batches, query_metric, series_rate
+from eventide.operators.timeseries import (Subquery, answer_request, downsample, export_batches, query_metric,
+                                           series_rate)
 from eventide.sources.sensors import POINT_COLUMNS, parse_readings, valid_points
 from eventide.sources.tables import read_table
 
@@ -53,6 +56,20 @@ def metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
                         downsample_seconds=3600, downsample_agg="avg", aggregate="sum")
 
 
+#: Highest fuselage temperatures by model, mean wind speed, and energy per turbine of one model.
+TURBINE_REPORT = (
+    Subquery(FUSELAGE, 600, "max", "max", {"model": "MX-*"}, ["model"]),
+    Subquery("windSpeed", 3600, "avg", "avg"),
+    Subquery(POWER, 86400, "sum", "sum", {"model": "MX-2500"}, ["model", "fanNumber"]),
+)
+
+
+def metric_request(spark: SparkSession, data_dir: str, subqueries: Sequence[Subquery] = TURBINE_REPORT,
+                   start: int = 0, end: int | None = None) -> DataFrame:
+    """One time-series request of several subqueries, answered per group and bucket."""
+    return answer_request(_points(spark, data_dir), subqueries, start, end)
+
+
 def metric_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per series and hour: mean, min, max and number of points."""
     return downsample(_points(spark, data_dir), 3600)

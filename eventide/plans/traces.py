@@ -57,6 +57,18 @@ def trace_topology(spark: SparkSession, data_dir: str, out_root: str | None = No
     return sinks.publish_and_read(shapes, spark, "trace_topology", out_root)
 
 
+def unanswered_calls_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per hour, calling application and service, and those that no server logged."""
+    spans = parse_lines(read_table(spark, data_dir, "rpc_log_lines"), dedupe=False).where("status = 'ok'")
+    call = ["req_id", "rpc_id", "iface", "service", "method"]
+    clients = (spans.where("metric = 'REQUEST_CLIENT'").select("line_id", "log_time", "app_id", *call)
+               .dropDuplicates(["line_id"]))
+    answers = spans.where("metric = 'REQUEST_SERVER'").select(*call).distinct().withColumn("_answered", F.lit(True))
+    return (clients.join(answers, call, "left")
+            .groupBy(floor_ts("log_time", 3600).alias("hour_start"), "app_id", "service")
+            .agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("_answered").isNull()).alias("unanswered")))
+
+
 def service_call_edges_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and distinct requests per calling and serving application, per hour."""
     nodes = rpc_span_pairs(spark, data_dir)

@@ -32,8 +32,10 @@ def decode_json(df: DataFrame, schema: T.StructType, value: str = "value",
     """
     keep = list(keep or [])
     text = F.col(value).cast("string")
-    out = df.select(*keep, text.alias("_text"), F.from_json(text, schema).alias("_j"),
-                    F.json_object_keys(text).alias("_keys"))
+    out = df.select(*keep, text.alias("_text")).withColumn("_all", whole_objects("_text", schema))
+    alone = F.size("_all") == 1
+    out = out.select(*keep, "_text", F.when(alone, F.col("_all")[0]).alias("_j"),
+                     F.when(alone, F.json_object_keys("_text")).alias("_keys"))
     incomplete = None
     if fail_on_missing:
         names = [f.name for f in schema.fields]
