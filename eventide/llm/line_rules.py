@@ -29,12 +29,14 @@ CONTINUATION = bytes(range(0x80, 0xC0))
 MARK_RUN = re.compile(rb"[!?#*$%&~^=]{2,}")
 #: What separates the entries of a menu or a breadcrumb trail.
 MENU_SEPARATOR = re.compile(rb"(?<=\s)(?:\||>|/|\xc2\xbb|\xe2\x80\xba|\xc2\xb7|\xe2\x80\xa2)(?=\s|$)")
-#: Site furniture; matched in short lines only, so prose that mentions it stays.
+#: Site furniture; matched in short lines only, so prose that mentions it stays. Phrases are
+#: whole words: no letter adjoins them, be it ASCII or a two-byte one such as those with accents.
 BOILERPLATE = re.compile(
-    rb"accept (?:all )?cookies|we use cookies|cookie (?:policy|settings)|privacy policy|terms of (?:use|service)"
+    rb"(?<!\w)(?<![\xc3-\xdf][\x80-\xbf])(?:"
+    rb"accept (?:all )?cookies|we use cookies|cookie (?:policy|settings)|privacy policy|terms of (?:use|services?)"
     rb"|all rights reserved|enable javascript|javascript is (?:disabled|required)|skip to (?:main )?content"
     rb"|click here|read more|sign (?:in|up)|log ?in|subscribe (?:now|to our)|share (?:this|on)|back to top"
-    rb"|lorem ipsum", re.IGNORECASE)
+    rb"|lorem ipsum)(?![\w\xc3-\xdf])", re.IGNORECASE)
 
 
 @dataclass(frozen=True)

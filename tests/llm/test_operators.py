@@ -19,6 +19,11 @@ def test_line_rules(spark):
     assert failed_rule(b"Home | About us | Contact |") == "navigation"
     assert failed_rule(b"BUY!! NOW!! cheap$$$") == "punctuation"
     assert failed_rule(b"Read more") == "boilerplate" and failed_rule(b"A plain sentence.") is None
+    for line in ("The design includes three rooms.", "Our catalog includes maps.", "They share only one view.",
+                 "Il désign in Paris.", "We sign intérim papers."):
+        assert failed_rule(line.encode()) is None
+    for line in ("Sign in", "Please log in.", "Login", "»Read more…", "Share on: mail", "Terms of Services"):
+        assert failed_rule(line.encode()) == "boilerplate"
     assert repeated_words(b"a a a a".split()) == 4 and repeated_words(b"a b c d a b c".split()) == 6
     rows = [(1, None, "k"), (2, "", "k"), (3, PROSE + "\nRead more", "k"), (4, "x!! " * 80, None), (3, PROSE + "\nRead more", "k")]
     found = clean_lines(spark.createDataFrame(rows, "doc_id long, text string, Kept string")).orderBy("doc_id").collect()
