@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import stored, table
+from eventide.llm.batches import row_name, stored, table
 from eventide.llm.byte_tokens import tokenize
 from eventide.llm.line_rules import clean_lines
 from eventide.llm.near_copies import near_copy_groups
@@ -33,9 +33,17 @@ def keep_clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near copies, the document with the smallest id stays."""
-    kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of every group of near copies, the document with the smallest id stays, as one row.
+
+    Documents without an id are compared like all others; one stays if its group has no id
+    at all. Different texts under one id are documents of their own.
+    """
+    rows = docs.withColumn("row_name", row_name("doc_id", "text"))
+    groups = near_copy_groups(rows, "row_name").select(F.col("doc_id").alias("row_name"), "component_id").distinct()
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "row_name")
+    kept = (groups.join(rows.select("row_name", "doc_id").distinct(), "row_name")
+            .groupBy("component_id").agg(F.min(by_id)["row_name"].alias("row_name")))
+    return rows.join(kept, "row_name", "left_semi").dropDuplicates(["row_name"]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

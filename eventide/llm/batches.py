@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from eventide.session import new_run_folder, ship_python_code
@@ -27,6 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def row_name(doc_id: str, text: str) -> Column:
+    """A name for a row that also holds where ids are missing or shared by several texts.
+
+    Only rows equal in both id and text have the same name.
+    """
+    return F.xxhash64(F.col(doc_id), F.col(text))
+
+
 def texts(column: pa.Array) -> list[bytes | None]:
     """The column's texts as UTF-8 bytes."""
     return column.cast(pa.large_binary()).to_pylist()
