@@ -55,7 +55,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: some sources are thinned, others repeat."""
-    return repeat_documents(docs, mix_sources(docs))
+    return _like(docs, repeat_documents(docs, mix_sources(docs)))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

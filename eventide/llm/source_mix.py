@@ -10,7 +10,8 @@ All figures come from word totals: blocks are never listed, and one large source
 out in many parallel parts. Only the table of sources itself is ordered in one task.
 
 Defined results: a null source is a source of its own, ordered last; a null or empty text has
-size 0 and nothing taken; repeated rows count each time; no document gives over ``most`` times its words.
+size 0 and nothing taken; repeated rows count each time; no document gives over ``most`` times its words;
+documents without an id are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import WORD, stored, table
+from eventide.llm.batches import WORD, row_name, stored, table
+
+#: A word with the white space before it; the last one also has what ends the text.
+SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++(?:[\x20\x09-\x0D]++\z)?"
 
 
 def with_targets(sources: DataFrame, most: int = 3) -> DataFrame:
@@ -68,22 +72,24 @@ def block_quotas(sources: DataFrame, shards: int, block_words: int) -> DataFrame
     return held.select("source", "shard", (F.col("held") - earlier).alias("quota"), "block")
 
 
-def _overlap(start: Column, stop: Column) -> Column:
-    """Words of the document at ``[at, at + size)`` in ``[start, stop)``."""
-    return F.greatest(F.lit(0), F.least(stop, F.col("at") + F.col("size")) - F.greatest(start, F.col("at")))
+def _overlap(start: Column, stop: Column) -> tuple[Column, Column]:
+    """Where the part in ``[start, stop)`` of the document at ``[at, at + size)`` starts and stops in it."""
+    low, high = (F.greatest(F.lit(0), F.least(F.col("size"), place - F.col("at"))) for place in (start, stop))
+    return low, F.greatest(low, high)
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), most: int = 3, shards: int = 16,
                 block_words: int = 1024, seed: int = 17) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, taken)`` for every row of ``docs``.
+    """``(doc_id, source, size, source_size, target, taken, row_name, spans)`` for every row of ``docs``.
 
-    Sizes are in words. ``weights`` go to the sources in code-point order, repeating.
+    Sizes are in words. ``weights`` go to the sources in code-point order, repeating. ``spans``
+    lists what is taken as ranges of the document's words, a whole copy or a part each.
     """
-    order = F.xxhash64(F.col(doc_id), F.lit(seed))
+    order = F.xxhash64(F.when(F.col(doc_id).isNull(), row_name(doc_id, text)), F.col(doc_id), F.lit(seed))
     docs = stored(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), order.alias("place"),
-        F.shiftright(order, 52).alias("part"),
+        F.shiftright(order, 52).alias("part"), row_name(doc_id, text).alias("row_name"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "document-sizes")
 
     parts = docs.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
@@ -104,25 +110,39 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     starts = (parts.withColumn("part_start", F.coalesce(F.sum("part_size").over(before), F.lit(0)))
               .join(plan.withColumnRenamed("source", "from"), F.col("source").eqNullSafe(F.col("from")))
               .drop("from", "part_size").withColumnsRenamed({"source": "from", "part": "from_part"}))
-    inside = (Window.partitionBy("source", "part").orderBy("place", "doc_id")
+    inside = (Window.partitionBy("source", "part").orderBy("place", "doc_id", "row_name")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     laid = (docs.withColumn("at", F.sum("size").over(inside) - F.col("size"))
             .join(starts, F.col("source").eqNullSafe(F.col("from")) & (F.col("part") == F.col("from_part")))
             .withColumn("at", F.col("at") + F.col("part_start")))
     block = F.col("block")
-    taken = (F.col("rounds") * F.col("size") + _overlap(F.col("first") * block, F.col("last") * block)
-             + _overlap(F.lit(0), (F.col("last") - F.col("blocks")) * block))
-    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
-
-
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mix as rows of ``docs``: each document as often as its words were taken, rounded."""
-    copies = mix.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("mix_copies")) \
-        .where("mix_copies > 0").distinct()
-    return (docs.join(copies, "doc_id").withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies")))
-            .select(docs.columns))
+    parts_taken = [_overlap(F.col("first") * block, F.col("last") * block),
+                   _overlap(F.lit(0), (F.col("last") - F.col("blocks")) * block)]
+    taken = F.col("rounds") * F.col("size") + sum(stop - start for start, stop in parts_taken)
+    whole, *others = (F.struct(start.cast("long").alias("start"), stop.cast("long").alias("stop"))
+                      for start, stop in [(F.lit(0), F.col("size")), *parts_taken])
+    spans = F.filter(F.concat(F.array_repeat(whole, F.col("rounds").cast("int")), F.array(*others)),
+                     lambda span: span["stop"] > span["start"])
+    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"),
+                       "row_name", spans.alias("spans"))
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The mix as rows of ``docs``, with exactly the words it takes.
+
+    A document comes as often as it is taken. Only where a source's share starts or ends inside
+    a document is a row's text a part of it.
+    """
+    spans = mix.select("row_name", F.col("size").alias("mix_size"), F.explode("spans").alias("mix_span"))
+    start, n_words = F.col("mix_span.start"), F.col("mix_span.stop") - F.col("mix_span.start")
+    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)),
+                                (start + 1).cast("int"), n_words.cast("int")), "")
+    # Equal rows share a name, and each of them has spans of its own in the mix.
+    named = docs.withColumn("row_name", row_name(doc_id, text)).dropDuplicates(["row_name"])
+    return (named.join(spans, "row_name")
+            .withColumn(text, F.when(n_words < F.col("mix_size"), part).otherwise(F.col(text))).select(docs.columns))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
-    return mix_sources(table(spark, data_dir, "documents")).drop("source")
+    return mix_sources(table(spark, data_dir, "documents")).drop("source", "row_name", "spans")

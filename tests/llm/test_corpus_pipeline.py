@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small tables. All texts are made up for the tests."""
 
+from collections import Counter
+
 import corpus_pipeline
+from eventide.llm.source_mix import mix_sources
 
 COLUMNS = "doc_id long, text string, source string, n_chars long"
 
@@ -21,3 +24,21 @@ def test_one_row_of_every_group_of_near_copies_stays(spark):
     found = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
     want = [(7, a), (None, b), (None, c), (3, d), (3, e), (4, None)]
     assert sorted(((r["doc_id"], r["text"]) for r in found), key=str) == sorted(want, key=str)
+
+
+def test_the_mix_takes_effect_where_one_document_holds_most_of_a_source(spark):
+    rows = [(1, words("long", 20_000) + " \n", "a"), *((i, words(f"a{i}x", 20), "a") for i in range(2, 30)),
+            *((i, words(f"b{i}x", 50), "b") for i in range(100, 300)), (400, "  ", "b"), (401, None, "b"),
+            (None, words("c", 3000), "c"), (None, words("d", 2000), "c"), (5, words("e", 40), "c"), (5, words("f", 70), "c"),
+            (6, words("g", 30), "c"), (6, words("g", 30), "c")]
+    docs = table(spark, rows)
+    taken, spans = Counter(), Counter()
+    for r in mix_sources(docs).collect():
+        taken[r["source"]] += r["taken"]
+        spans[r["source"]] += sum(s["stop"] - s["start"] for s in r["spans"])
+    found = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    given = Counter()
+    for r in found:
+        given[r["source"]] += len(r["text"].split())
+        assert r["n_chars"] == len(r["text"]) and any(r["text"] in (t or "") for i, t, _ in rows if i == r["doc_id"])
+    assert given == taken == spans and 0 < given["a"] < 20_000
