@@ -81,10 +81,11 @@ def _overlap(start: Column, stop: Column) -> tuple[Column, Column]:
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), most: int = 3, shards: int = 16,
                 block_words: int = 1024, seed: int = 17) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, taken, row_name, spans)`` for every row of ``docs``.
+    """``(doc_id, source, size, source_size, target, taken, row_name, spans, shard_spans)`` for every row of ``docs``.
 
     Sizes are in words. ``weights`` go to the sources in code-point order, repeating. ``spans``
-    lists what is taken as ranges of the document's words, a whole copy or a part each.
+    lists what is taken as ranges of the document's words, a whole copy or a part each;
+    ``shard_spans`` lists the same words by the shard of the mix that takes them.
     """
     order = F.xxhash64(F.when(F.col(doc_id).isNull(), row_name(doc_id, text)), F.col(doc_id), F.lit(seed))
     docs = stored(docs.select(
@@ -97,8 +98,12 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     given = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(by_name) - 1) % len(weights) + 1)
     sources = with_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
                            .withColumn("weight", given), most)
-    quotas = (block_quotas(sources, shards, block_words).groupBy(F.col("source").alias("from"))
-              .agg(F.sum("quota").alias("quota"), F.first("block").alias("block")))
+    # A source's shards take its blocks one after the other.
+    until = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
+    quotas = (block_quotas(sources, shards, block_words).withColumn("until", until).groupBy(F.col("source").alias("from"))
+              .agg(F.sum("quota").alias("quota"), F.first("block").alias("block"),
+                   F.sort_array(F.collect_list(F.struct("shard", (F.col("until") - F.col("quota")).alias("since"), "until")))
+                   .alias("shares")))
     plan = (sources.join(quotas, F.col("source").eqNullSafe(F.col("from")), "left").drop("from")
             .fillna({"quota": 0, "block": 1})
             .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / F.col("block"))))
@@ -123,8 +128,18 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
                       for start, stop in [(F.lit(0), F.col("size")), *parts_taken])
     spans = F.filter(F.concat(F.array_repeat(whole, F.col("rounds").cast("int")), F.array(*others)),
                      lambda span: span["stop"] > span["start"])
+
+    def in_shard(share: Column, lap: Column) -> Column:
+        """What a shard takes of the document when its blocks go round the source for the ``lap``-th time."""
+        start, stop = _overlap(*((F.col("first") + F.least(share[end], most * F.col("blocks")) - lap * F.col("blocks")) * block
+                                 for end in ("since", "until")))
+        return F.struct(share["shard"].alias("shard"), start.cast("long").alias("start"), stop.cast("long").alias("stop"))
+
+    laps = F.sequence(F.lit(0), F.lit(most))
+    shard_spans = F.filter(F.flatten(F.transform("shares", lambda share: F.transform(laps, lambda lap: in_shard(share, lap)))),
+                           lambda span: span["stop"] > span["start"])
     return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"),
-                       "row_name", spans.alias("spans"))
+                       "row_name", spans.alias("spans"), shard_spans.alias("shard_spans"))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -145,4 +160,5 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", te
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
-    return mix_sources(table(spark, data_dir, "documents")).drop("source", "row_name", "spans")
+    return mix_sources(table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")

@@ -1,6 +1,7 @@
 """The text and vector operators against brute force. All rows, credentials included, are made up for the tests."""
 
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -80,6 +81,18 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_shard_of_the_mix_has_its_share_of_every_source(spark):
+    rows = [(i, "w " * (i % 37), s) for i, s in enumerate(["a"] * 900 + ["b"] * 20 + ["c"] * 300)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4).collect()
+    words, targets = Counter(), {r["source"]: r["target"] for r in found}
+    for r in found:
+        assert sum(s["stop"] - s["start"] for s in r["shard_spans"] or []) == r["taken"]
+        for s in r["shard_spans"] or []:
+            words[r["source"], s["shard"]] += s["stop"] - s["start"]
+    for source, target in targets.items():
+        assert all(abs(words[source, shard] - target / 4) <= 0.05 * target for shard in range(1, 5))
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert best_fit([7, 5, 3, 2, 1], 9) == [0, 1, 1, 0, 1]
     assert len(set(pack([50, 4, 4, 3, 3, 2], 3))) == 3
