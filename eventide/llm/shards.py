@@ -1,12 +1,12 @@
 """Documents packed into shards of equal size, equal texts together.
 
 Groups of equal texts, largest first, each enter the open shard with the least room that
-still holds them; the capacity is the smallest at which the wanted number of shards does.
+still holds them; the capacity is given, or the smallest at which the wanted number of shards does.
 Only groups that matter to the balance are packed singly. The many small ones are bundled
 by hash first, so the packing handles a bounded list at any input size.
 
 A group larger than a shard's fair share can't stay whole if shards are to be equal. It is
-cut into pieces by document id.
+cut into pieces by document id. With a given capacity, only a larger group is cut.
 
 Defined results: a null text counts as empty; repeated rows each get a slot; an empty table
 gives no rows.
@@ -14,7 +14,9 @@ gives no rows.
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,28 +98,37 @@ def pack(sizes: list[int], shards: int) -> list[int]:
     return [*range(alone), *(alone + s for s in best_fit(rest, high))]
 
 
-def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, size, text_crc32, shard, slot)``: shards of nearly equal ``size``.
+def shard_documents(docs: DataFrame, shards: int | None = None, doc_id: str = "doc_id", text: str = "text",
+                    capacity: int | None = None) -> DataFrame:
+    """``(doc_id, size, text_crc32, shard, slot)``: so many ``shards`` of nearly equal ``size``,
+    or as many as it takes when none may pass ``capacity``.
 
-    ``size`` is the text's UTF-8 length plus 8; slots count from 0 in every shard.
+    ``size`` is the text's UTF-8 length plus 8; slots count from 0 in every shard. A document
+    that is larger than the capacity has a shard to itself.
     """
+    if (shards is None) == (capacity is None):
+        raise ValueError("give either a number of shards or a capacity")
     spark, content = docs.sparkSession, F.coalesce(F.col(text), F.lit(""))
     docs = stored(docs.select(F.col(doc_id).alias("doc_id"), (F.octet_length(content) + F.lit(8)).cast("long").alias("size"),
                               F.crc32(content).alias("text_crc32"), F.unhex(F.md5(content)).alias("name")), "text-groups")
     total = docs.agg(F.sum("size")).first()[0] or 0
-    fair = total / shards
+    fair = capacity or total / shards
+    most = capacity or fair * (1 + TOLERANCE)
+    bundles = max(BUNDLES, math.ceil(total / fair / SINGLE_PART)) if total else BUNDLES
     groups = docs.groupBy("name").agg(F.sum("size").alias("group_size"))
     large = groups.where(F.col("group_size") > fair * SINGLE_PART)  # at most shards / SINGLE_PART rows
-    pieces = F.when(F.col("group_size") > fair * (1 + TOLERANCE), F.ceil(F.col("group_size") / fair * 8)).otherwise(1)
+    pieces = F.when(F.col("group_size") > most, F.ceil(F.col("group_size") / fair * 8)).otherwise(1)
     large = F.broadcast(large.select("name", pieces.alias("pieces")))
-    item = F.when(F.col("pieces").isNull(), F.pmod(F.xxhash64("name"), F.lit(BUNDLES)).cast("string")).otherwise(
-        F.concat_ws("-", F.hex("name"), F.pmod(F.xxhash64("doc_id"), F.col("pieces"))))
+    item = F.when(F.col("pieces").isNull(), F.pmod(F.xxhash64("name"), F.lit(bundles)).cast("string")).otherwise(
+        F.concat_ws("-", F.hex("name"), F.when((F.col("pieces") > 1) & (F.col("size") > fair * SINGLE_PART), F.xxhash64("doc_id"))
+                    .otherwise(F.pmod(F.xxhash64("doc_id"), F.col("pieces")))))
     placed = docs.join(large, "name", "left").withColumn("item", item).drop("name", "pieces")
 
     items = placed.groupBy("item").agg(F.sum("size").alias("size"), F.count("*").alias("rows")) \
         .orderBy(F.desc("size"), "item").collect()  # bounded: bundles, and large groups' pieces
-    rows, filled = [], [0] * shards
-    for found, shard in zip(items, pack([i["size"] for i in items], shards)):
+    sizes = [i["size"] for i in items]
+    rows, filled = [], Counter()
+    for found, shard in zip(items, best_fit(sizes, capacity) if capacity else pack(sizes, shards)):
         rows.append((found["item"], shard, filled[shard]))
         filled[shard] += found["rows"]
     where = F.broadcast(spark.createDataFrame(rows, "item string, shard int, first_slot long"))

@@ -105,6 +105,14 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in found.groupby("shard"))
 
 
+def test_shards_keep_to_a_given_capacity(spark):
+    rows = [(i, f"text {i} " * 5) for i in range(600)] + [(i, "same " * 60) for i in range(600, 640)] + [(700, "x" * 5000)]
+    found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=4000).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(found) == len(rows) and sorted(sizes)[-1] == 5008 and sorted(sizes)[-2] <= 4000
+    assert len(sizes) <= 1.1 * found["size"].sum() / 4000 + 1
+
+
 def test_vector_search_equals_brute_force_when_all_cells_are_visited(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(120, 8)).round(2)
