@@ -126,3 +126,13 @@ def test_vector_search_equals_brute_force_when_all_cells_are_visited(spark):
         want += [(q, int(i)) for i in np.lexsort((np.arange(120), -scores)) if i != q][:5]
     assert [(r["query_id"], r["vec_id"]) for r in found] == want
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_vector_search_finds_nine_in_ten_neighbours_when_cells_are_left_out(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, F.col("vec_id") % 50 == 0, k=3000, least=100).toPandas()
+    assert found.groupby("query_id").size().max() < 2000  # of 2,999 others
+    near = set(found[found["rank"] <= 10][["query_id", "vec_id"]].itertuples(index=False, name=None))
+    want = {(q, i) for q in range(0, 3000, 50) for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:10]}
+    assert len(near & want) >= 0.9 * len(want)
