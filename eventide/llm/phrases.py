@@ -37,13 +37,14 @@ BREAK = b"\xff"
 PIECES = b".,;:!?\n\v\f\r"
 PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + PIECES,
                         string.ascii_lowercase.encode() + b" " + BREAK * len(PIECES))
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 #: Slots, per phrase length, of the table that says when a phrase had been seen often enough.
 SLOT_BITS = 22
 NEVER = 255
 
 BLOCKS = "lang string, shard int, n_words long, ids binary, words binary"
-COUNTS = "lang string, phrase string, size int, slot int, first_step int, n long"
+#: ``name`` is a phrase behind its language and a tab; ``tag`` packs its length, slot and first step.
+COUNTS = "name string, tag long, n long"
 
 
 def _encoded(text: bytes) -> tuple[int, bytes, bytes]:
@@ -102,7 +103,7 @@ def _blocks(docs: DataFrame, text: str, lang: str, shards: int) -> DataFrame:
     folder = new_run_folder(spark, "phrase-blocks")
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     # Small row groups, as a reader holds a whole one.
-    (rows.mapInArrow(run, BLOCKS).write.partitionBy("shard").option("parquet.block.size", 4 * BLOCK_BYTES).parquet(folder))
+    (rows.mapInArrow(run, BLOCKS).write.partitionBy("shard").option("parquet.block.size", 2 * BLOCK_BYTES).parquet(folder))
     return spark.read.schema(BLOCKS).parquet(folder)
 
 
@@ -137,11 +138,12 @@ def _counted(lang: str, ids: np.ndarray, words: pa.Array, step: int, cycle: int,
         if not len(at):
             continue
         first, counts = _distinct(ids, at, size, len(words))
-        phrase = pc.binary_join_element_wise(*(words.take(pa.array(ids[first + k])) for k in range(size)), b" ")
-        yield pa.RecordBatch.from_arrays(
-            [pa.repeat(lang, len(first)), phrase.cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(first)),
-             pa.array((hashes[first] >> np.uint64(64 - SLOT_BITS)).astype(np.int32)), pa.array(active[first].astype(np.int32)),
-             pa.array(counts.astype(np.int64))], names=["lang", "phrase", "size", "slot", "first_step", "n"])
+        parts = [words.take(pa.array(ids[first + k])) for k in range(size)]
+        parts[0] = pc.binary_join_element_wise(pa.scalar(lang.encode()), parts[0], b"\t")
+        tags = (size << SLOT_BITS | hashes[first] >> np.uint64(64 - SLOT_BITS)) << np.uint64(8) | active[first]
+        yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(*parts, b" ").cast(pa.string()),
+                                          pa.array(tags.astype(np.int64)), pa.array(counts.astype(np.int64))],
+                                         names=["name", "tag", "n"])
 
 
 def _scan(blocks: DataFrame, step: int, cycle: int, seen: np.ndarray) -> DataFrame:
@@ -163,29 +165,32 @@ def frequent_phrases(blocks: DataFrame, at_least: int, longest: int, cycle: int)
     folder = new_run_folder(spark, "phrase-counts")
     seen = np.full((longest - 1, 1 << SLOT_BITS), NEVER, dtype=np.uint8)
     step, last = 0, cycle - 1
-    over = F.col("first_step") + cycle - 1
-    enough = F.col("n") >= at_least
+    size, slot, first_step = (F.expr(f"CAST({part} AS INT)") for part in (
+        f"tag >> {SLOT_BITS + 8}", f"(tag >> 8) & {(1 << SLOT_BITS) - 1}", "tag & 255"))
+    over, enough = first_step + cycle - 1, F.col("n") >= at_least
     while step <= last:
         counts = _scan(blocks, step, cycle, seen)
         if step:
             counts = counts.unionByName(spark.read.schema(COUNTS).parquet(f"{folder}/step={step - 1}").where(over >= step))
-        totals = counts.groupBy("lang", "phrase", "size", "slot", "first_step").agg(F.sum("n").alias("n"))
         # Phrases that had their cycle without being frequent are done with.
-        totals.select(*counts.columns).where(enough | (over > step)).write.parquet(f"{folder}/step={step}")
-        found = (spark.read.schema(COUNTS).parquet(f"{folder}/step={step}").where(enough & (F.col("size") < longest))
-                 .select("size", "slot").distinct().toArrow())
+        (counts.groupBy("name", "tag").agg(F.sum("n").alias("n")).where(enough | (over > step))
+         .write.parquet(f"{folder}/step={step}"))
+        found = (spark.read.schema(COUNTS).parquet(f"{folder}/step={step}").where(enough & (size < longest))
+                 .select(size.alias("size"), slot.alias("slot")).distinct().toArrow())
         rows, slots = found["size"].to_numpy() - 1, found["slot"].to_numpy()
         new = seen[rows, slots] == NEVER
         step += 1
         if new.any():
             seen[rows[new], slots[new]] = step
             last = step + cycle - 1
-    counted = spark.read.schema(f"{COUNTS}, step int").parquet(folder)
-    return counted.where(enough & (over == F.col("step"))).select("lang", "phrase", "size", "n")
+    counted = spark.read.schema(f"{COUNTS}, step int").parquet(folder).where(enough & (over == F.col("step")))
+    phrase = F.substring_index("name", "\t", -1)
+    return counted.select(F.expr("left(name, length(name) - length(substring_index(name, '\t', -1)) - 1)").alias("lang"),
+                          phrase.alias("phrase"), size.alias("size"), "n")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", at_least: int = 30, longest: int = 4,
-                 covered_percent: int = 80, best: int = 2000, cycle: int = 3) -> DataFrame:
+                 covered_percent: int = 80, best: int = 2000, cycle: int = 2) -> DataFrame:
     """Each language's ``best`` phrases by how seldom their parts stand apart.
 
     A phrase's score is ``2,000,000 * a / (l + r)``, rounded down: ``a`` counts the phrase, ``l``
