@@ -18,3 +18,8 @@ def space_pieces(text: Column) -> Column:
     """``text`` split on single spaces, keeping empty pieces except trailing ones."""
     trimmed = F.rtrim(text)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
+
+
+def line_words(line: Column) -> Column:
+    """As ``space_pieces``, but an empty line is one empty word. A null line has none."""
+    return F.when(line == "", F.array(F.lit(""))).otherwise(F.coalesce(space_pieces(line), F.array().cast("array<string>")))

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.delivery import Receiver, deliver, delivery_report
 from eventide.functions.time import floor_div, floor_ts
 from eventide.operators import ordered
 
@@ -129,23 +130,10 @@ def series_rate(points: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
             .select(*SERIES, "timestamp", "line_id", rate.alias("rate")))
 
 
-def export_batches(points: DataFrame, batch_size: int, bucket_seconds: int = 86400) -> DataFrame:
-    """Group points into put bodies of at most ``batch_size`` points per metric.
+def export_batches(points: DataFrame, receiver: Receiver, batch_size: int) -> DataFrame:
+    """Send points as ``{metric, timestamp, value, tags}`` objects, and return how each batch fared.
 
-    Points are numbered per metric in time order (spread over time buckets,
-    so a busy metric is not numbered in one task) and cut into consecutive
-    batches; each body is the JSON array of ``{metric, timestamp, value,
-    tags}`` objects a time-series store accepts.
+    Batches are cut inside partitions, so points are not moved for it.
     """
-    numbered = ordered.row_number(points, ["metric"], floor_div(F.col("timestamp"), bucket_seconds),
-                                  ["timestamp", "line_id"], "_pos")
-    batched = numbered.withColumn("_batch", F.floor((F.col("_pos") - 1) / batch_size).cast("long"))
-    point = F.struct("metric", "timestamp", "value", "tags")
-    return (batched.groupBy("metric", "_batch")
-            .agg(F.count(F.lit(1)).alias("points"),
-                 F.concat(F.lit("["), F.array_join(F.transform(
-                     F.array_sort(F.collect_list(F.struct("_pos", F.to_json(point).alias("j")))),
-                     lambda e: e["j"]), ","), F.lit("]")).alias("body"))
-            .select(F.concat_ws(":", "metric", F.col("_batch").cast("string")).alias("batch_id"),
-                    "points", F.col("points").alias("success"), F.lit(0).cast("long").alias("failed"),
-                    "body"))
+    rows = points.select("metric", "timestamp", "value", "tags")
+    return delivery_report(deliver(rows, F.struct("*"), receiver, batch_size))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide import sinks
+from eventide.delivery import Receiver, accept_all
 from eventide.functions.severity import band_severity
 from eventide.functions.time import floor_div, floor_ts, utc_day
 from eventide.operators.sequences import count_windows, sliding_count_sums
@@ -111,7 +112,8 @@ def fan_integer_mean_every_3(spark: SparkSession, data_dir: str, n: int = 3) ->
     groups = count_windows(readings, ["fan_number"], _bucket(), ORDER, n, "group_index")
     totals = (groups.groupBy("fan_number", "group_index")
               .agg(F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("last_timestamp"),
-                   F.sum(F.col("value").try_cast("long")).alias("_sum")))
+                   # Three large readings can pass 64 bits.
+                   F.sum(F.col("value").try_cast("long").cast("decimal(20,0)")).alias("_sum")))
     return (totals.where(F.col("_n") == n)
             .select("fan_number", "group_index", "last_timestamp",
                     F.expr(f"_sum div {n}").alias("mean_power")))
@@ -144,21 +146,15 @@ def fan_hourly_power_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("fan_number", "hour_start", "readings").agg(F.avg("value").alias("trimmed_mean")))
 
 
-def export_metric_batches(spark: SparkSession, data_dir: str, batch_size: int = 50,
-                          out_root: str | None = None) -> DataFrame:
-    """Send valid points as JSON put bodies in batches of at most ``batch_size``.
+def export_metric_batches(spark: SparkSession, data_dir: str, receiver: Receiver = accept_all, batch_size: int = 50) -> DataFrame:
+    """Send valid points to a time-series store in batches of at most ``batch_size``.
 
-    The bodies are written to the store folder (table ``metric_put_bodies``);
-    the result has one row per batch with its success count, plus one row per
-    kind of rejected point with its failure count.
+    One row per batch with the numbers of points that the store took and did not take, and one
+    per kind of point that was never sent because it is faulty.
     """
     readings = _readings(spark, data_dir)
-    batches = export_batches(valid_points(readings), batch_size)
-    sent = sinks.publish_and_read(batches, spark, "metric_put_bodies", out_root)
-    failures = (readings.where(F.col("error").isNotNull()).groupBy("error")
-                .agg(F.count(F.lit(1)).alias("failed"))
-                .select(F.concat(F.lit("rejected:"), F.col("error")).alias("batch_id"),
-                        F.col("failed").alias("points"), F.lit(0).cast("long").alias("success"),
-                        "failed", F.lit(None).cast("string").alias("body")))
-    return sent.unionByName(failures)
-
+    sent = export_batches(valid_points(readings), receiver, batch_size)
+    faulty = (readings.where(F.col("error").isNotNull()).groupBy(F.concat(F.lit("rejected:"), "error").alias("batch_id"))
+              .agg(F.count(F.lit(1)).alias("points"), F.lit(0).cast("long").alias("success"), F.count(F.lit(1)).alias("failed"),
+                   F.lit(0).alias("attempts")))
+    return sent.unionByName(faulty)

@@ -98,6 +98,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    _, p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     jvm, p, fs = _fs(spark, batch_dir)
     if not fs.exists(p):
@@ -127,6 +133,12 @@ def write_batch_output(df: DataFrame, root: str, batch_id: int, fmt: str = "parq
     writer.save(f"{batch_dir}/attempt-{uuid.uuid4().hex}")
 
 
+def read_batch_output(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """What the micro-batch ``batch_id`` wrote under ``root``; no rows if it wrote nothing."""
+    attempt = _complete_attempt(spark, f"{root.rstrip('/')}/batch={batch_id:012d}")
+    return spark.read.schema(schema).parquet(attempt) if attempt else spark.createDataFrame([], schema)
+
+
 def read_batch_outputs(spark: SparkSession, root: str, schema, fmt: str = "parquet",
                        partitioned: bool = False) -> DataFrame:
     """All committed micro-batch outputs under ``root``, one attempt per batch.

@@ -51,15 +51,21 @@ def decode_messages(raw: DataFrame, dedupe: bool = True, labelled: bool = True)
     ``tag``, an object ``content`` whose values are all strings, and a string
     ISO-8601 ``dateTime`` with an offset; otherwise 'bad', with the decoded
     columns null and the original text in ``raw``. A number, boolean, null or
-    object where text belongs makes the message bad.
+    object where text belongs makes the message bad. Unless ``labelled``, only ``content``
+    and ``dateTime`` are needed, and content values of other types read as their text.
     """
     rows = once(raw) if dedupe else raw
-    parsed = (rows.withColumn("_a", whole_objects("value", LOG_VALUE_SCHEMA))
-              .withColumn("_m", F.when(F.size("_a") == 1, F.get("_a", F.lit(0))))
-              .withColumn("_v", F.from_json("value", _TYPED_VALUE_SCHEMA, {"mode": "PERMISSIVE"})))
-    all_text = _is_text(F.col("_v.dateTime")) & F.coalesce(F.forall(F.map_values("_v.content"), _is_text), F.lit(False))
-    for name in ("level", "source", "tag") if labelled else ():
-        all_text &= _is_text(F.col(f"_v.{name}")) & F.col(f"_m.{name}").isNotNull()
+    # A generator keeps the optimizer from parsing again for every later use of a field.
+    once_parsed = F.inline_outer(F.array(F.struct(
+        whole_objects("value", LOG_VALUE_SCHEMA).alias("_a"),
+        F.from_json("value", _TYPED_VALUE_SCHEMA, {"mode": "PERMISSIVE"}).alias("_v"))))
+    parsed = (rows.select("msg_offset", "recv_time", "value", once_parsed)
+              .withColumn("_m", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))))
+    all_text = _is_text(F.col("_v.dateTime"))
+    if labelled:
+        all_text &= F.coalesce(F.forall(F.map_values("_v.content"), _is_text), F.lit(False))
+        for name in ("level", "source", "tag"):
+            all_text &= _is_text(F.col(f"_v.{name}")) & F.col(f"_m.{name}").isNotNull()
     event_time = parse_iso_instant(F.col("_m.dateTime"))
     ok = (F.col("value").isNotNull() & F.col("_m").isNotNull()
           & F.col("_m.content").isNotNull()

@@ -56,3 +56,15 @@ def valid_points(readings: DataFrame) -> DataFrame:
             .withColumn("model", F.col("tags")["model"])
             .withColumn("event_time", F.timestamp_micros(
                 F.try_multiply(F.col("timestamp"), F.lit(1_000_000).cast("long")))))
+
+
+def whole_readings(lines: DataFrame) -> DataFrame:
+    """One row per line of which every point is valid: ``line_id``, ``timestamp``, ``fan_number``, ``model``, the measures.
+
+    Redelivered lines stay.
+    """
+    cells = F.transform(F.split("line", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    split = lines.select("line_id", cells.alias("_f")).where(F.size("_f") == FIELD_COUNT)
+    read = split.select("line_id", F.col("_f")[0].try_cast("long").alias("timestamp"), F.col("_f")[1].alias("fan_number"),
+                        F.col("_f")[2].alias("model"), *[to_number(F.col("_f")[3 + i]).alias(m) for i, m in enumerate(MEASURES)])
+    return read.where((F.col("timestamp") > 0) & (F.col("fan_number") != "") & (F.col("model") != "")).dropna(subset=MEASURES)

@@ -1,20 +1,27 @@
-"""Clickstream streams: hot items per sliding window, and user sessions.
+"""Clickstream streams: hot items per sliding window, user sessions, and early view counts.
 
 Each window's top items, and each session, are emitted once, when the
-watermark has passed them.
+watermark has passed them. View counts of an hour also appear while it is open.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide import sinks
-from eventide.functions.time import seconds_to_ts
+from eventide.functions.time import floor_ts, seconds_to_ts
 from eventide.operators.ranking import top_n_per_group
+from eventide.session import ship_python_code
 from eventide.sources.tables import CLICKSTREAM_SCHEMA
-from eventide.streaming.common import landing_stream, run
+from eventide.streaming.common import landing_stream, on_time, run, start, watermarked
 
 RANKING_SCHEMA = T.StructType([
     T.StructField("window_end", T.TimestampType()),
@@ -106,3 +113,56 @@ def user_sessions_stream(spark: SparkSession, landing: str, out_path: str, check
 
 def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(SESSION_SCHEMA).parquet(out_path).select(*SESSION_SCHEMA.fieldNames())
+
+
+EARLY_SCHEMA = T.StructType([
+    T.StructField("item_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("view_count", T.LongType()), T.StructField("is_final", T.BooleanType()),
+])
+
+
+def _counted_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Views per item and hour of one partition, with the latest view's time."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["item_id", "start_us"]).aggregate([("latest", "count"), ("latest", "max")])
+        yield from counts.select(["item_id", "start_us", "latest_count", "latest_max"]).rename_columns(
+            ["item_id", "start_us", "views", "latest"]).combine_chunks().to_batches()
+
+
+def _early_counts(every_views: int, window_seconds: int) -> Callable:
+    """Passes on an item's count at each multiple of ``every_views``, and once more when its hour ends."""
+    def run_hour(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        (before,) = state.get if state.exists else (0,)
+        if state.hasTimedOut:
+            state.remove()
+            counts, final = [before], True
+        else:
+            now = before + sum(int(frame["views"].sum()) for frame in frames)
+            state.update((now,))
+            state.setTimeoutTimestamp(int(key[1]) // 1000 + window_seconds * 1000)
+            counts, final = list(range(before - before % every_views + every_views, now + 1, every_views)), False
+        if counts:
+            yield pd.DataFrame({"item_id": key[0], "start_us": key[1], "view_count": counts, "is_final": final})
+
+    return run_hour
+
+
+def hourly_item_views_early_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str, marks: str | None = None,
+                                   every_views: int = 11, window_seconds: int = 3600, delay_seconds: int = 3 * 3600,
+                                   every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Running view counts per item and hour, appended at every ``every_views``-th view and when the hour ends.
+
+    An hour ends once the watermark, ``delay_seconds`` behind the latest click, passes it. Each
+    partition of a micro-batch counts its views first, so a much viewed item sends few rows to its state.
+    """
+    ship_python_code()
+    clicks = landing_stream(spark, landing, CLICKSTREAM_SCHEMA, files_per_batch=files_per_batch)
+    views = (clicks.where(F.col("behavior") == "pv").withColumn("latest", seconds_to_ts("ts"))
+             .select("item_id", F.unix_micros(floor_ts("latest", window_seconds)).alias("start_us"), "latest"))
+    parts = views.mapInArrow(_counted_in_part, "item_id long, start_us long, views long, latest timestamp")
+    counts = (watermarked(parts, "latest", on_time(delay_seconds), marks).groupBy("item_id", "start_us")
+              .applyInPandasWithState(_early_counts(every_views, window_seconds),
+                                      "item_id long, start_us long, view_count long, is_final boolean", "views long",
+                                      "append", GroupStateTimeout.EventTimeTimeout))
+    rows = counts.select("item_id", F.timestamp_micros("start_us").alias("window_start"), "view_count", "is_final")
+    return start(rows.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint, every)

@@ -1,14 +1,16 @@
-"""Word count over a document stream, with long words routed to a side output."""
+"""Word counts over text streams: documents with a side output for long words, and lines by arrival."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide import sinks
+from eventide.functions.text import line_words
 from eventide.plans.documents import route_words, tokens
-from eventide.streaming.common import landing_stream, run
+from eventide.streaming.common import landing_stream, on_time, run, start, watermarked
 
 DOC_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -45,3 +47,29 @@ def read_totals(spark: SparkSession, out_root: str) -> DataFrame:
             .unionByName(rejected.withColumn("count", F.lit(1).cast("long"))
                          .withColumn("route", F.lit("rejected")))
             .groupBy("route", "word").agg(F.sum("count").alias("count")))
+
+
+LINE_SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("arrival_time", T.TimestampType()),
+                            T.StructField("bus_key", T.StringType()), T.StructField("line", T.StringType())])
+WINDOW_COUNT_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+
+
+def arriving_lines(spark: SparkSession, landing: str, marks: str | None, files_per_batch: int | None = None) -> DataFrame:
+    """Lines of text as the message bus took them, redelivered records once.
+
+    Arrival times never fall, so a copy is known until a later record has arrived.
+    """
+    lines = landing_stream(spark, landing, LINE_SCHEMA, files_per_batch=files_per_batch)
+    return watermarked(lines, "arrival_time", on_time(0), marks).dropDuplicates(["record_id", "arrival_time"])
+
+
+def arrival_window_word_count(spark: SparkSession, landing: str, out_path: str, checkpoint: str, marks: str | None = None,
+                              window_seconds: int = 5, every: str | None = None,
+                              files_per_batch: int | None = None) -> StreamingQuery:
+    """Count the words of each window of arrival time; a window is appended once a later line arrives or the input ends."""
+    words = arriving_lines(spark, landing, marks, files_per_batch).select("arrival_time", F.explode(line_words(F.col("line"))).alias("word"))
+    counts = (words.groupBy(F.window("arrival_time", f"{window_seconds} seconds").alias("w"), "word").count()
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
+    return start(counts.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint, every)

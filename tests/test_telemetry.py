@@ -5,6 +5,7 @@ import json
 import pytest
 
 from eventide.operators.timeseries import export_batches
+from eventide.plans.telemetry import fan_integer_mean_every_3
 from eventide.plans import reference_sql, telemetry
 from eventide.sources.sensors import parse_readings, valid_points
 from tests.helpers import assert_same, duck
@@ -44,11 +45,24 @@ def test_reading_becomes_four_points(spark):
     assert [(r.metric, r.error) for r in by_line[4]] == [(None, "format")]
 
 
-def test_export_batches_are_bounded_and_complete(spark, sf001):
+def test_export_counts_what_the_store_took(spark, sf001):
     points = valid_points(parse_readings(spark.read.parquet(f"{sf001}/sensor_lines.parquet")))
-    batches = export_batches(points, 7).collect()
-    assert all(b.points <= 7 for b in batches)
-    sent = [p for b in batches for p in json.loads(b.body)]
-    assert len(sent) == points.count() == sum(b.success for b in batches)
-    assert {tuple(sorted(p["tags"].items())) for p in sent} <= {
-        (("fanNumber", r.fan_number), ("model", r.model)) for r in points.collect()}
+
+    def store(rows):
+        sent = [json.loads(r) for r in rows]
+        if len(sent) < 7:
+            raise ConnectionError("made up: the store drops small batches")
+        return [i for i, p in enumerate(sent) if p["metric"] == "windSpeed"]
+
+    batches = export_batches(points, store, 7).collect()
+    assert all(b.points <= 7 and b.success + b.failed == b.points for b in batches)
+    assert sum(b.points for b in batches) == points.count()
+    assert all(b.failed == b.points and b.attempts == 5 for b in batches if b.points < 7)
+    taken = sum(b.success for b in batches)
+    assert 0 < taken <= points.where("metric != 'windSpeed'").count()
+
+
+def test_large_readings_have_an_integer_mean(spark, tmp_path):
+    lines = [(i, f"{i + 1},f,m,1,1,1,5e18") for i in range(3)]
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(f"{tmp_path}/sensor_lines.parquet")
+    assert [r.mean_power for r in fan_integer_mean_every_3(spark, str(tmp_path)).collect()] == [5 * 10 ** 18]
