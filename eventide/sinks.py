@@ -104,6 +104,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path``, by name."""
+    _, p, fs = _fs(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     jvm, p, fs = _fs(spark, batch_dir)
     if not fs.exists(p):

@@ -1,21 +1,26 @@
-"""User accumulators over tumbling windows of a stream.
+"""User accumulators and window functions over tumbling windows of a stream.
 
 Each micro-batch folds its rows into one partial state per input partition,
 key and window (the map-side half of ``eventide.operators.custom.accumulate``),
 so a busy key sends a few small states, not its rows, through the shuffle.
 Keyed state then merges those partial states per key and window and emits
 the finished value once, when the watermark passes the window's end.
+
+A window function sees all rows of its window. They wait in a list state, to which each
+micro-batch only appends, and go to the function when the window closes.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.custom import Accumulator, dump_state, partial_states
@@ -76,3 +81,50 @@ def accumulate_windows_stream(df: DataFrame, keys: Sequence[str], ts: str, windo
     return merged.select(
         *keys, F.timestamp_micros("_start_us").alias("window_start"),
         F.timestamp_micros(F.col("_start_us") + window_seconds * 1_000_000).alias("window_end"), out)
+
+
+#: The list state needs this store.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class _WaitingRows(StatefulProcessor):
+    """Keeps a window's rows until it ends, then hands them to the caller's function."""
+
+    def __init__(self, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> None:
+        self.fn = fn
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.frames = handle.getListState("frames", "frame binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new, end = [], None
+        for frame in rows:
+            if len(frame):
+                new.append((pickle.dumps(frame),))
+                end = frame["window_end"].iloc[0]
+        if new:
+            self.frames.appendList(new)
+            self.handle.registerTimer(int(end.timestamp() * 1000))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self.fn(pickle.loads(frame) for (frame,) in self.frames.get())
+        self.frames.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def apply_per_window_stream(df: DataFrame, keys: Sequence[str], ts: str, window_seconds: int,
+                            fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: T.StructType) -> DataFrame:
+    """``eventide.operators.custom.apply_per_window`` over a stream with a watermark on ``ts``.
+
+    ``fn`` gets a window's rows, once, when the watermark has passed its end.
+    """
+    ship_python_code()
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    w = F.window(ts, f"{window_seconds} seconds")
+    framed = df.withColumn("window_start", w["start"]).withColumn("window_end", w["end"])
+    return framed.groupBy(*keys, "window_start").transformWithStateInPandas(
+        statefulProcessor=_WaitingRows(fn), outputStructType=schema, outputMode="Append", timeMode="EventTime")

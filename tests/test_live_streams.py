@@ -1,6 +1,7 @@
 """Streams that close at the end of their input, against their result in one piece. All rows are made up for the tests."""
 
 import collections
+import json
 import os
 import tempfile
 
@@ -8,7 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from eventide.streaming import clickstream, documents, telemetry
+from eventide.plans.logs import RUN_SCHEMA, answered_requests, longest_error_run
+from eventide.operators.custom import apply_per_window
+from eventide.sources.logs import ok_logs
+from eventide.streaming import clickstream, documents, feeds, telemetry, traffic
 from eventide.streaming.common import end_input
 from tests.helpers import spark_rows
 
@@ -113,3 +117,71 @@ def test_early_view_counts(spark, folder):
               r["view_count"], r["is_final"]) for r in spark.read.parquet(f"{folder}/out").collect()]
     assert sorted(found) == [(7, 0, 11, False), (7, 0, 22, False), (7, 0, 26, True), (8, 0, 1, True), (9, 1, 1, True), (9, 2, 1, True),
                              (9, 9, 1, True)]
+
+
+def _log(offset: int, second: float, source: str = "api", status: str = "200") -> dict:
+    stamp = _stamp(second).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+    value = {"level": "INFO", "dateTime": stamp, "source": source, "tag": "access", "content": {"status": status}}
+    return {"msg_offset": offset, "recv_time": _stamp(second), "value": json.dumps(value)}
+
+
+def test_counts_are_corrected_until_the_grace_period_ends(spark, folder):
+    parts = [
+        [_log(1, 10), _log(2, 59.999), _log(3, 60), {"msg_offset": 4, "recv_time": None, "value": "{"}],
+        [_log(3, 60), _log(5, 121)],      # the first minute closes
+        [_log(6, 20), _log(7, 179.999)],  # a late log that still counts; the next is just inside the grace period
+        [_log(8, 21), _log(9, 180)],      # counts too: the grace period ends with the later log
+        [_log(10, 22), _log(11, 61, "db"), _log(12, 500)],
+        [_log(13, 62), _log(14, 23, "db")],
+    ]
+
+    def run():
+        traffic.corrected_traffic_stream(spark, f"{folder}/in", f"{folder}/out", f"{folder}/chk", f"{folder}/marks", files_per_batch=1)
+
+    seen = []
+    for i, part in enumerate(parts):
+        land(f"{folder}/in", f"{i}.parquet", pd.DataFrame(part))
+        if i != 2:  # two files at once in between
+            run()
+        seen.append({(r["source"], r["minute"].minute): r["log_count"] for r in traffic.read_traffic(spark, f"{folder}/out").collect()})
+    end_input(spark, f"{folder}/marks")
+    run()
+    assert ("api", 0) not in seen[0] and seen[1]["api", 0] == 2 and seen[3]["api", 0] == 4
+    found = {(r["source"], r["minute"].minute): tuple(r)[2:] for r in traffic.read_traffic(spark, f"{folder}/out").collect()}
+    assert found == {("api", 0): (5, 4, 1), ("api", 1): (2, 1, 1), ("api", 2): (2, 2, 0), ("api", 3): (1, 1, 0), ("api", 8): (1, 1, 0),
+                     ("db", 0): (1, 0, 1), ("db", 1): (1, 1, 0)}
+
+
+def test_window_functions_see_the_same_rows_as_in_batch(spark, folder):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame([_log(i, s, rng.choice(["api", "db"]), rng.choice(["200", "500", "n/a"]))
+                         for i, s in enumerate(np.sort(rng.integers(0, 9000, 150)).tolist())])
+    for i, (a, b) in enumerate([(0, 50), (49, 90), (90, 150)]):
+        land(f"{folder}/in", f"{i}.parquet", rows[a:b])
+        traffic.error_runs_stream(spark, f"{folder}/in", f"{folder}/out", f"{folder}/chk", f"{folder}/marks", files_per_batch=1)
+    end_input(spark, f"{folder}/marks")
+    traffic.error_runs_stream(spark, f"{folder}/in", f"{folder}/out", f"{folder}/chk", f"{folder}/marks")
+    requests = answered_requests(ok_logs(spark.createDataFrame(rows, traffic.LOG_SCHEMA)))
+    batch = apply_per_window(requests, ["source"], "event_time", 3600, longest_error_run, RUN_SCHEMA)
+    assert spark_rows(spark.read.schema(RUN_SCHEMA).parquet(f"{folder}/out")) == spark_rows(batch)
+    assert batch.count() == 6
+
+
+def test_sql_text_runs_on_a_feed(spark, folder):
+    rows = pd.DataFrame({"record_id": [1, 2, 2, 3, 4], "arrival_time": [_stamp(t) for t in (0, 119, 119, 120, 500)],
+                         "bus_key": ["r1", None, None, "r1", "r2"], "line": ["a", None, None, "", "b c"]})
+    longest = "insert into target (room, pv) SELECT max(room), max(length(line)) FROM feed GROUP BY window(arrival_time, '1 hour')"
+    for i, (a, b) in enumerate([(0, 3), (2, 5)]):
+        land(f"{folder}/in", f"{i}.parquet", rows[a:b])
+        feeds.sql_window_stream(spark, f"{folder}/in", f"{folder}/target", f"{folder}/chk", f"{folder}/marks")
+    end_input(spark, f"{folder}/marks")
+    feeds.sql_window_stream(spark, f"{folder}/in", f"{folder}/target", f"{folder}/chk", f"{folder}/marks")
+    found = feeds.read_target(spark, f"{folder}/target").selectExpr("room", "minute(win_start)", "minute(win_end)", "pv")
+    want = [(None, 0, 2, 0), ("r1", 0, 2, 1), ("r1", 2, 4, 1), ("r2", 8, 10, 1)]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+    # Another statement adds to the same table.
+    feeds.sql_window_stream(spark, f"{folder}/in", f"{folder}/target", f"{folder}/chk2", f"{folder}/marks2", longest, job="longest")
+    end_input(spark, f"{folder}/marks2")
+    feeds.sql_window_stream(spark, f"{folder}/in", f"{folder}/target", f"{folder}/chk2", f"{folder}/marks2", longest, job="longest")
+    found = feeds.read_target(spark, f"{folder}/target").collect()
+    assert len(found) == 5 and ("r2", None, None, 3) in [tuple(r) for r in found]
