@@ -6,13 +6,16 @@ after round, until no row needs another one. Finished rows leave the loop
 and are kept aside as a written table, so each round works only on the rows
 still in it and no round's plan grows with the number of rounds before it.
 
+``spread`` is for steps that make other rows: each round passes on only rows that
+no earlier round has seen.
+
 ``iterate_values`` is for steps that need nothing but the value itself: all
 rounds of a batch of values run inside its task, without a job per round.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -82,3 +85,24 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], conditi
     for part in finished[1:]:
         result = result.unionByName(part)
     return result
+
+
+def spread(first: DataFrame, step: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``first``, and all that ``step`` makes of its rows, of the rows made of those, and so on.
+
+    A row counts as seen when an earlier round has its ``keys``, which must not be null; it then goes no
+    further, so circles end. Every round reads the last one's rows and writes its own to the shared
+    work folder, and the plan stays the same from round to round.
+    """
+    spark = first.sparkSession
+    folder = f"{new_run_folder(spark, 'spread')}/rows"
+    number, new = 0, first.dropDuplicates(list(keys))
+    while True:
+        new.write.parquet(f"{folder}/round={number}")
+        latest = spark.read.schema(first.schema).parquet(f"{folder}/round={number}")
+        seen = spark.read.schema(first.schema).parquet(folder)
+        if latest.isEmpty():
+            return seen.select(*first.columns)
+        new = step(latest).select(*first.columns).dropDuplicates(list(keys)).join(seen.select(*keys), list(keys), "left_anti")
+        new = new.select(*first.columns)
+        number += 1

@@ -30,13 +30,13 @@ def pair_spans(spans: DataFrame, window_seconds: int = 10) -> DataFrame:
                          F.window("log_time", f"{window_seconds} seconds")["end"]))
     group = ["window_end", "req_id", *SIGNATURE]
     order = F.struct("log_time", "line_id")
-    client = (calls.where(F.col("metric") == CLIENT).groupBy(*group)
-              .agg(F.max_by(F.struct(F.col("log_time"), F.col("line_id"), F.col("app_id"),
-                                     F.col("ip_address")), order).alias("c")))
-    server = (calls.where(F.col("metric") == SERVER).groupBy(*group)
-              .agg(F.max_by(F.struct(F.col("log_time"), F.col("line_id"), F.col("app_id")),
-                            order).alias("s")))
-    candidates = client.join(server, on=group)
+
+    def last(metric: str, *fields: str):
+        of_side = F.col("metric") == metric
+        return F.max_by(F.when(of_side, F.struct("log_time", "line_id", *fields)), F.when(of_side, order))
+
+    candidates = (calls.groupBy(*group).agg(last(CLIENT, "app_id", "ip_address").alias("c"), last(SERVER, "app_id").alias("s"))
+                  .where(F.col("c").isNotNull() & F.col("s").isNotNull()))
     node = F.struct(
         F.col("rpc_id"), F.col("c.app_id").alias("parent_app_id"), F.col("s.app_id").alias("app_id"),
         F.col("iface"), F.col("service"), F.col("method"), F.col("c.ip_address").alias("ip_address"))

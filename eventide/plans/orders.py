@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.time import floor_ts
 from eventide.functions.udfs import register_scale_function
 from eventide.operators.iterate import ValueStep, iterate_values
 from eventide.operators.joins import asof_join, interval_join, seconds_between, validity_intervals
@@ -85,6 +86,17 @@ def convert_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
                          (F.col("amount") * F.col("r.rate")).alias("base_amount"))
 
 
+def hourly_turnover(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per hour and currency: orders, those without a rate at their time, and the others' ``amount * rate`` summed up."""
+    versions = validity_intervals(rates, ["currency"], "rate_time", [F.desc("rate")])
+    valued = asof_join(orders, versions, ["currency"], "order_time", ["rate"], how="left")
+    rate = F.col("version.rate")
+    return (valued.groupBy(floor_ts("order_time", 3600).alias("hour_start"), "currency")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(rate.isNull()).alias("unvalued"),
+                 F.coalesce(F.sum(F.col("amount").cast("decimal(19,0)") * rate.cast("decimal(19,0)")), F.lit(0))
+                 .cast("decimal(38,0)").alias("turnover")))
+
+
 def orders_in_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order amounts converted with the exchange rate in force at the order time."""
     return convert_orders(read_table(spark, data_dir, "shop_orders"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide import sinks
 from eventide.functions.time import floor_ts
 from eventide.operators import traces as T
+from eventide.operators.iterate import spread
 from eventide.sources.rpc import SPAN_COLUMNS, parse_lines
 from eventide.sources.tables import read_table
 
@@ -75,3 +76,25 @@ def service_call_edges_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     start = F.col("window_end") - F.expr("INTERVAL 10 SECONDS")
     return (nodes.groupBy(floor_ts(start, 3600).alias("hour_start"), "parent_app_id", "app_id")
             .agg(F.count(F.lit(1)).alias("calls"), F.count_distinct("req_id").alias("requests")))
+
+
+ENDPOINT = ["service", "method"]
+AFFECTED = ["affected_service", "affected_method"]
+
+
+def endpoint_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every endpoint, the others that fail with it as they call it, directly or through others, and how far away they are."""
+    nodes = rpc_span_pairs(spark, data_dir).select("window_end", "req_id", "rpc_id", *ENDPOINT)
+    callers = nodes.select("window_end", "req_id", F.col("rpc_id").alias("caller_id"),
+                           *[F.col(c).alias(a) for c, a in zip(ENDPOINT, AFFECTED)])
+    called = nodes.where(F.contains("rpc_id", F.lit("."))).withColumn("caller_id", F.regexp_replace("rpc_id", r"\.[^.]*\z", ""))
+    calls = sinks.publish_and_read(called.join(callers, ["window_end", "req_id", "caller_id"]).select(*ENDPOINT, *AFFECTED).distinct(),
+                                   spark, "endpoint_calls")
+    further = calls.select(*[F.col(c).alias(f"via_{c}") for c in ENDPOINT], *[F.col(a).alias(f"next_{a}") for a in AFFECTED])
+
+    def callers_of_callers(found: DataFrame) -> DataFrame:
+        joined = found.join(further, [F.col(a) == F.col(f"via_{c}") for c, a in zip(ENDPOINT, AFFECTED)])
+        return joined.select(*ENDPOINT, *[F.col(f"next_{a}").alias(a) for a in AFFECTED], (F.col("hops") + 1).alias("hops"))
+
+    reached = spread(calls.withColumn("hops", F.lit(1)), callers_of_callers, [*ENDPOINT, *AFFECTED])
+    return reached.where(~((F.col("service") == F.col("affected_service")) & (F.col("method") == F.col("affected_method"))))

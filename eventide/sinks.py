@@ -10,7 +10,6 @@ of old versions is left to the storage's own life-cycle rules.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,7 +135,7 @@ def write_batch_output(df: DataFrame, root: str, batch_id: int, fmt: str = "parq
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{batch_dir}/attempt-{uuid.uuid4().hex}")
+    writer.save(f"{batch_dir}/attempt={uuid.uuid4().hex}")
 
 
 def read_batch_output(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
@@ -164,7 +163,5 @@ def read_batch_outputs(spark: SparkSession, root: str, schema, fmt: str = "parqu
         return spark.createDataFrame([], schema)
     if not partitioned:
         return spark.read.format(fmt).schema(schema).load(paths)
-    # Partition folders sit below each attempt, so each attempt is its own base path.
-    parts = [spark.read.format(fmt).schema(schema).option("basePath", path).load(path)
-             for path in paths]
-    return functools.reduce(DataFrame.unionByName, parts)
+    names = [f.name for f in schema.fields]
+    return spark.read.format(fmt).schema(schema).option("basePath", root).load(paths).select(*names)

@@ -8,6 +8,8 @@ and goes no further. Write it with ``end_input`` once the stream has read its la
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from eventide.sinks import make_folder
 
 #: The time of an end mark; rows are earlier.
 END = "9999-01-01"
+END_US = int(dt.datetime.fromisoformat(f"{END}T00:00:00+00:00").timestamp()) * 1_000_000
 
 
 def landing_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",

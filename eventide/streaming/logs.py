@@ -153,7 +153,7 @@ def period_metric_stream(spark: SparkSession, partials_root: str, out_root: str,
     """Roll minute sums up into every period of their rule as windows close."""
     ship_python_code()
     delay_minutes = -(-delay_seconds // 60) + 1
-    partials = (spark.readStream.schema(PARTIAL_SCHEMA).parquet(f"{partials_root}/batch=*/attempt-*")
+    partials = (spark.readStream.schema(PARTIAL_SCHEMA).parquet(f"{partials_root}/batch=*/attempt=*")
                 .withColumn("t", F.unix_micros("minute"))
                 .withWatermark("minute", on_time(60 * delay_minutes)))
     rolled = ordered_sequences(partials, ["rule_id", "dims"], ["t", "batch_id", "part_no"],

@@ -10,7 +10,6 @@ therefore comes to the same result, and what it had written in full counts once.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from eventide.functions.time import MICROS, floor_ts
 from eventide.plans.logs import RUN_SCHEMA, answered_requests, longest_error_run
 from eventide.sources import logs as L
 from eventide.streaming.aggregates import apply_per_window_stream
-from eventide.streaming.common import END, landing_stream, on_time, start, watermarked, with_end_marks
+from eventide.streaming.common import END, END_US, landing_stream, on_time, start, watermarked, with_end_marks
 
 LOG_SCHEMA = "msg_offset long, recv_time timestamp, value string"
 COUNT_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("minute", T.TimestampType()),
@@ -33,7 +32,6 @@ PROGRESS_SCHEMA = "latest_us long, last_offset long"
 ASIDE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("source", T.StringType()),
                              T.StructField("event_time", T.TimestampType())])
 MINUTE = 60
-END_US = int(dt.datetime.fromisoformat(f"{END}T00:00:00+00:00").timestamp()) * MICROS
 
 
 def _correct_counts(batch: DataFrame, batch_id: int, out_root: str, delay_us: int, grace_us: int) -> None:

@@ -1,13 +1,18 @@
 """Trace jobs against their plain-SQL statements, plus hand-built pairing cases."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.operators.iterate import spread
 from eventide.operators.traces import assemble_trees, count_tree_shapes, pair_spans
 from eventide.plans import reference_sql, traces
 from eventide.sources.rpc import parse_lines
 from tests.helpers import assert_same, duck
 
-EXACT = ["parse_rpc_logs", "rpc_span_pairs", "call_trees", "trace_topology", "service_call_edges_hourly"]
+EXACT = ["parse_rpc_logs", "rpc_span_pairs", "call_trees", "trace_topology", "service_call_edges_hourly",
+         "endpoint_impact"]
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -18,9 +23,9 @@ def test_matches_sql(spark, data_root, name, scale):
     assert_same(df, duck(data_dir), reference_sql(name))
 
 
-def _line(i, req, rpc, metric, app, t="2018-11-07 14:44:27.22"):
-    # Made-up call log line for the test.
-    return (i, f'ANALYSIS,{t},2,{{"condition":{{"method":"get","service":"users","iface":"UserApi",'
+def _line(i, req, rpc, metric, app, t="2025-03-09 08:15:30.5"):
+    # Made up for the test; times are at UTC+8.
+    return (i, f'CALLS,{t},7,{{"condition":{{"method":"get","service":"users","iface":"UserApi",'
                f'"appid":"{app}","rpcid":"{rpc}","reqid":"{req}"}},'
                f'"entityMata":{{"ipAddress":"192.0.2.1","metric":"{metric}"}}}}')
 
@@ -42,16 +47,32 @@ def test_identical_trees_are_counted_together(spark):
     lines = spark.createDataFrame(rows, "line_id long, line string")
     spans = parse_lines(lines)
     first = spans.orderBy("line_id").first()
-    assert first.log_time.timestamp() * 1000 == 1541573067220
+    assert first.log_time.timestamp() * 1000 == dt.datetime(2025, 3, 9, 0, 15, 30, 500_000, dt.timezone.utc).timestamp() * 1000
     shapes = count_tree_shapes(assemble_trees(pair_spans(spans))).collect()
     assert [(len(s.nodes), s.request_count) for s in shapes] == [(2, 2)]
 
 
 def test_latest_client_wins(spark):
-    rows = [_line(1, "r", "1.1", "REQUEST_CLIENT", "a", "2018-11-07 14:44:21"),
-            _line(2, "r", "1.1", "REQUEST_CLIENT", "b", "2018-11-07 14:44:22"),
-            _line(3, "r", "1.1", "REQUEST_SERVER", "s1", "2018-11-07 14:44:23"),
-            _line(4, "r", "1.1", "REQUEST_SERVER", "s2", "2018-11-07 14:44:23"),
-            _line(5, "r", "1.1", "REQUEST_SERVER", "s3", "2018-11-07 14:44:31")]
+    rows = [_line(1, "r", "1.1", "REQUEST_CLIENT", "a", "2025-03-09 08:15:21"),
+            _line(2, "r", "1.1", "REQUEST_CLIENT", "b", "2025-03-09 08:15:22"),
+            _line(3, "r", "1.1", "REQUEST_SERVER", "s1", "2025-03-09 08:15:23"),
+            _line(4, "r", "1.1", "REQUEST_SERVER", "s2", "2025-03-09 08:15:23"),
+            _line(5, "r", "1.1", "REQUEST_SERVER", "s3", "2025-03-09 08:15:31")]
     nodes = pair_spans(parse_lines(spark.createDataFrame(rows, "line_id long, line string"))).collect()
     assert [(n.parent_app_id, n.app_id) for n in nodes] == [("b", "s2")]
+
+
+def test_spread_ends_on_circles_and_keeps_the_shortest_way(spark):
+    edges = [(i, i + 1) for i in range(12)] + [(5, 2), (0, 6), (6, 0), (3, 3)]
+    calls = spark.createDataFrame(edges, "a int, b int")
+    further = calls.selectExpr("a AS via", "b AS next")
+    found = spread(calls.selectExpr("a", "b", "1 AS hops"),
+                   lambda rows: rows.join(further, F.col("b") == F.col("via")).selectExpr("a", "next AS b", "hops + 1 AS hops"), ["a", "b"])
+    want = {}
+    for start in range(13):
+        frontier, hops = {start}, 0
+        while frontier:
+            hops += 1
+            frontier = {b for a, b in edges if a in frontier} - {b for a, b in want if a == start}
+            want |= {(start, b): hops for b in frontier}
+    assert {(r["a"], r["b"]): r["hops"] for r in found.collect()} == want
