@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.session import ship_python_code
+
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -41,29 +47,22 @@ def write_delimited(df: DataFrame, path: str, sep: str = "#", row_sep: str = "$"
                     comment_text: str = " exported rows follow the header") -> None:
     """Write ``df`` as delimited text to a new folder ``path``.
 
-    With ``comment`` set, one comment line is placed among the data rows of
-    the first output file; readers given the same comment character skip it.
-    The comment rides on a hash partitioning of the rows (as many parts as
-    the session's shuffle partitions), and its position inside the file is
-    fixed by a sort on the same hash, so it lies between data rows.
+    With ``comment`` set, one comment line stands behind the first partition's first row; readers
+    given the same comment character skip it. Values that start with that character are quoted.
     """
-    options = delimited_options(sep, row_sep, header, comment or "#")
-    options.pop("comment")
-    options.pop("multiLine")
-    options.pop("mode")
-    if comment is None:
-        df.write.options(**options).csv(path)
-        return
-    cols = df.columns
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    key = F.xxhash64(*[F.col(c) for c in cols])
-    data = df.withColumn("_k", key).withColumn("_p", F.pmod(F.col("_k"), F.lit(parts)))
-    first, *rest = df.schema.fields
-    note = df.sparkSession.createDataFrame(
-        [(comment + comment_text, *([None] * len(rest)), 0, 0)],
-        T.StructType([T.StructField(first.name, T.StringType()), *[
-            T.StructField(f.name, f.dataType) for f in rest],
-            T.StructField("_k", T.LongType()), T.StructField("_p", T.LongType())]))
-    with_note = data.withColumn(first.name, F.col(first.name).cast("string")).unionByName(note)
-    (with_note.repartition(parts, "_p").sortWithinPartitions("_k").drop("_k", "_p")
-     .write.options(**options).csv(path))
+    ship_python_code()
+    options = {k: v for k, v in delimited_options(sep, row_sep, header, comment or "").items()
+               if v and k not in ("multiLine", "mode", "header")}
+    names = sep.join(df.columns)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, behind = [names] if header else [], [comment + comment_text] if comment and TaskContext.get().partitionId() == 0 else []
+        for batch in batches:
+            if batch.num_rows:
+                lines = batch.column(0)
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(before, lines.type), lines[:1], pa.array(behind, lines.type),
+                                                                    lines[1:]])], names=["value"])
+                before, behind = [], []
+
+    rows = df.select(F.to_csv(F.struct(*df.columns), options).alias("value"))
+    rows.mapInArrow(with_header, "value string").write.option("lineSep", row_sep).text(path)

@@ -12,7 +12,7 @@ import pytest
 from eventide.plans.logs import RUN_SCHEMA, answered_requests, longest_error_run
 from eventide.operators.custom import apply_per_window
 from eventide.sources.logs import ok_logs
-from eventide.streaming import clickstream, documents, feeds, telemetry, traffic
+from eventide.streaming import clickstream, documents, feeds, orders, telemetry, traffic
 from eventide.streaming.common import end_input
 from tests.helpers import spark_rows
 
@@ -185,3 +185,29 @@ def test_sql_text_runs_on_a_feed(spark, folder):
     feeds.sql_window_stream(spark, f"{folder}/in", f"{folder}/target", f"{folder}/chk2", f"{folder}/marks2", longest, job="longest")
     found = feeds.read_target(spark, f"{folder}/target").collect()
     assert len(found) == 5 and ("r2", None, None, 3) in [tuple(r) for r in found]
+
+
+def test_a_rate_that_arrives_after_its_order_counts(spark, folder):
+    def order(second, amount, currency="EUR"):
+        return {"order_id": f"o{second}", "product_name": None, "amount": amount, "currency": currency, "order_time": _stamp(second)}
+
+    def rate(second, value, currency="EUR"):
+        return {"currency": currency, "rate": value, "rate_time": _stamp(second)}
+
+    def run():
+        orders.hourly_turnover_stream(spark, f"{folder}/orders", f"{folder}/rates", f"{folder}/out", f"{folder}/chk", f"{folder}/marks")
+
+    steps = [([order(10, 3), order(3599, 5), order(7300, 1), order(20, 7, None)], [rate(10, 2)]),
+             ([order(7299, 2, "USD")], [rate(3599, 10), rate(3599, 9), rate(3600, 99)]),  # late for the streams, but in time
+             ([order(9000, 2)], [rate(3610, 4), rate(3610, 4)])]
+    closed = []
+    for i, (placed, published) in enumerate(steps):
+        land(f"{folder}/orders", f"{i}.parquet", pd.DataFrame(placed))
+        land(f"{folder}/rates", f"{i}.parquet", pd.DataFrame(published))
+        run()
+        closed.append(orders.read_turnover(spark, f"{folder}/out").count())
+    end_input(spark, f"{folder}/marks")
+    run()
+    found = {(r["hour_start"].hour, r["currency"]): tuple(r)[2:] for r in orders.read_turnover(spark, f"{folder}/out").collect()}
+    assert closed == [0, 0, 2]
+    assert found == {(0, "EUR"): (2, 0, 56), (0, None): (1, 1, 0), (2, "EUR"): (2, 0, 12), (2, "USD"): (1, 1, 0)}

@@ -1,6 +1,7 @@
 """Values at the edge of what a job accepts. All rows are made up for the tests."""
 
 from eventide.plans.alerts import decode_netsec
+from eventide.plans.logs import rt_percentiles_approx
 from eventide.sources.files import read_delimited, write_delimited
 from eventide.sources.logs import decode_messages, ok_logs
 
@@ -26,7 +27,21 @@ def test_sensor_messages_with_tails_or_far_times(spark):
 
 
 def test_delimited_text_keeps_spaces_and_tells_empty_from_null(spark, tmp_path):
-    rows = [("a", "  both  "), ("b", ""), ("c", None), ("d", " "), ("e", "x#y$z"), ("f", 'say "hi"')]
+    rows = [("a", "  both  "), ("b", ""), ("c", None), ("d", " "), ("e", "x#y$z"), ("f", 'say "hi"'), ("g", "%"), ("%h", "% not a comment"), ("$", "$#")]
     df = spark.createDataFrame(rows, "id string, name string")
     write_delimited(df, str(tmp_path / "out"))
-    assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "out"), df.schema).collect())) == rows
+    assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "out"), df.schema).collect())) == sorted(rows)
+
+
+def test_metrics_take_content_of_any_type(spark):
+    values = [LOG, LOG.replace('"5"', "12.5"), LOG.replace('"rt":"5"', '"rt":"5","region":null'), LOG.replace('"2025-09-01T00:00:00Z"', "5"),
+              LOG.replace('{"rt":"5"}', '"text"')]
+    raw = spark.createDataFrame(list(enumerate(values)), "msg_offset long, value string").selectExpr(
+        "msg_offset", "timestamp'2025-09-01' AS recv_time", "value")
+    assert {r["msg_offset"]: r["content"]["rt"] for r in ok_logs(raw, labelled=False).collect()} == {0: "5", 1: "12.5", 2: "5"}
+    assert [r["msg_offset"] for r in ok_logs(raw).collect()] == [0]
+
+
+def test_a_log_is_parsed_once(spark, sf001):
+    plan = rt_percentiles_approx(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 4
