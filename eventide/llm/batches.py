@@ -41,13 +41,13 @@ def texts(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def together(values: list[bytes | None]) -> Iterator[list[bytes]]:
-    """The texts, null ones empty, in groups of about ``TOGETHER`` bytes, to bound memory."""
+def together(values: list[bytes | None], most: int = TOGETHER) -> Iterator[list[bytes]]:
+    """The texts, null ones empty, in groups of about ``most`` bytes, to bound memory."""
     group, size = [], 0
     for value in values:
         group.append(value or b"")
         size += len(group[-1])
-        if size >= TOGETHER:
+        if size >= most:
             yield group
             group, size = [], 0
     if group:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from eventide.llm.batches import stored, table, texts, together
+from eventide.llm.batches import TOGETHER, stored, table, texts, together
 from eventide.session import ship_python_code
 
 #: No code is longer; the decoding table has 2**LONGEST entries.
@@ -42,8 +42,13 @@ LATIN_WORD = re.compile(r"[a-zß-öø-ÿ]+")
 #: Byte-level vocabularies write white space, control bytes and the soft hyphen as characters from 256 on.
 HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
+#: This byte is in no UTF-8 text; here it stands between texts.
+BREAK = b"\xff"
+GAPS = np.isin(np.arange(256), [*b" \t\n\r\v\f", 255])
+
+#: Every block also holds the code's lengths, so that it can be decoded on its own.
 BLOCK_SCHEMA = ("part int, ids_before long, n_ids long, doc_ids binary, lengths binary, "
-                "checkpoints binary, codes binary")
+                "checkpoints binary, codes binary, code_lengths binary")
 
 
 class WordTokenizer:
@@ -102,12 +107,31 @@ class WordTokenizer:
 
     def encode(self, values: list[bytes], end_id: int) -> list[bytes]:
         """The ids of every text as little-endian numbers, closed by ``end_id``."""
-        documents = [value.split() for value in values]
+        data = np.frombuffer(BREAK + BREAK.join(values) + BREAK, np.uint8)
+        gap = GAPS[data]
+        offsets = np.concatenate([[0], np.flatnonzero(gap[1:] != gap[:-1]) + 1, [len(data)]]).astype(np.int64)
+        # Gaps and words take turns, a gap first and last.
+        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [
+            None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        words, place = np.unique(coded.indices.to_numpy()[1::2], return_inverse=True)
+        _, cuts, letters = coded.dictionary.take(pa.array(words)).buffers()
+        cuts, letters = np.frombuffer(cuts, np.int64)[:len(words) + 1].tolist(), letters.to_pybytes() if letters else b""
+        words = [letters[start:stop] for start, stop in zip(cuts, cuts[1:])]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self._learn(list(set().union(*(set(words).difference(self.known) for words in documents))))
-        end, look_up = self.id_bytes[end_id], self.known.__getitem__
-        return [b"".join(map(look_up, words)) + end for words in documents]
+        packed = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(packed) if found is None]
+        self._learn([words[i] for i in new])
+        for i in new:
+            packed[i] = self.known[words[i]]
+        ids, sizes = np.frombuffer(b"".join(packed), self.kind), np.fromiter(map(len, packed), np.int64, len(packed))
+        sizes //= ids.itemsize
+        firsts, n = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        stops = np.concatenate([[0], np.cumsum(n)])
+        ids = ids[np.repeat(firsts - stops[:-1], n) + np.arange(stops[-1])].tobytes()
+        # A text ends where the words before its closing break do.
+        ends = (stops[np.searchsorted(offsets[1:-1:2], np.flatnonzero(data == 255))] * np.dtype(self.kind).itemsize).tolist()
+        return [ids[start:stop] + self.id_bytes[end_id] for start, stop in zip(ends, ends[1:])]
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -192,7 +216,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, kind: st
         if "tokenizer" not in shared.value:
             shared.value["tokenizer"] = WordTokenizer(shared.value["definition"], kind)
         for batch in batches:
-            groups = together(texts(batch.column("text")))
+            groups = together(texts(batch.column("text")), 4 * TOGETHER)
             ids = [x for group in groups for x in shared.value["tokenizer"].encode(group, end_id)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())],
                                              names=["doc_id", "ids"])
@@ -223,14 +247,15 @@ def pack_blocks(encoded: DataFrame, lengths: np.ndarray, kind: str = "<u4") -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part, before = HuffmanCode(lengths), TaskContext.get().partitionId(), 0
         docs, held, size, width = [], [], 0, np.dtype(kind).itemsize
+        shared_lengths = zlib.compress(lengths.astype(np.uint8).tobytes())
 
         def block() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), kind)
             packed, checkpoints = code.pack(ids)
             made = [part, before, len(ids), np.array(docs, "<i8").tobytes(),
                     np.array([len(h) // width for h in held], "<i8").tobytes(), checkpoints.astype("<i8").tobytes(),
-                    packed.astype("<u8").tobytes()]
-            kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
+                    packed.astype("<u8").tobytes(), shared_lengths]
+            kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5]
             return pa.RecordBatch.from_arrays([pa.array([m], k) for m, k in zip(made, kinds)],
                                               names=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
@@ -249,15 +274,18 @@ def pack_blocks(encoded: DataFrame, lengths: np.ndarray, kind: str = "<u4") -> D
     return encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, BLOCK_SCHEMA)
 
 
-def read_documents(blocks: DataFrame, lengths: np.ndarray, digests_only: bool = False) -> DataFrame:
+def read_documents(blocks: DataFrame, digests_only: bool = False) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` from blocks; ``start`` counts all ids before the document.
 
     ``digests_only`` gives ``ids_crc32`` in place of the ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = HuffmanCode(lengths)
+        code, known = None, None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["code_lengths"] != known:
+                    known = row["code_lengths"]
+                    code = HuffmanCode(np.frombuffer(zlib.decompress(known), np.uint8).astype(np.int64))
                 ids = code.unpack(np.frombuffer(row["codes"], "<u8"), np.frombuffer(row["checkpoints"], "<i8"),
                                   row["n_ids"]).astype("<u4").tobytes()
                 sizes = np.frombuffer(row["lengths"], "<i8")
@@ -284,4 +312,4 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
     encoded = stored(encode_documents(table(spark, data_dir, "documents"),
                                       os.path.join(folder, "word_bpe_49k.json"), end_id=1, kind="<u2"), "token-ids")
     lengths = code_lengths(count_ids(encoded, "<u2"))
-    return read_documents(stored(pack_blocks(encoded, lengths, "<u2"), "token-files"), lengths, digests_only=True)
+    return read_documents(stored(pack_blocks(encoded, lengths, "<u2"), "token-files"), digests_only=True)

@@ -28,11 +28,13 @@ def test_codes_are_limited_and_decode():
     assert only.unpack(*only.pack(np.array([1, 1, 1])), 3).tolist() == [1, 1, 1]
 
 
-def test_files_hold_the_librarys_ids(spark):
+def test_files_hold_the_librarys_ids(spark, tmp_path):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
     encoded = encode_documents(docs, FILE, end_id=1)
     lengths = code_lengths(count_ids(encoded))
-    found = read_documents(pack_blocks(encoded, lengths), lengths).orderBy("start").collect()
+    pack_blocks(encoded, lengths).write.parquet(f"{tmp_path}/files")
+    # The folder alone is enough to decode.
+    found = read_documents(spark.read.parquet(f"{tmp_path}/files")).orderBy("start").collect()
     known = Tokenizer.from_file(FILE)
     want = sorted((d, known.encode(t or "", add_special_tokens=False).ids + [1]) for d, t in ROWS)
     got = [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in found]
@@ -43,7 +45,7 @@ def test_files_hold_the_librarys_ids(spark):
 def test_empty_table(spark):
     encoded = encode_documents(spark.createDataFrame([], "doc_id long, text string"), FILE, end_id=1)
     lengths = code_lengths(count_ids(encoded))
-    assert read_documents(pack_blocks(encoded, lengths), lengths).count() == 0
+    assert read_documents(pack_blocks(encoded, lengths)).count() == 0
 
 
 def test_lower_case_latin_words_equal_the_normalizers():
