@@ -37,7 +37,7 @@ BREAK = b"\xff"
 PIECES = b".,;:!?\n\v\f\r"
 PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + PIECES,
                         string.ascii_lowercase.encode() + b" " + BREAK * len(PIECES))
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Slots, per phrase length, of the table that says when a phrase had been seen often enough.
 SLOT_BITS = 22
 NEVER = 255
@@ -57,8 +57,8 @@ def _encoded(text: bytes) -> tuple[int, bytes, bytes]:
     parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     coded = parts.dictionary_encode()
     ids = coded.indices.to_numpy().astype(np.int32)
-    breaks = np.concatenate([[0], np.cumsum(data == 255)])[offsets]
-    ids[::2] = np.where(breaks[1::2] > breaks[:-1:2], -1, -2)
+    ids[::2] = -2
+    ids[np.searchsorted(offsets, np.flatnonzero(data == 255), side="right") - 1] = -1
     return len(ids) // 2, ids[ids != -2].tobytes(), b"\n".join(coded.dictionary.to_pylist())
 
 
@@ -103,7 +103,7 @@ def _blocks(docs: DataFrame, text: str, lang: str, shards: int) -> DataFrame:
     folder = new_run_folder(spark, "phrase-blocks")
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     # Small row groups, as a reader holds a whole one.
-    (rows.mapInArrow(run, BLOCKS).write.partitionBy("shard").option("parquet.block.size", 2 * BLOCK_BYTES).parquet(folder))
+    (rows.mapInArrow(run, BLOCKS).write.partitionBy("shard").option("parquet.block.size", 4 * BLOCK_BYTES).parquet(folder))
     return spark.read.schema(BLOCKS).parquet(folder)
 
 
