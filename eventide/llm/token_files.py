@@ -216,7 +216,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, kind: st
         if "tokenizer" not in shared.value:
             shared.value["tokenizer"] = WordTokenizer(shared.value["definition"], kind)
         for batch in batches:
-            groups = together(texts(batch.column("text")), 4 * TOGETHER)
+            groups = together(texts(batch.column("text")), 2 * TOGETHER)
             ids = [x for group in groups for x in shared.value["tokenizer"].encode(group, end_id)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())],
                                              names=["doc_id", "ids"])
