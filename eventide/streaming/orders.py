@@ -1,4 +1,4 @@
-"""Orders as a stream, joined with payments within one hour, or valued by a stream of exchange rates."""
+"""Orders as a stream, joined with payments within one hour, or valued by a stream of exchange rates; payments completed by a service."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide import sinks
 from eventide.functions.time import MICROS, floor_ts
+from eventide.lookups import Service, look_up
 from eventide.plans.orders import ORDER_SCHEMA, hourly_turnover, match_payments
 from eventide.streaming.common import END_US, landing_stream, on_time, run, start, with_end_marks
 
@@ -111,3 +112,27 @@ def hourly_turnover_stream(spark: SparkSession, orders_landing: str, rates_landi
 
 def read_turnover(spark: SparkSession, out_root: str) -> DataFrame:
     return sinks.read_batch_outputs(spark, f"{out_root}/turnover", TURNOVER_SCHEMA)
+
+
+#: What the service tells about an order.
+ORDER_DETAILS = T.StructType([ORDER_SCHEMA[name] for name in ("product_name", "amount", "currency")])
+RECEIPT_SCHEMA = T.StructType([*PAYMENT_SCHEMA, *ORDER_DETAILS, T.StructField("lookup", T.StringType())])
+
+
+def payment_receipts_stream(spark: SparkSession, landing: str, service: Service, out_root: str, checkpoint: str, open_requests: int = 100,
+                            seconds: float = 1.0, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Each payment with its order's details, for which ``service`` is asked by order id.
+
+    ``lookup`` tells whether the order was found, is unknown to the service, or could not be
+    had within ``seconds``; such payments are in the output too and can be completed from there.
+    """
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        receipts = look_up(batch, "order_id", service, ORDER_DETAILS, open_requests=open_requests, seconds=seconds)
+        sinks.write_batch_output(receipts, out_root, batch_id)
+
+    payments = landing_stream(spark, landing, PAYMENT_SCHEMA, files_per_batch=files_per_batch)
+    return start(payments.writeStream.foreachBatch(complete), checkpoint, every)
+
+
+def read_receipts(spark: SparkSession, out_root: str) -> DataFrame:
+    return sinks.read_batch_outputs(spark, out_root, RECEIPT_SCHEMA)
