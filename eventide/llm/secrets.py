@@ -12,6 +12,7 @@ spans; texts of any length are scanned whole; spans count code points, end exclu
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,23 @@ ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|0123456789|(?i
            r"|^([A-Za-z]*[/_-])+[A-Za-z]*[0-9]{0,4}$|^([A-Za-z]+|[0-9]+)([/_-]([A-Za-z]+|[0-9]+))+$")
 
 SPAN = "struct<start:bigint,rank:int,stop:bigint,kind:string>"
+MATCH = "struct<start:bigint,match:string,part:string>"
+BLOCK = 256
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The array ``items``, which is not empty, in consecutive arrays of ``BLOCK``.
+
+    A fold that collects results copies them at every step. Folding blocks, and then what they
+    gave, keeps the time in proportion to the number of items.
+    """
+    return _with(items, lambda all_items: F.transform(F.sequence(F.lit(1), F.size(all_items), F.lit(BLOCK)),
+                                                      lambda first: F.slice(all_items, first, F.lit(BLOCK))))
 
 
 def _located(text: Column, pattern: str, group: int) -> Column:
@@ -69,18 +87,26 @@ def _located(text: Column, pattern: str, group: int) -> Column:
     between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    found = F.aggregate(
-        F.arrays_zip(between.alias("gap"), matches.alias("match"), parts.alias("part")),
-        F.struct(F.lit(0).cast("long").alias("at"),
-                 F.array().cast("array<struct<start:bigint,match:string,part:string>>").alias("found")),
-        lambda done, x: F.when(x["match"].isNull(), done).otherwise(F.struct(
-            (done["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-            F.concat(done["found"], F.array(F.struct(
-                (done["at"] + F.length(x["gap"])).alias("start"), x["match"].alias("match"), x["part"].alias("part"))))
-            .alias("found"))),
-        lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(
-        F.array().cast("array<struct<start:bigint,match:string,part:string>>"))
+    none = F.array().cast(f"array<{MATCH}>")
+
+    def begin(found: Column) -> Column:
+        return F.struct(F.lit(0).cast("long").alias("at"), found.alias("found"))
+
+    def add(done: Column, x: Column) -> Column:
+        start = done["at"] + F.length(x["gap"])
+        match = F.struct(start.alias("start"), x["match"].alias("match"), x["part"].alias("part"))
+        return F.when(x["match"].isNull(), done).otherwise(F.struct(
+            (start + F.length(x["match"])).alias("at"), F.concat(done["found"], F.array(match)).alias("found")))
+
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda m: F.struct(
+            (done["at"] + m["start"]).alias("start"), m["match"].alias("match"), m["part"].alias("part")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["found"], F.array(moved)).alias("found"))
+
+    pieces = F.arrays_zip(between.alias("gap"), matches.alias("match"), parts.alias("part"))
+    located = F.transform(_blocks(pieces), lambda block: F.aggregate(block, begin(none), add))
+    found = F.aggregate(located, begin(F.array().cast(f"array<array<{MATCH}>>")), join, lambda done: F.flatten(done["found"]))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _span(start: Column, stop: Column, kind: str, rank: int) -> Column:
@@ -141,15 +167,25 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: str = ALLOWED) ->
 
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with every stretch that ``spans`` cover replaced by ``mark``."""
+    """``text`` with every stretch that ``spans``, in order of their starts, cover replaced by ``mark``."""
+    def state(at: Column, out: Column) -> Column:
+        return F.struct(at.cast("long").alias("at"), out.alias("out"))
+
+    def between(content: Column, start: Column, stop: Column) -> Column:
+        return F.substring(content, (start + 1).cast("int"), (stop - start).cast("int"))
+
+    def cut(done: Column, block: Column) -> Column:
+        first = done["at"]
+        last = F.greatest(first, F.array_max(F.transform(block, lambda s: s["stop"])))
+        kept = _with(between(text, first, last), lambda stretch: F.aggregate(
+            block, state(first, F.array().cast("array<string>")),
+            lambda inner, s: state(F.greatest(inner["at"], s["stop"]), F.when(s["start"] < inner["at"], inner["out"]).otherwise(
+                F.concat(inner["out"], F.array(between(stretch, inner["at"] - first, s["start"] - first), F.lit(mark)))))))
+        return _with(kept, lambda k: state(k["at"], F.concat(done["out"], F.array(k["out"]))))
+
     done = F.aggregate(
-        spans, F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
-        lambda state, s: F.struct(
-            F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(
-                state["out"], F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int")),
-                F.lit(mark))).alias("out"),
-            F.greatest(state["at"], s["stop"]).alias("at")),
-        lambda state: F.concat(state["out"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
+        _blocks(spans), state(F.lit(0), F.array().cast("array<array<string>>")), cut,
+        lambda all_cut: F.concat(F.array_join(F.flatten(all_cut["out"]), ""), between(text, all_cut["at"], F.length(text))))
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
