@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from eventide.llm.batches import append_columns, table, texts
+from eventide.session import ship_python_code
 
 BUCKETS = 1 << 20
 WIDTHS = (1, 2, 3)
@@ -45,21 +46,30 @@ def word_ids(text: bytes | None) -> np.ndarray:
 LANGUAGE_IDS = [word_ids(words.encode()) for words in FUNCTION_WORDS.values()]
 
 
-def guess_languages(documents: list[np.ndarray]) -> np.ndarray:
-    """The index of the language whose function words the text has most of."""
+def guess_languages(documents: list[np.ndarray], least: float = 0.02) -> np.ndarray:
+    """The index of the language whose function words the text has most of.
+
+    Texts in which they are less than ``least`` of all words belong to no language of the list, and get the index after the last.
+    """
     kind = np.full(BUCKETS, len(LANGUAGE_IDS), np.int8)
     for language, ids in enumerate(LANGUAGE_IDS):
         kind[ids] = language
-    return np.array([np.bincount(kind[d], minlength=len(LANGUAGE_IDS) + 1)[:-1].argmax() for d in documents], np.int64)
+
+    def guess(words: np.ndarray) -> int:
+        found = np.bincount(kind[words], minlength=len(LANGUAGE_IDS) + 1)[:-1]
+        return int(found.argmax()) if found.max() > least * len(words) else len(LANGUAGE_IDS)
+
+    return np.array([guess(d) for d in documents], np.int64)
 
 
 class ConvolutionalClassifier:
-    """``vocabulary`` words, those most unevenly spread over the two labels, get embeddings."""
+    """Words get embeddings if they are spread over the two labels more unevenly than chance explains:
+    by over ``limit`` standard deviations."""
 
-    def __init__(self, dimensions: int = 8, filters: int = 8, vocabulary: int = 1024, seed: int = 5):
-        self.dimensions, self.filters, self.vocabulary, self.seed = dimensions, filters, vocabulary, seed
+    def __init__(self, dimensions: int = 8, filters: int = 8, limit: float = 4.0, seed: int = 5):
+        self.dimensions, self.filters, self.limit, self.seed = dimensions, filters, limit, seed
         self.rows = np.zeros(BUCKETS, np.int32)  # a word's row in the embedding; 0 for unknown words
-        self.cutoffs = np.full(len(LANGUAGE_IDS), np.inf)
+        self.cutoffs = np.full(len(LANGUAGE_IDS) + 1, np.inf)
         self.table = None
 
     def _laid(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +111,7 @@ class ConvolutionalClassifier:
                             minlength=BUCKETS) for k in (0, 1)]
         often, share = seen[0] + seen[1], labels.mean()
         surprise = np.abs(seen[1] - often * share) / np.sqrt(often * share * (1 - share) + 0.5)
-        known = np.sort(np.argsort(-surprise, kind="stable")[:min(self.vocabulary, np.count_nonzero(often > 2))])
+        known = np.flatnonzero((often > 2) & (surprise > self.limit))
         self.rows[known] = np.arange(1, len(known) + 1)
         # The first dimension starts as the word's log odds, so training begins near a word list.
         self.embedding = rng.normal(0, 0.05, (len(known) + 1, self.dimensions)).astype(np.float32)
@@ -163,10 +173,11 @@ class ConvolutionalClassifier:
             return float((x[max(at - 1, 0)] + x[min(at, len(x) - 1)]) / 2)
 
         everywhere = best(np.ones(len(labels), bool)) if len(labels) else 0.0
-        for language in range(len(self.cutoffs)):
+        self.cutoffs[:] = everywhere
+        for language in range(len(LANGUAGE_IDS)):
             own = languages == language
-            enough = min(labels[own].sum(), (1 - labels[own]).sum()) >= least
-            self.cutoffs[language] = best(own) if enough else everywhere
+            if min(labels[own].sum(), (1 - labels[own]).sum()) >= least:
+                self.cutoffs[language] = best(own)
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
         if self.table is None or not documents:
@@ -206,11 +217,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, label:
 
     ``labels(doc_id, label)`` teach the model, but for rows that ``held_out`` marks.
     """
-    model = train(docs, labels.where(~held_out), label, sample)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ship_python_code()
+    # Plain arrays, as a broadcast object of this class could only be read where the package is installed.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(train(docs, labels.where(~held_out), label, sample)))
 
     def compute(values: list[bytes | None]) -> list:
-        scores = [shared.value.score([word_ids(v) for v in values[i:i + 500]]) for i in range(0, len(values), 500)]
+        model = ConvolutionalClassifier()
+        vars(model).update(shared.value)
+        scores = [model.score([word_ids(v) for v in values[i:i + 500]]) for i in range(0, len(values), 500)]
         return [np.concatenate(scores or [np.zeros(0)])]
 
     scored = append_columns(docs.select("doc_id", "text"), "text", [StructField("score", DoubleType())], compute, drop=("text",))
