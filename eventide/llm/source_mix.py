@@ -148,14 +148,15 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", te
     A document comes as often as it is taken. Only where a source's share starts or ends inside
     a document is a row's text a part of it.
     """
-    spans = mix.select("row_name", F.col("size").alias("mix_size"), F.explode("spans").alias("mix_span"))
-    start, n_words = F.col("mix_span.start"), F.col("mix_span.stop") - F.col("mix_span.start")
-    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)),
+    spans = mix.select("row_name", "size", F.explode("spans").alias("span"))
+    start, n_words = F.col("span.start"), F.col("span.stop") - F.col("span.start")
+    whole = F.col("row")[text]
+    part = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(SPACED_WORD), F.lit(0)),
                                 (start + 1).cast("int"), n_words.cast("int")), "")
     # Equal rows share a name, and each of them has spans of its own in the mix.
-    named = docs.withColumn("row_name", row_name(doc_id, text)).dropDuplicates(["row_name"])
-    return (named.join(spans, "row_name")
-            .withColumn(text, F.when(n_words < F.col("mix_size"), part).otherwise(F.col(text))).select(docs.columns))
+    named = docs.select(F.struct("*").alias("row"), row_name(doc_id, text).alias("row_name")).dropDuplicates(["row_name"])
+    taken = F.when(n_words < F.col("size"), part).otherwise(whole)
+    return named.join(spans, "row_name").select(*((taken if c == text else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
