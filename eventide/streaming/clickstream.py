@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -130,39 +131,59 @@ def _counted_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _early_counts(every_views: int, window_seconds: int) -> Callable:
-    """Passes on an item's count at each multiple of ``every_views``, and once more when its hour ends."""
+    """Passes on each item's count at each multiple of ``every_views``, and once more when its hour ends."""
     def run_hour(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (before,) = state.get if state.exists else (0,)
-        if state.hasTimedOut:
-            state.remove()
-            counts, final = [before], True
+        def items_of(index: pd.Index) -> pd.Index | None:
+            return None if key[0] is None else index
+
+        counted = pd.Series(dtype="int64")
+        if state.exists:
+            items, counts = (np.frombuffer(stored, "int64") for stored in state.get)
+            counted = pd.Series(counts, items)
+        ended = state.hasTimedOut
+        if not ended:
+            # Views of no known item are a group of their own.
+            new = pd.concat([frame.groupby(frame["item_id"].fillna(0).astype("int64"))["views"].sum() for frame in frames]).groupby(level=0).sum()
+            before = counted.reindex(new.index, fill_value=0)
+            passed = new.add(before) // every_views - before // every_views
+            nth = np.arange(passed.sum()) - np.repeat(passed.cumsum() - passed, passed).to_numpy() + 1
+            reached = (np.repeat(before // every_views, passed).to_numpy() + nth) * every_views
+            if len(reached):
+                yield pd.DataFrame({"item_id": items_of(np.repeat(new.index, passed)), "start_us": key[1], "view_count": reached, "is_final": False})
+            counted = counted.add(new, fill_value=0).astype("int64")
+            end_ms = int(key[1]) // 1000 + window_seconds * 1000
+            # Clicks that were on time for the micro-batch before can belong to an hour that ends with this one.
+            ended = end_ms <= state.getCurrentWatermarkMs()
+        if ended:
+            if state.exists:
+                state.remove()
+            yield pd.DataFrame({"item_id": items_of(counted.index), "start_us": key[1], "view_count": counted.to_numpy(), "is_final": True})
         else:
-            now = before + sum(int(frame["views"].sum()) for frame in frames)
-            state.update((now,))
-            state.setTimeoutTimestamp(int(key[1]) // 1000 + window_seconds * 1000)
-            counts, final = list(range(before - before % every_views + every_views, now + 1, every_views)), False
-        if counts:
-            yield pd.DataFrame({"item_id": key[0], "start_us": key[1], "view_count": counts, "is_final": final})
+            state.update((counted.index.to_numpy("int64").tobytes(), counted.to_numpy().tobytes()))
+            state.setTimeoutTimestamp(end_ms)
 
     return run_hour
 
 
 def hourly_item_views_early_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str, marks: str | None = None,
                                    every_views: int = 11, window_seconds: int = 3600, delay_seconds: int = 3 * 3600,
-                                   every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+                                   every: str | None = None, files_per_batch: int | None = None, groups: int = 32) -> StreamingQuery:
     """Running view counts per item and hour, appended at every ``every_views``-th view and when the hour ends.
 
     An hour ends once the watermark, ``delay_seconds`` behind the latest click, passes it. Each
     partition of a micro-batch counts its views first, so a much viewed item sends few rows to its state.
+    An hour's items are hashed into ``groups``, each counted in one piece.
     """
     ship_python_code()
     clicks = landing_stream(spark, landing, CLICKSTREAM_SCHEMA, files_per_batch=files_per_batch)
     views = (clicks.where(F.col("behavior") == "pv").withColumn("latest", seconds_to_ts("ts"))
              .select("item_id", F.unix_micros(floor_ts("latest", window_seconds)).alias("start_us"), "latest"))
     parts = views.mapInArrow(_counted_in_part, "item_id long, start_us long, views long, latest timestamp")
-    counts = (watermarked(parts, "latest", on_time(delay_seconds), marks).groupBy("item_id", "start_us")
+    counts = (watermarked(parts, "latest", on_time(delay_seconds), marks)
+              .withColumn("items", F.when(F.col("item_id").isNotNull(), F.pmod(F.xxhash64("item_id"), F.lit(groups))))
+              .groupBy("items", "start_us")
               .applyInPandasWithState(_early_counts(every_views, window_seconds),
-                                      "item_id long, start_us long, view_count long, is_final boolean", "views long",
+                                      "item_id long, start_us long, view_count long, is_final boolean", "items binary, counts binary",
                                       "append", GroupStateTimeout.EventTimeTimeout))
     rows = counts.select("item_id", F.timestamp_micros("start_us").alias("window_start"), "view_count", "is_final")
     return start(rows.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint, every)

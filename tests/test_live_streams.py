@@ -119,6 +119,19 @@ def test_early_view_counts(spark, folder):
                              (9, 9, 1, True)]
 
 
+def test_early_view_counts_of_an_hour_that_ends_before_its_last_views_arrive(spark, folder):
+    hour, day = 3600, 1_756_684_800
+    for i, (item, second) in enumerate([(7, 10), (8, 10 * hour), (7, 20), (9, 10 * hour)]):
+        click = pd.DataFrame([(1, item, 1, "pv", day + second)], columns=["user_id", "item_id", "category_id", "behavior", "ts"])
+        land(f"{folder}/in", f"{i}.parquet", click.astype({"category_id": "int32"}))
+    paths = [f"{folder}/{n}" for n in ("in", "out", "chk", "marks")]
+    clickstream.hourly_item_views_early_stream(spark, *paths, delay_seconds=60, files_per_batch=1)
+    end_input(spark, paths[3])
+    clickstream.hourly_item_views_early_stream(spark, *paths, delay_seconds=60, files_per_batch=1)
+    found = sorted((r["item_id"], r["view_count"], r["is_final"]) for r in spark.read.parquet(paths[1]).collect())
+    assert found == [(7, 2, True), (8, 1, True), (9, 1, True)]
+
+
 def _log(offset: int, second: float, source: str = "api", status: str = "200") -> dict:
     stamp = _stamp(second).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
     value = {"level": "INFO", "dateTime": stamp, "source": source, "tag": "access", "content": {"status": status}}
