@@ -10,6 +10,7 @@ lost while it asks are asked for again.)
 
 from __future__ import annotations
 
+import bisect
 import queue
 import threading
 import time
@@ -116,8 +117,9 @@ def look_up(df: DataFrame, key: str, service: Service, fields: T.StructType, out
         if rows:
             yield packed(rows)
 
+    # In their order, so that a service can answer neighbours from what it has just read.
     folder = new_run_folder(spark, "lookups")
-    keys = df.where(F.col(key).isNotNull()).select(key).distinct().repartition(tasks, key)
+    keys = df.where(F.col(key).isNotNull()).select(key).distinct().repartition(tasks, key).sortWithinPartitions(key)
     keys.mapInArrow(run, schema).write.parquet(folder)
     answers = spark.read.schema(schema).parquet(folder)
     kept = [c for c in df.columns if c not in {*names, outcome}]
@@ -130,23 +132,39 @@ class StoredRows:
 
     def __init__(self, folder: str, key: str, parts: int):
         self.folder, self.key, self.parts = folder, key, parts
-        self.opened: dict[int, Any] = {}
+        self.opened: dict[int, tuple[list[str], list]] = {}  # of each part: its row groups and their last keys
+        self.read: dict[int, tuple[int, pa.Table]] = {}  # of each part: the row group read last
 
-    def _open(self, part: int) -> Any:
+    def _open(self, part: int) -> tuple[list[str], list]:
         path = f"{self.folder}/part={part}"
         local = local_path(path)
         files, path = (fs.LocalFileSystem(), local) if local else fs.FileSystem.from_uri(path)
-        exists = files.get_file_info(path).type != fs.FileType.NotFound
-        return ds.dataset(path, filesystem=files, format="parquet") if exists else None
+        if files.get_file_info(path).type == fs.FileType.NotFound:
+            return [], []
+        found = []
+        for fragment in ds.dataset(path, filesystem=files, format="parquet").get_fragments():
+            for group in fragment.split_by_row_group():
+                known = group.row_groups[0].statistics or {}
+                last = known[self.key]["max"] if self.key in known else group.to_table(columns=[self.key], use_threads=False)[0][-1].as_py()
+                found.append((last, group))
+        found.sort(key=lambda entry: entry[0])
+        return [last for last, _ in found], [group for _, group in found]
 
     def __call__(self, value: str) -> dict | None:
         part = zlib.crc32(value.encode()) % self.parts
         if part not in self.opened:
             self.opened[part] = self._open(part)
-        if self.opened[part] is None:
+        lasts, groups = self.opened[part]
+        at = bisect.bisect_left(lasts, value)
+        if at == len(groups):
             return None
-        rows = self.opened[part].to_table(filter=ds.field(self.key) == value, use_threads=False)
-        return rows.slice(0, 1).to_pylist()[0] if rows.num_rows else None
+        number, rows = self.read.get(part, (None, None))
+        if number != at:
+            rows = groups[at].to_table(use_threads=False).combine_chunks()
+            self.read[part] = (at, rows)
+        keys = rows[self.key]
+        place = bisect.bisect_left(keys, value, key=lambda k: k.as_py())
+        return rows.slice(place, 1).to_pylist()[0] if place < len(keys) and keys[place].as_py() == value else None
 
 
 def publish_keyed(df: DataFrame, key: str, rows_per_part: int = 5_000_000) -> StoredRows:

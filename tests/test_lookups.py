@@ -87,3 +87,12 @@ def test_receipts_go_on_after_a_restart(spark, tmp_path):
     got = read_receipts(spark, f"{tmp_path}/out").select("order_id", *ORDER_DETAILS.fieldNames(), "lookup").collect()
     known = [(o, f"p-{o}", 2, "EUR", "found") for o in ("o1", "o1", "o1", "o2")]
     assert sorted(map(tuple, got)) == sorted([*known, ("o4", None, None, None, "failed"), ("o5", None, None, None, "unknown")])
+
+
+def test_neighbouring_keys_are_answered_from_one_read(spark):
+    names = [f"k{i:04d}" for i in range(500)]
+    service = publish_keyed(spark.createDataFrame([(k, v) for k in names for v in (2, 1)], "name string, size long"), "name")
+    assert service("k") is None and service("z") is None
+    rows = service.read[0][1]
+    assert [service(k)["size"] for k in names] == [1] * 500 and service("k0001x") is None
+    assert service.read[0][1] is rows
