@@ -303,3 +303,18 @@ def test_purchase_path_stream_on_random_disordered_input(spark, folder, seed):
     want = paths_to_alerts(compute_purchase_paths(batch_events),
                            spark.createDataFrame(configs, S.CHANNEL_CONFIG_SCHEMA))
     assert spark_rows(got) == spark_rows(want) and len(spark_rows(want)) > 3
+
+
+def test_many_keys_share_few_state_entries(spark, folder):
+    from pyspark.sql import functions as F
+
+    from eventide.streaming.keyed import ordered_sequences
+
+    _land(f"{folder}/in", "a.parquet", pd.DataFrame({"resource_id": [str(i) for i in range(300)], "event_number": range(300)}))
+    alarms = (spark.readStream.schema("resource_id string, event_number long").parquet(f"{folder}/in")
+              .select("*", F.lit("CRITICAL").alias("severity"), F.lit(1000).cast("long").alias("event_time"),
+                      F.lit(1_000_000).cast("long").alias("t"), F.timestamp_seconds(F.lit(1)).alias("at")).withWatermark("at", "5 seconds"))
+    judged = ordered_sequences(alarms, ["resource_id"], ["t", "event_number"], patterns.ClearOrTimeout(), groups=4)
+    query = judged.writeStream.format("noop").option("checkpointLocation", f"{folder}/chk").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 4
