@@ -66,7 +66,8 @@ def sliding_window(df: DataFrame, keys: Sequence[str], ts, size_seconds: int,
     if keys:
         # One row per key and slot: hash them by key alone, so the copies into
         # windows are merged where they are made and only window totals move on.
-        partial = partial.repartition(*keys)
+        # Each row becomes ``copies``, so as many times the usual partitions keep tasks small.
+        partial = partial.repartition(copies * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     # A slot [s, s + slide) lies in the windows that end at s + j * slide, j = 1..copies.
     spread = partial.withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     end_us = (F.col("_slot") + F.col("_j")) * F.lit(slot_us)

@@ -49,3 +49,10 @@ def test_session_gap_boundary(spark, tmp_path):
     out = clickstream.user_sessions(spark, str(tmp_path)).orderBy("user_id", "session_start").collect()
     assert [(r.user_id, r.event_count, r.distinct_items) for r in out] == [(1, 2, 2), (1, 1, 1), (2, 1, 1)]
     assert out[0].session_end.timestamp() == 30
+
+
+def test_windows_are_spread_over_more_tasks_than_slots(spark):
+    df = spark.createDataFrame([(1, 0)], "k long, s long").withColumn("t", F.timestamp_seconds("s"))
+    counts = sliding_window(df, ["k"], "t", 3600, 300, {"n": ("count", None)})
+    tasks = 12 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {tasks})" in counts._jdf.queryExecution().executedPlan().toString()
