@@ -40,10 +40,10 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, out_root: str | None =
     written and rejected counts to a small report table."""
     readings = _readings(spark, data_dir)
     staged = sinks.publish_and_read(readings, spark, "telemetry_staging", out_root)
-    valid = staged.where(F.col("error").isNull())
-    sinks.publish(valid.withColumn("day", utc_day(F.timestamp_micros(
-        F.try_multiply(F.col("timestamp"), F.lit(1_000_000).cast("long"))))), spark,
-                  "telemetry_points", out_root, partition_by=["metric", "day"])
+    valid = staged.where(F.col("error").isNull()).withColumn("day", utc_day(F.timestamp_micros(
+        F.try_multiply(F.col("timestamp"), F.lit(1_000_000).cast("long")))))
+    # Each task sorts its points by metric and day to write them; a staged file's part holds too many for that.
+    sinks.publish(valid.hint("rebalance", "metric", "day"), spark, "telemetry_points", out_root, partition_by=["metric", "day"])
     sinks.publish(staged.where(F.col("error").isNotNull()), spark, "telemetry_quarantine", out_root)
     report = staged.agg(F.count_if(F.col("error").isNull()).alias("written"),
                         F.count_if(F.col("error").isNotNull()).alias("rejected"))
