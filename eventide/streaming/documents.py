@@ -25,14 +25,13 @@ def word_count_side_output(spark: SparkSession, landing: str, out_root: str, che
     docs = landing_stream(spark, landing, DOC_SCHEMA, files_per_batch=files_per_batch)
     routed = route_words(tokens(docs))
 
+    # Splitting the texts for each output costs less than storing every word in between.
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         kept = (batch.where(F.col("route") == "kept").groupBy("word")
                 .agg(F.count(F.lit(1)).alias("count")))
         sinks.write_batch_output(kept, f"{out_root}/kept", batch_id)
         sinks.write_batch_output(batch.where(F.col("route") == "rejected").select("word"),
                                  f"{out_root}/rejected", batch_id)
-        batch.unpersist()
 
     query = (routed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
