@@ -43,9 +43,11 @@ def parse_lines(lines: DataFrame, offset: str = LOCAL_OFFSET, dedupe: bool = Tru
     d = (lines.dropDuplicates(["line_id"]) if dedupe else lines).withColumn("_p", parts)
     body = F.when(F.size("_p") == 4, F.col("_p")[3])
     time_text = F.when(F.size("_p") >= 2, F.col("_p")[1])
-    d = d.select("line_id", parse_local_time(time_text, offset).alias("log_time"),
-                 F.size("_p").alias("_n"),
-                 *[body_value(body, key).alias(name) for name, key in SPAN_KEYS.items()])
+    # A generator keeps the optimizer from searching the body again for every later use of a field.
+    once_searched = F.inline(F.array(F.struct(
+        parse_local_time(time_text, offset).alias("log_time"), F.size("_p").alias("_n"),
+        *[body_value(body, key).alias(name) for name, key in SPAN_KEYS.items()])))
+    d = d.select("line_id", once_searched)
     ok = ((F.col("_n") == 4) & F.col("log_time").isNotNull() & F.col("metric").isNotNull()
           & F.col("req_id").isNotNull() & F.col("rpc_id").isNotNull())
     return d.select("line_id", F.when(ok, "ok").otherwise("bad").alias("status"),

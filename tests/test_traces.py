@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.iterate import spread
 from eventide.operators.traces import assemble_trees, count_tree_shapes, pair_spans
 from eventide.plans import reference_sql, traces
-from eventide.sources.rpc import parse_lines
+from eventide.sources.rpc import SPAN_KEYS, parse_lines
 from tests.helpers import assert_same, duck
 
 EXACT = ["parse_rpc_logs", "rpc_span_pairs", "call_trees", "trace_topology", "service_call_edges_hourly",
@@ -76,3 +76,10 @@ def test_spread_ends_on_circles_and_keeps_the_shortest_way(spark):
             frontier = {b for a, b in edges if a in frontier} - {b for a, b in want if a == start}
             want |= {(start, b): hops for b in frontier}
     assert {(r["a"], r["b"]): r["hops"] for r in found.collect()} == want
+
+
+def test_a_line_is_searched_once_per_key(spark):
+    spans = parse_lines(spark.range(1).selectExpr("id AS line_id", "string(id) AS line"), dedupe=False)
+    calls = spans.where("status = 'ok' AND iface IS NOT NULL").groupBy("req_id", "iface").count()
+    plan = calls._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == len(SPAN_KEYS)
