@@ -66,11 +66,12 @@ def decode_messages(raw: DataFrame, dedupe: bool = True, labelled: bool = True)
         all_text &= F.coalesce(F.forall(F.map_values("_v.content"), _is_text), F.lit(False))
         for name in ("level", "source", "tag"):
             all_text &= _is_text(F.col(f"_v.{name}")) & F.col(f"_m.{name}").isNotNull()
-    event_time = parse_iso_instant(F.col("_m.dateTime"))
     ok = (F.col("value").isNotNull() & F.col("_m").isNotNull()
           & F.col("_m.content").isNotNull()
-          & event_time.isNotNull() & all_text)
-    decoded = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+          & F.col("_t").isNotNull() & all_text)
+    # Likewise, each message is judged and its time read once, not for every column.
+    once_judged = F.inline(F.array(F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"))))
+    decoded = parsed.withColumn("_t", parse_iso_instant(F.col("_m.dateTime"))).select("*", once_judged)
 
     def keep(c):
         return F.when(F.col("_ok"), c)
@@ -81,7 +82,7 @@ def decode_messages(raw: DataFrame, dedupe: bool = True, labelled: bool = True)
         keep(F.col("_m.level")).alias("level"),
         keep(F.col("_m.source")).alias("source"),
         keep(F.col("_m.tag")).alias("tag"),
-        keep(event_time).alias("event_time"),
+        keep(F.col("_t")).alias("event_time"),
         keep(F.col("_m.content")).alias("content"),
         F.when(~F.col("_ok"), F.col("value")).alias("raw"))
 

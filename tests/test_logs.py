@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import logs, reference_sql
-from eventide.sources.logs import decode_messages
+from eventide.sources.logs import decode_messages, ok_logs
 from eventide.sources.rules import rule_set_versions
 from tests.helpers import assert_same, duck
 
@@ -101,3 +101,10 @@ def test_decode_requires_text_where_text_belongs(spark):
     out = {r.msg_offset: r for r in decode_messages(_raw(spark, rows)).collect()}
     assert out[1].status == "ok" and out[1].content == {"rt": "12", "status": "200"}
     assert [out[i].status for i in range(2, 8)] == ["bad"] * 6
+
+
+def test_a_message_time_is_read_once(spark):
+    raw = spark.range(1).selectExpr("id AS msg_offset", "now() AS recv_time", "string(id) AS value")
+    logs = ok_logs(raw, dedupe=False).where("tag = 'login'").select("source", "event_time", "content")
+    plan = logs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
