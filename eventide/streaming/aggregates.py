@@ -90,8 +90,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 class _WaitingRows(StatefulProcessor):
     """Keeps a window's rows until it ends, then hands them to the caller's function."""
 
-    def __init__(self, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> None:
+    def __init__(self, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], unique: Sequence[str] = ()) -> None:
         self.fn = fn
+        self.unique = list(unique)
 
     def init(self, handle) -> None:
         self.handle = handle
@@ -109,22 +110,37 @@ class _WaitingRows(StatefulProcessor):
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self.fn(pickle.loads(frame) for (frame,) in self.frames.get())
+        yield from self.fn(self._once() if self.unique else self._waiting())
         self.frames.clear()
 
+    def _waiting(self) -> Iterator[pd.DataFrame]:
+        return (pickle.loads(frame) for (frame,) in self.frames.get())
+
+    def _once(self) -> Iterator[pd.DataFrame]:
+        """The waiting rows without copies: a first pass finds them by their keys alone."""
+        copies = pd.concat([frame[self.unique] for frame in self._waiting()]).duplicated().to_numpy()
+        start = 0
+        for frame in self._waiting():
+            kept = frame[~copies[start:start + len(frame)]]
+            start += len(frame)
+            if len(kept):
+                yield kept
+
     def close(self) -> None:
         pass
 
 
 def apply_per_window_stream(df: DataFrame, keys: Sequence[str], ts: str, window_seconds: int,
-                            fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: T.StructType) -> DataFrame:
+                            fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: T.StructType,
+                            unique: Sequence[str] = ()) -> DataFrame:
     """``eventide.operators.custom.apply_per_window`` over a stream with a watermark on ``ts``.
 
-    ``fn`` gets a window's rows, once, when the watermark has passed its end.
+    ``fn`` gets a window's rows, once, when the watermark has passed its end. Rows of a
+    window that are equal in the columns ``unique`` are copies, of which it gets the first.
     """
     ship_python_code()
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     w = F.window(ts, f"{window_seconds} seconds")
     framed = df.withColumn("window_start", w["start"]).withColumn("window_end", w["end"])
     return framed.groupBy(*keys, "window_start").transformWithStateInPandas(
-        statefulProcessor=_WaitingRows(fn), outputStructType=schema, outputMode="Append", timeMode="EventTime")
+        statefulProcessor=_WaitingRows(fn, unique), outputStructType=schema, outputMode="Append", timeMode="EventTime")

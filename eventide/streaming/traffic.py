@@ -102,9 +102,11 @@ def read_traffic(spark: SparkSession, out_root: str) -> DataFrame:
 def error_runs_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str, marks: str | None = None,
                       delay_seconds: int = 1800, fn: Callable = longest_error_run, schema: T.StructType = RUN_SCHEMA,
                       every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-    """What ``fn`` makes of each source's requests of an hour, appended when the hour closes."""
+    """What ``fn`` makes of each source's requests of an hour, appended when the hour closes.
+
+    Redelivered copies share their hour, so they are dropped there, and no offset needs a state entry of its own.
+    """
     raw = landing_stream(spark, landing, T.StructType.fromDDL(LOG_SCHEMA), files_per_batch=files_per_batch)
     requests = watermarked(answered_requests(L.ok_logs(raw, dedupe=False)), "event_time", on_time(delay_seconds), marks)
-    once = requests.dropDuplicates(["msg_offset", "event_time"])
-    found = apply_per_window_stream(once, ["source"], "event_time", 3600, fn, schema)
+    found = apply_per_window_stream(requests, ["source"], "event_time", 3600, fn, schema, unique=["msg_offset", "event_time"])
     return start(found.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint, every)

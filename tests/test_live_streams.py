@@ -180,6 +180,29 @@ def test_window_functions_see_the_same_rows_as_in_batch(spark, folder):
     assert batch.count() == 6
 
 
+def test_window_functions_get_redelivered_and_late_logs_at_most_once(spark, folder):
+    def offsets(frames):
+        rows = pd.concat(list(frames))
+        yield pd.DataFrame({"source": [rows["source"].iloc[0]], "offsets": [",".join(map(str, sorted(rows["msg_offset"])))]})
+
+    def run():
+        return traffic.error_runs_stream(spark, f"{folder}/in", f"{folder}/out", f"{folder}/chk", f"{folder}/marks", fn=offsets,
+                                         schema="source string, offsets string", files_per_batch=1)
+
+    # Made-up logs: offsets 0 and 1 come again, and the last file is hours late.
+    logs = [[_log(0, 10, "api", "200"), _log(1, 20, "api", "500"), _log(1, 20, "api", "500")],
+            [_log(0, 10, "api", "200"), _log(2, 30, "api", "200")], [_log(3, 20000, "api", "200")], [_log(4, 20001, "api", "200")],
+            [_log(1, 20, "api", "500"), _log(5, 40, "api", "200")]]
+    for i, rows in enumerate(logs):
+        land(f"{folder}/in", f"{i}.parquet", pd.DataFrame(rows))
+        query = run()
+    end_input(spark, f"{folder}/marks")
+    run()
+    assert sorted(r["offsets"] for r in spark.read.parquet(f"{folder}/out").collect()) == ["0,1,2", "3,4"]
+    # Only the hours' rows are kept in state, not an entry for each offset.
+    assert len(query.lastProgress["stateOperators"]) == 1
+
+
 def test_sql_text_runs_on_a_feed(spark, folder):
     rows = pd.DataFrame({"record_id": [1, 2, 2, 3, 4], "arrival_time": [_stamp(t) for t in (0, 119, 119, 120, 500)],
                          "bus_key": ["r1", None, None, "r1", "r2"], "line": ["a", None, None, "", "b c"]})
