@@ -6,6 +6,7 @@ watermark has passed them. View counts of an hour also appear while it is open.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide import sinks
-from eventide.functions.time import floor_ts, seconds_to_ts
+from eventide.functions.time import MICROS, floor_ts, seconds_to_ts
 from eventide.operators.ranking import top_n_per_group
 from eventide.session import ship_python_code
 from eventide.sources.tables import CLICKSTREAM_SCHEMA
@@ -32,42 +33,95 @@ RANKING_SCHEMA = T.StructType([
 ])
 
 
-def closed_window_counts(clicks: DataFrame, delay_seconds: int = 0, size_seconds: int = 3600,
-                         slide_seconds: int = 300) -> DataFrame:
-    """Views per item and sliding window, emitted once the watermark passes the window.
+def _counted_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Views per item and window of one partition, with the latest view's time."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["item_id", "start_us"]).aggregate([("latest", "count"), ("latest", "max")])
+        yield from counts.select(["item_id", "start_us", "latest_count", "latest_max"]).rename_columns(
+            ["item_id", "start_us", "views", "latest"]).combine_chunks().to_batches()
+
 
-    Two chained window aggregations: views are first counted per item and
-    slide-sized slot, so a raw row touches one state entry, and the closed
-    slots are then summed into the sliding windows that contain them.
+def _window_leaders(n: int, size_us: int, slide_us: int) -> Callable:
+    """Keeps a group of items' views per slot, and passes on their first ``n`` of each window that the watermark has passed."""
+    def run_group(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        until_us, parts = -1, []
+        if state.exists:
+            until_us, stored = pickle.loads(state.get[0])
+            parts.append(stored)
+        if not state.hasTimedOut:
+            # Views of no known item are a group of their own.
+            parts.extend(frame[["start_us", "item_id", "views"]].fillna({"item_id": 0}).astype("int64") for frame in frames)
+        slots = pd.concat(parts).groupby(["start_us", "item_id"], as_index=False)["views"].sum()
+        starts, views = slots["start_us"].to_numpy(), slots["views"].to_numpy()
+        items, item = np.unique(slots["item_id"].to_numpy(), return_inverse=True)
+        ends = np.unique(np.unique(starts)[:, None] + np.arange(slide_us, size_us + 1, slide_us))
+
+        # Slots enter and leave the totals as the window slides over them.
+        totals, entered, left, leaders = np.zeros(len(items), "int64"), 0, 0, []
+        for end in ends[(ends > until_us) & (ends <= watermark_us)]:
+            enter, leave = np.searchsorted(starts, [end, end - size_us])
+            np.add.at(totals, item[entered:enter], views[entered:enter])
+            np.subtract.at(totals, item[left:leave], views[left:leave])
+            entered, left = enter, leave
+            least = np.partition(totals, -n)[-n] if len(totals) > n else 1
+            seen = np.flatnonzero(totals >= max(least, 1))
+            first = seen[np.argsort(-totals[seen], kind="stable")[:n]]
+            leaders.append((np.full(len(first), end), items[first], totals[first]))
+
+        waiting = slots[starts + size_us > watermark_us]
+        if len(waiting):
+            state.update((pickle.dumps((watermark_us, waiting)),))
+            state.setTimeoutTimestamp(int(ends[ends > watermark_us][0]) // 1000 - 1)
+        elif state.exists:
+            state.remove()
+        if leaders:
+            found = pd.DataFrame(dict(zip(("end_us", "item_id", "view_count"), map(np.concatenate, zip(*leaders)))))
+            yield found if key[0] is not None else found.assign(item_id=None)
+
+    return run_group
+
+
+def closed_window_leaders(clicks: DataFrame, n: int, delay_seconds: int = 0, size_seconds: int = 3600,
+                          slide_seconds: int = 300, groups: int = 128) -> DataFrame:
+    """The most viewed items of each sliding window, emitted once the watermark passes the window.
+
+    Items are hashed into ``groups``; each emits its own first ``n``, among which are those of
+    the window. Views are first counted per item and slide-sized slot, and a group keeps
+    the counts of its items in one state entry, so no count is copied into the windows around it.
     """
-    views = (clicks.where(F.col("behavior") == "pv")
-             .withColumn("event_time", seconds_to_ts("ts"))
-             .withWatermark("event_time", f"{delay_seconds} seconds"))
-    slots = views.groupBy(F.window("event_time", f"{slide_seconds} seconds").alias("slot"),
-                          "item_id").agg(F.count(F.lit(1)).alias("n"))
-    windows = (slots.groupBy(F.window(F.window_time("slot"), f"{size_seconds} seconds",
-                                      f"{slide_seconds} seconds").alias("w"), "item_id")
-               .agg(F.sum("n").alias("view_count")))
-    return windows.select(F.col("w.end").alias("window_end"), "item_id", "view_count")
+    ship_python_code()
+    views = (clicks.where(F.col("behavior") == "pv").withColumn("latest", seconds_to_ts("ts")).where(F.col("latest").isNotNull())
+             .select("item_id", F.unix_micros(floor_ts("latest", slide_seconds)).alias("start_us"), "latest"))
+    # Windows end where slots do, so the watermark can follow the slots' ends.
+    slots = (views.mapInArrow(_counted_in_part, "item_id long, start_us long, views long, latest timestamp")
+             .select("item_id", "start_us", "views", F.timestamp_micros(F.col("start_us") + slide_seconds * MICROS).alias("slot_end"))
+             .withWatermark("slot_end", f"{delay_seconds + slide_seconds} seconds"))
+    leaders = (slots.withColumn("items", F.when(F.col("item_id").isNotNull(), F.pmod(F.xxhash64("item_id"), F.lit(groups))))
+               .groupBy("items")
+               .applyInPandasWithState(_window_leaders(n, size_seconds * MICROS, slide_seconds * MICROS),
+                                       "end_us long, item_id long, view_count long", "slots binary",
+                                       "append", GroupStateTimeout.EventTimeTimeout))
+    return leaders.select(F.timestamp_micros("end_us").alias("window_end"), "item_id", "view_count")
 
 
 def hot_items_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
                      delay_seconds: int = 0, n: int = 3, files_per_batch: int | None = None) -> None:
     """Run the hot-items stream over the files in ``landing`` until it has read them all.
 
-    Closed windows are ranked per micro-batch (a window's counts all close in
-    the same batch) and appended under ``out_root``; rerunning with the same
+    Closed windows are ranked per micro-batch (all groups of items close a
+    window in the same batch) and appended under ``out_root``; rerunning with the same
     ``checkpoint`` resumes where the last run stopped.
     """
     clicks = landing_stream(spark, landing, CLICKSTREAM_SCHEMA, files_per_batch=files_per_batch)
-    counts = closed_window_counts(clicks, delay_seconds)
+    leaders = closed_window_leaders(clicks, n, delay_seconds)
 
     def rank_closed(batch: DataFrame, batch_id: int) -> None:
         ranked = top_n_per_group(batch, ["window_end"],
                                  [F.col("view_count").desc(), F.col("item_id").asc()], n)
         sinks.write_batch_output(ranked.select(*RANKING_SCHEMA.fieldNames()), out_root, batch_id)
 
-    query = (counts.writeStream.outputMode("append").foreachBatch(rank_closed)
+    query = (leaders.writeStream.outputMode("append").foreachBatch(rank_closed)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run(query)
 
@@ -122,14 +176,6 @@ EARLY_SCHEMA = T.StructType([
 ])
 
 
-def _counted_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Views per item and hour of one partition, with the latest view's time."""
-    for batch in batches:
-        counts = pa.Table.from_batches([batch]).group_by(["item_id", "start_us"]).aggregate([("latest", "count"), ("latest", "max")])
-        yield from counts.select(["item_id", "start_us", "latest_count", "latest_max"]).rename_columns(
-            ["item_id", "start_us", "views", "latest"]).combine_chunks().to_batches()
-
-
 def _early_counts(every_views: int, window_seconds: int) -> Callable:
     """Passes on each item's count at each multiple of ``every_views``, and once more when its hour ends."""
     def run_hour(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

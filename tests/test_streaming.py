@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -156,6 +157,29 @@ def test_session_stream_equals_batch(spark, folder):
     assert got == [(1, 0, 2, 2), (1, 61, 2, 1), (2, 5, 2, 2)]
 
 
+def test_hot_items_stream_ranks_windows_over_groups_of_items(spark, folder):
+    from eventide.streaming.clickstream import hot_items_stream, read_hot_items
+
+    rng = np.random.default_rng(6)
+    rows = pd.DataFrame({"user_id": 1, "item_id": rng.integers(0, 300, 900) // rng.integers(1, 40, 900), "category_id": 1,
+                         "behavior": rng.choice(["pv", "pv", "buy"], 900),
+                         "ts": 1_756_684_800 + np.sort(rng.integers(0, 20000, 900))}).astype({"category_id": "int32"})
+    closing = rows[:1].assign(item_id=-1, behavior="pv", ts=rows["ts"].max() + 10**6)
+    for i, part in enumerate([rows[:300], rows[300:310], rows[310:], closing]):
+        _land(f"{folder}/in", f"{i}.parquet", part)
+        hot_items_stream(spark, f"{folder}/in", f"{folder}/out", f"{folder}/chk", files_per_batch=1)
+    views = rows[rows["behavior"] == "pv"]
+    copies = pd.concat([views.assign(end=(views["ts"] // 300 + k) * 300) for k in range(1, 13)])
+    counts = copies.groupby(["end", "item_id"]).size().reset_index(name="n").sort_values(["end", "n", "item_id"], ascending=[True, False, True])
+    counts["rank"] = counts.groupby("end").cumcount() + 1
+    want = counts.loc[counts["rank"] <= 3, ["end", "rank", "item_id", "n"]]
+    got = [(r.window_end.timestamp(), r["rank"], r.item_id, r.view_count) for r in read_hot_items(spark, f"{folder}/out").collect()]
+    assert sorted(got) == sorted(want.itertuples(index=False, name=None))
+    # One state entry per group of items, not one per item and window.
+    entries = spark.read.format("statestore").load(f"{folder}/chk", batchId=0).count()
+    assert 0 < entries <= 128
+
+
 @pytest.mark.parametrize("seed", [11, 12])
 def test_login_pairs_stream_on_random_disordered_input(spark, folder, seed):
     import random
