@@ -139,28 +139,126 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
+def _joined(users: np.ndarray, starts: np.ndarray, ends: np.ndarray, clicks: np.ndarray, owners: np.ndarray, items: np.ndarray,
+            gap: int) -> tuple[np.ndarray, ...]:
+    """Join each user's spans of activity that overlap or lie at most ``gap`` seconds apart.
+
+    ``items`` are the items clicked, and ``owners`` the spans they belong to. The result has the
+    same form, by user and time, with each item once per span.
+    """
+    order = np.lexsort((starts, users))
+    users, starts, ends, clicks = users[order], starts[order], ends[order], clicks[order]
+    latest = pd.Series(ends).groupby(users, sort=False).cummax().to_numpy()
+    opens = np.ones(len(users), bool)
+    opens[1:] = (users[1:] != users[:-1]) | (starts[1:] - latest[:-1] > gap)
+    first = np.flatnonzero(opens)
+    joined = np.empty(len(users), "int64")
+    joined[order] = np.cumsum(opens) - 1
+
+    owners = joined[owners]
+    order = np.lexsort((items, owners))
+    owners, items = owners[order], items[order]
+    new = np.ones(len(items), bool)
+    new[1:] = (owners[1:] != owners[:-1]) | (items[1:] != items[:-1])
+    if len(first):
+        ends, clicks = np.maximum.reduceat(ends, first), np.add.reduceat(clicks, first)
+    return users[first], starts[first], ends, clicks, owners[new], items[new]
+
+
+def _packed(owners: np.ndarray, items: np.ndarray, spans: int) -> pa.Array:
+    """The items of each span as one binary value."""
+    offsets = np.searchsorted(owners, np.arange(spans + 1)) * items.itemsize
+    return pa.Array.from_buffers(pa.binary(), spans, [None, pa.py_buffer(offsets.astype("int32")), pa.py_buffer(items)])
+
+
+SPAN_SCHEMA = "user_id long, start long, end long, clicks long, items binary"
+
+
+def _spans_in_part(gap: int, rows: int = 1_000_000) -> Callable:
+    """Joins the clicks of one partition into spans of activity, at most ``rows`` clicks at a time."""
+    def spans(clicks: pa.Table) -> Iterator[pa.RecordBatch]:
+        for known in (True, False):
+            part = clicks.filter(clicks["user_id"].is_valid() if known else clicks["user_id"].is_null())
+            if not part.num_rows:
+                continue
+            user, ts = part["user_id"].fill_null(0).to_numpy(), part["ts"].to_numpy()
+            clicked = np.flatnonzero(part["item_id"].is_valid().to_numpy())
+            users, starts, ends, counts, owners, items = _joined(
+                user, ts, ts, np.ones(len(ts), "int64"), clicked, part["item_id"].drop_null().to_numpy(), gap)
+            yield pa.record_batch({"user_id": pa.array(users, mask=np.full(len(users), not known)), "start": starts, "end": ends,
+                                   "clicks": counts, "items": _packed(owners, items, len(users))})
+
+    def run_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            n += batch.num_rows
+            if n >= rows:
+                yield from spans(pa.Table.from_batches(waiting))
+                waiting, n = [], 0
+        if n:
+            yield from spans(pa.Table.from_batches(waiting))
+
+    return run_part
+
+
+def _closed_sessions(gap: int) -> Callable:
+    """Keeps the open sessions of a group of users, and passes on those that the watermark has passed."""
+    def run_group(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        watermark_ms = state.getCurrentWatermarkMs()
+        parts = [pickle.loads(state.get[0])] if state.exists else []
+        if not state.hasTimedOut:
+            for frame in frames:
+                items = np.frombuffer(b"".join(frame["items"]), "int64")
+                owners = np.repeat(np.arange(len(frame)), frame["items"].str.len() // items.itemsize)
+                # Clicks of no known user are a group of their own.
+                parts.append((*(frame[c].fillna(0).to_numpy("int64") for c in ("user_id", "start", "end", "clicks")), owners, items))
+        before = np.cumsum([0, *(len(part[0]) for part in parts)])
+        parts = [(*part[:4], part[4] + n, part[5]) for part, n in zip(parts, before)]
+        users, starts, ends, clicks, owners, items = _joined(*map(np.concatenate, zip(*parts)), gap)
+
+        closes_ms = (ends + gap) * 1000
+        closed = closes_ms <= watermark_ms
+        if closed.all():
+            if state.exists:
+                state.remove()
+        else:
+            still = ~closed[owners]
+            place = np.cumsum(~closed) - 1
+            state.update((pickle.dumps((*(a[~closed] for a in (users, starts, ends, clicks)), place[owners[still]], items[still])),))
+            state.setTimeoutTimestamp(int(closes_ms[~closed].min()) - 1)
+        if closed.any():
+            found = pd.DataFrame({"user_id": users, "start": starts, "end": ends, "event_count": clicks,
+                                  "distinct_items": np.bincount(owners, minlength=len(users))})[closed]
+            yield found.assign(user_id=None) if pd.isna(key[0]) else found
+
+    return run_group
+
+
 def user_sessions_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                          gap_seconds: int = 30, delay_seconds: int = 0,
-                         files_per_batch: int | None = None) -> None:
+                         files_per_batch: int | None = None, groups: int = 128) -> None:
     """Append each user's sessions (closed by more than ``gap_seconds`` without
     events) once the watermark passes the session's last event plus the gap.
 
     Events exactly ``gap_seconds`` apart share a session, as in the batch job.
-    Distinct items are counted from the session's set of items, since a
-    stream cannot run a distinct count.
+    Each partition of a micro-batch joins its clicks into spans first, so a very active
+    user's rows do not all travel to one task. Users are hashed into ``groups``, each with
+    one state entry for the open sessions of all its users.
     """
-    # Merge each partition's sessions before the shuffle, so a very active
-    # user's rows do not all travel to one task.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    ship_python_code()
     clicks = (landing_stream(spark, landing, CLICKSTREAM_SCHEMA, files_per_batch=files_per_batch)
-              .withColumn("event_time", seconds_to_ts("ts"))
-              .withWatermark("event_time", f"{delay_seconds} seconds"))
-    sessions = (clicks.groupBy("user_id", F.session_window("event_time", f"{gap_seconds} seconds"))
-                .agg(F.min("event_time").alias("session_start"),
-                     F.max("event_time").alias("session_end"),
-                     F.count(F.lit(1)).alias("event_count"),
-                     F.size(F.collect_set("item_id")).cast("long").alias("distinct_items")))
-    query = (sessions.select(*SESSION_SCHEMA.fieldNames()).writeStream.format("parquet")
+              .where(seconds_to_ts("ts").isNotNull()).select("user_id", "item_id", "ts"))
+    # Spans end a gap after their last click, so the watermark can follow their ends.
+    spans = (clicks.mapInArrow(_spans_in_part(gap_seconds), SPAN_SCHEMA)
+             .withColumn("closes", seconds_to_ts(F.col("end") + gap_seconds))
+             .withWatermark("closes", f"{delay_seconds + gap_seconds} seconds")
+             .withColumn("users", F.when(F.col("user_id").isNotNull(), F.pmod(F.xxhash64("user_id"), F.lit(groups)))))
+    sessions = spans.groupBy("users").applyInPandasWithState(
+        _closed_sessions(gap_seconds), "user_id long, start long, end long, event_count long, distinct_items long", "sessions binary",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    query = (sessions.select("user_id", seconds_to_ts("start").alias("session_start"), seconds_to_ts("end").alias("session_end"),
+                             "event_count", "distinct_items").writeStream.format("parquet")
              .outputMode("append").option("checkpointLocation", checkpoint).option("path", out_path)
              .trigger(availableNow=True).start())
     run(query)

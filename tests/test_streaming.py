@@ -157,6 +157,34 @@ def test_session_stream_equals_batch(spark, folder):
     assert got == [(1, 0, 2, 2), (1, 61, 2, 1), (2, 5, 2, 2)]
 
 
+def test_session_stream_keeps_many_users_in_few_state_entries(spark, folder):
+    from eventide.streaming.clickstream import read_sessions, user_sessions_stream
+
+    rng = np.random.default_rng(7)
+    base = 1_756_684_800
+    rows = pd.DataFrame({"user_id": pd.array(rng.integers(0, 400, 6000), "Int64"), "item_id": pd.array(rng.integers(0, 6, 6000), "Int64"),
+                         "category_id": 1, "behavior": "pv", "ts": base + np.sort(rng.integers(0, 2000, 6000))}).astype({"category_id": "int32"})
+    rows.loc[rows["user_id"] == 5, "user_id"] = None
+    rows.loc[rows["item_id"] == 3, "item_id"] = None
+    half = int(rows["ts"].searchsorted(base + 1000))
+    closing = rows[:1].assign(user_id=-1, ts=base + 10**6)
+    land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
+    _land(land, "0.parquet", rows[:half])
+    user_sessions_stream(spark, land, out, chk, files_per_batch=1, groups=16)
+    entries = spark.read.format("statestore").load(chk).count()
+    assert 0 < entries <= 17  # one more for clicks of no known user
+    for i, part in enumerate([rows[half:], closing], start=1):
+        _land(land, f"{i}.parquet", part)
+        user_sessions_stream(spark, land, out, chk, files_per_batch=1, groups=16)
+
+    rows = rows.assign(user_id=rows["user_id"].fillna(-5)).sort_values(["user_id", "ts"])
+    number = ((rows["ts"].diff() > 30) | (rows["user_id"].diff() != 0).fillna(True)).cumsum()
+    want = rows.groupby(number).agg(user=("user_id", "first"), start=("ts", "min"), end=("ts", "max"), n=("ts", "size"), items=("item_id", "nunique"))
+    got = sorted((-5 if r.user_id is None else r.user_id, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.event_count,
+                  r.distinct_items) for r in read_sessions(spark, out).collect())
+    assert got == sorted(want.itertuples(index=False, name=None))
+
+
 def test_hot_items_stream_ranks_windows_over_groups_of_items(spark, folder):
     from eventide.streaming.clickstream import hot_items_stream, read_hot_items
 
