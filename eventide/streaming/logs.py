@@ -71,13 +71,15 @@ def rule_match_stream(spark: SparkSession, landing: str, rules_path: str, partia
             .dropDuplicatesWithinWatermark(["msg_offset"]))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        versions = rule_set_versions(spark.read.parquet(rules_path))
+        # Every join below counts and reads the rules: worked out once, they cost one small job.
+        versions = rule_set_versions(spark.read.parquet(rules_path)).persist()
         minutes = metrics.minute_totals(metrics.match_rules(batch, versions, "all"))
         partials = minutes.select(
             *[F.col(f.name).cast(f.dataType) for f in PARTIAL_SCHEMA.fields[:7]],
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.monotonically_increasing_id().alias("part_no"))
         sinks.write_batch_output(partials, partials_root, batch_id)
+        versions.unpersist()
 
     query = (logs.writeStream.foreachBatch(match).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

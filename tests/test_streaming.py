@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from eventide import sinks
 from eventide.plans.alerts import detect_clear_or_timeout
 from eventide.plans.logs import detect_login_fail_pairs, login_events
 from eventide.sources.logs import ok_logs
@@ -185,6 +186,36 @@ def test_session_stream_keeps_many_users_in_few_state_entries(spark, folder):
     assert got == sorted(want.itertuples(index=False, name=None))
 
 
+def test_log_stream_works_out_the_rules_once_per_micro_batch(spark, folder, monkeypatch):
+    from eventide.streaming import logs
+
+    # Rules and logs made up for this test.
+    at = pd.Timestamp("2025-09-01T00:00:00Z")
+    body = '{"data":[{"id":1,"groupby":["path"],"filters":[],"periods":[60]},{"id":2,"groupby":[],"filters":[],"periods":[60]}]}'
+    spark.createDataFrame([(1, at.to_pydatetime(), body)], "snapshot_id long, fetched_at timestamp, body string").write.parquet(f"{folder}/rules")
+    value = '{"dateTime":"2025-09-01T00:10:05Z","content":{"path":"/a","rt":"3","status":"200"}}'
+    _land(f"{folder}/in", "a.parquet", pd.DataFrame({"msg_offset": [1, 1, 2], "recv_time": pd.Timestamp("2025-09-01T01:00:00Z"), "value": value}))
+
+    read = spark.sparkContext.accumulator(0)
+    versions = logs.rule_set_versions
+
+    def counted(snapshots):
+        def note(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        found = versions(snapshots)
+        return found.mapInPandas(note, found.schema)
+
+    monkeypatch.setattr(logs, "rule_set_versions", counted)
+    logs.rule_match_stream(spark, f"{folder}/in", f"{folder}/rules", f"{folder}/partials", f"{folder}/chk", files_per_batch=1)
+    batches = len([name for name in os.listdir(f"{folder}/partials") if name.startswith("batch=")])
+    assert read.value == 2 * batches
+    sums = sinks.read_batch_outputs(spark, f"{folder}/partials", logs.PARTIAL_SCHEMA).collect()
+    assert sorted((r.rule_id, r.dims, r["count"], r.rt) for r in sums) == [(1, ["/a"], 2, 6.0), (2, [], 2, 6.0)]
+
+
 def test_hot_items_stream_ranks_windows_over_groups_of_items(spark, folder):
     from eventide.streaming.clickstream import hot_items_stream, read_hot_items
 
