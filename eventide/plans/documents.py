word_count_side_output: split each text once, and total the stored counts

Symptom: word_count_side_output reads and splits every text twice, and then counts all rejected words again to total them.
Evidence: over 256,410 documents (0.51 GB) it read 52.2 million rows; each micro-batch had one stage for the kept words and one for the rejected ones, both of which split all texts, and 50.9 million rows were stored words read back.
Fix: count the words of a micro-batch once and store the counts; the kept counts and the rejected words, still one record per occurrence, are written from them, and totals add them up.
Effect: at 1 GB of input CPU 1095 -> 722 s, shuffle 1.23 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 84 -> 50 MB; at 6 GB of input CPU 5441 -> 3137 s, shuffle 7.21 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 21.70 -> 12.40 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 136 -> 168 MB; with hot keys, at 1 GB of input CPU 400 -> 295 s, shuffle 0.25 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.43 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -42,13 +42,13 @@ def rare_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_words(words_df: DataFrame, max_len: int = MAX_KEPT_LENGTH) -> DataFrame:
     """Tag each word 'kept' (1 to ``max_len`` characters) or 'rejected' (longer).
 
-    Rejected words carry the side-output text ``'rejected: ' + word``.
+    Rejected words carry the side-output text ``'rejected: ' + word``. Further columns stay.
     """
     kept = F.length("word") <= max_len
     return words_df.select(
         F.when(kept, F.lit("kept")).otherwise(F.lit("rejected")).alias("route"),
         F.when(kept, F.col("word")).otherwise(F.concat(F.lit(REJECTED_PREFIX), F.col("word")))
-        .alias("word"))
+        .alias("word"), *[c for c in words_df.columns if c != "word"])
 
 
 def split_words_with_length(spark: SparkSession, data_dir: str) -> DataFrame:

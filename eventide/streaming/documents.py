@@ -21,25 +21,38 @@ def word_count_side_output(spark: SparkSession, landing: str, out_root: str, che
                            files_per_batch: int | None = None) -> None:
     """Count kept words per micro-batch (the arrival window) into ``kept``, and
     send every longer word to the side output ``rejected``, one record per
-    occurrence, as the text 'rejected: ' followed by the word."""
-    docs = landing_stream(spark, landing, DOC_SCHEMA, files_per_batch=files_per_batch)
-    routed = route_words(tokens(docs))
+    occurrence, as the text 'rejected: ' followed by the word.
+
+    Each text is read and split once: the words of a micro-batch are counted
+    into ``counts``, and both outputs are written from there.
+    """
+    words = tokens(landing_stream(spark, landing, DOC_SCHEMA, files_per_batch=files_per_batch))
 
-    # Splitting the texts for each output costs less than storing every word in between.
     def store(batch: DataFrame, batch_id: int) -> None:
-        kept = (batch.where(F.col("route") == "kept").groupBy("word")
-                .agg(F.count(F.lit(1)).alias("count")))
-        sinks.write_batch_output(kept, f"{out_root}/kept", batch_id)
-        sinks.write_batch_output(batch.where(F.col("route") == "rejected").select("word"),
-                                 f"{out_root}/rejected", batch_id)
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        sinks.write_batch_output(counts, f"{out_root}/counts", batch_id)
+        routed = route_words(sinks.read_batch_output(batch.sparkSession, f"{out_root}/counts", batch_id, COUNT_SCHEMA))
+        sinks.write_batch_output(routed.where(F.col("route") == "kept").drop("route"), f"{out_root}/kept", batch_id)
+        sinks.write_batch_output(occurrences(routed.where(F.col("route") == "rejected")), f"{out_root}/rejected", batch_id)
 
-    query = (routed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    query = (words.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run(query)
 
 
+def occurrences(counts: DataFrame, chunk: int = 4096) -> DataFrame:
+    """Each ``word`` as often as its ``count`` says; made in chunks, so a very common word needs no huge array."""
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(chunk).cast("long")))
+    size = F.least(F.lit(chunk), F.col("count") - F.col("start")).cast("int")
+    return counts.select("word", "count", start.alias("start")).select(F.explode(F.array_repeat("word", size)).alias("word"))
+
+
 def read_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """Totals over all arrival windows: route, word, count."""
+    if len(sinks.folders(spark, f"{out_root}/counts")) >= len(sinks.folders(spark, f"{out_root}/kept")):
+        counts = sinks.read_batch_outputs(spark, f"{out_root}/counts", COUNT_SCHEMA)
+        return route_words(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    # The stream's first micro-batches are from before counts were stored.
     kept = sinks.read_batch_outputs(spark, f"{out_root}/kept", COUNT_SCHEMA)
     rejected = sinks.read_batch_outputs(spark, f"{out_root}/rejected", REJECTED_SCHEMA)
     return (kept.withColumn("route", F.lit("kept"))

@@ -186,6 +186,40 @@ def test_session_stream_keeps_many_users_in_few_state_entries(spark, folder):
     assert got == sorted(want.itertuples(index=False, name=None))
 
 
+def test_word_stream_splits_each_text_once(spark, folder, monkeypatch):
+    from eventide.streaming import documents
+
+    read = spark.sparkContext.accumulator(0)
+    split = documents.tokens
+
+    def counted(docs):
+        def note(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        return split(docs.mapInPandas(note, documents.DOC_SCHEMA))
+
+    monkeypatch.setattr(documents, "tokens", counted)
+    texts = ["a letter a", None, "", "letters " * 5000, "a letter"]
+    land, out, chk = f"{folder}/in", f"{folder}/out", f"{folder}/chk"
+    for i, some in enumerate([texts[:3], texts[3:]]):
+        _land(land, f"{i}.parquet", pd.DataFrame({"doc_id": [1] * len(some), "text": some}))
+        documents.word_count_side_output(spark, land, out, chk, files_per_batch=1)
+    assert read.value == len(texts)
+    want = [("kept", "a", 3), ("rejected", "rejected: letter", 2), ("rejected", "rejected: letters", 5000)]
+    totals = documents.read_totals(spark, out)
+    assert sorted((r.route, r.word, r["count"]) for r in totals.collect()) == want
+    # Every occurrence is a record of the side output.
+    rejected = sinks.read_batch_outputs(spark, f"{out}/rejected", documents.REJECTED_SCHEMA)
+    assert sorted((r.word, r["count"]) for r in rejected.groupBy("word").count().collect()) == [w[1:] for w in want[1:]]
+    kept = sinks.read_batch_outputs(spark, f"{out}/kept", documents.COUNT_SCHEMA)
+    assert sorted((r.word, r["count"]) for r in kept.collect()) == [("a", 1), ("a", 2)]
+    # Totals are whole, too, where a first micro-batch stored no counts.
+    os.rename(f"{out}/counts/batch={0:012d}", f"{out}/no-counts")
+    assert sorted((r.route, r.word, r["count"]) for r in documents.read_totals(spark, out).collect()) == want
+
+
 def test_log_stream_works_out_the_rules_once_per_micro_batch(spark, folder, monkeypatch):
     from eventide.streaming import logs
 
