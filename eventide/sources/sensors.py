telemetry_ingest_stream: parse sensor lines in one pass

Symptom: telemetry_ingest_stream reads every line twice and keeps its number twice in state.
Evidence: well-formed and malformed lines were parsed in two branches, each with its own scan, shuffle and removal of redelivered lines; 450,000 lines took 4.06 million rows read, 47 MB of shuffle data and 33 CPU seconds.
Fix: parse_readings makes the points of a line, or its one row marked 'format', in the same pass. The batch jobs over sensor lines use it too and return the same rows.
Effect: at 1 GB of input CPU 902 -> 812 s, shuffle 0.49 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.67 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3495 -> 2575 s, shuffle 2.93 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 34.60 -> 33.88 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 872 -> 877 s, shuffle 0.49 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.67 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -26,27 +26,23 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     d = (lines.dropDuplicates(["line_id"])
          .withColumn("_f", F.transform(F.split("line", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))))
     well_formed = F.size("_f") == FIELD_COUNT
-    shaped = d.where(well_formed)
-    stacked = shaped.select(
-        "line_id", F.col("_f")[0].try_cast("long").alias("timestamp"),
-        F.create_map(F.lit("fanNumber"), F.col("_f")[1], F.lit("model"), F.col("_f")[2]).alias("tags"),
-        F.col("_f")[1].alias("_fan"), F.col("_f")[2].alias("_model"),
-        F.explode(F.arrays_zip(F.array(*[F.lit(m) for m in MEASURES]).alias("metric"),
-                               F.array(*[F.col("_f")[3 + i] for i in range(len(MEASURES))])
-                               .alias("text"))).alias("_m"))
+    measures = F.array(*[F.struct(F.lit(m).alias("metric"), F.get("_f", F.lit(3 + i)).alias("text"))
+                         for i, m in enumerate(MEASURES)])
+    # One pass over the lines: those of another shape go on as one row without a metric.
+    no_measure = F.array(F.struct(F.lit(None).cast("string").alias("metric"), F.lit(None).cast("string").alias("text")))
+    stacked = d.select("line_id", "_f", F.explode(F.when(well_formed, measures).when(~well_formed, no_measure)).alias("_m"))
+    shaped = F.col("_m.metric").isNotNull()
+    timestamp = F.when(shaped, F.get("_f", F.lit(0)).try_cast("long"))
+    fan, model = F.get("_f", F.lit(1)), F.get("_f", F.lit(2))
     value = to_number(F.col("_m.text"))
-    error = (F.when(F.coalesce(F.col("timestamp") <= 0, F.lit(True)), F.lit("timestamp"))
+    error = (F.when(~shaped, F.lit("format"))
+              .when(F.coalesce(timestamp <= 0, F.lit(True)), F.lit("timestamp"))
               .when(value.isNull(), F.lit("value"))
-              .when((F.col("_fan") == "") | (F.col("_model") == ""), F.lit("tags")))
-    points = stacked.select(
-        "line_id", F.col("_m.metric").alias("metric"), "timestamp",
-        value.alias("value"),
-        "tags", error.alias("error"))
-    malformed = d.where(~well_formed).select(
-        "line_id", F.lit(None).cast("string").alias("metric"),
-        F.lit(None).cast("long").alias("timestamp"), F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("map<string,string>").alias("tags"), F.lit("format").alias("error"))
-    return points.unionByName(malformed)
+              .when((fan == "") | (model == ""), F.lit("tags")))
+    return stacked.select(
+        "line_id", F.col("_m.metric").alias("metric"), timestamp.alias("timestamp"), value.alias("value"),
+        F.when(shaped, F.create_map(F.lit("fanNumber"), fan, F.lit("model"), model)).alias("tags"),
+        error.alias("error"))
 
 
 def valid_points(readings: DataFrame) -> DataFrame:

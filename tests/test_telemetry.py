@@ -45,6 +45,20 @@ def test_reading_becomes_four_points(spark):
     assert [(r.metric, r.error) for r in by_line[4]] == [(None, "format")]
 
 
+def test_lines_of_any_shape_are_read_once(spark, tmp_path):
+    rows = [(1, "5,f1,m1,1,2,3,4"), (1, "5,f1,m1,1,2,3,4"), (2, "5,f1,m1,1,2,3,4,9"), (3, ""), (4, "x, f1 ,m1,1e999,2,,4"), (5, None)]
+    spark.createDataFrame(rows, "line_id long, line string").write.parquet(f"{tmp_path}/lines")
+    out = parse_readings(spark.read.parquet(f"{tmp_path}/lines"))
+    assert out._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    tags = {"fanNumber": "f1", "model": "m1"}
+    unread = (None, None, None, None, "format")
+    assert sorted((tuple(r) for r in out.collect()), key=str) == [
+        (1, "ambientTemperature", 5, 1.0, tags, None), (1, "fuselageTemperature", 5, 2.0, tags, None),
+        (1, "powerGeneration", 5, 4.0, tags, None), (1, "windSpeed", 5, 3.0, tags, None), (2, *unread), (3, *unread),
+        (4, "ambientTemperature", None, None, tags, "timestamp"), (4, "fuselageTemperature", None, 2.0, tags, "timestamp"),
+        (4, "powerGeneration", None, 4.0, tags, "timestamp"), (4, "windSpeed", None, None, tags, "timestamp")]
+
+
 def test_export_counts_what_the_store_took(spark, sf001):
     points = valid_points(parse_readings(spark.read.parquet(f"{sf001}/sensor_lines.parquet")))
 
